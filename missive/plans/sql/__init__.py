@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the batch jobs, one file per job.
+"""DuckDB reference SQL for the jobs, one file per job.
 
 Each ``<job>.sql`` states what the job of the same name returns, over
 views named after the tables (``mail_archive``, ``text_lines``, ...).  The
@@ -13,6 +13,9 @@ from pathlib import Path
 from missive.functions.stop_words import STOP_WORDS
 
 _HERE = Path(__file__).parent
+# Batch jobs keep their SQL here; streaming jobs keep the SQL of their final
+# result beside the streaming code.
+_FOLDERS = (_HERE, _HERE.parent.parent / "streaming" / "sql")
 
 
 def _stop_word_list() -> str:
@@ -21,11 +24,15 @@ def _stop_word_list() -> str:
 
 def load(name: str) -> str:
     """The reference SQL of one job, ready to run."""
-    return (_HERE / f"{name}.sql").read_text().replace(":stop_words", _stop_word_list())
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text().replace(":stop_words", _stop_word_list())
+    raise KeyError(name)
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
 
 
 def load_all() -> dict[str, str]:
