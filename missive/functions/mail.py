@@ -68,7 +68,8 @@ def is_blank(c: Column | str) -> Column:
 def is_reply(reply_to: Column | str) -> Column:
     """A mail is a reply unless reply_to is null or exactly the text 'null'."""
     c = _col(reply_to)
-    return F.coalesce(c != "null", F.lit(False))
+    # Written as two plain comparisons so that Parquet scans can push it down.
+    return c.isNotNull() & (c != "null")
 
 
 def send_seconds(sent_at: Column | str) -> Column:
@@ -102,5 +103,10 @@ def send_weekday_hour(sent_at: Column | str) -> tuple[Column, Column]:
 
 
 def calendar_month(ts: Column | str) -> Column:
-    """'yyyy-MM' of a timestamp (the archive's UTC wall clock)."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """'yyyy-MM' of a timestamp (the archive's UTC wall clock).
+
+    Built from the year and month fields, which a wall-clock timestamp holds
+    directly, so the session time zone plays no part.
+    """
+    c = _col(ts)
+    return F.format_string("%04d-%02d", F.year(c), F.month(c))
