@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.plans import activity, archive, labels, replies, terms, text, threads
+from missive.plans import activity, archive, labels, models, replies, terms, text, threads
 from missive.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -69,6 +69,12 @@ JOBS: dict[str, Job] = {
     # Labels
     "resolve_mail_labels": labels.resolve_mail_labels,
     "annotator_agreement": labels.annotator_agreement,
+    # Learned jobs
+    "mail_topic_classifier": models.mail_topic_classifier,
+    "mail_kmeans": models.mail_kmeans,
+    "mail_topic_model": models.mail_topic_model,
+    "reply_prediction": models.reply_prediction,
+    "near_duplicate_groups": models.near_duplicate_groups,
     # Streams, replayed to the end of their input
     "stream_word_count": streams.stream_word_count,
     "stream_word_count_per_record": streams.stream_word_count_per_record,

@@ -43,3 +43,50 @@ def exact_duplicate_bodies(mails: DataFrame) -> DataFrame:
             .agg(F.count_distinct("message_id").alias("n_messages"),
                  F.count_distinct("address").alias("n_senders"))
             .where(F.col("n_messages") >= 2))
+
+
+def near_duplicate_groups(mails: DataFrame, bands: int = 10, rows: int = 8,
+                          shingle: int = 3) -> DataFrame:
+    """Groups of mails whose own texts are nearly identical.
+
+    Each distinct message id (latest version) gets a MinHash signature of its
+    word ``shingle``-grams: ``bands * rows`` seeded 64-bit hashes, each the
+    minimum over the shingles, computed inside the row with array functions.
+    Every band of ``rows`` values is hashed to a bucket key (locality
+    sensitive hashing: texts with Jaccard similarity s share a bucket with
+    probability 1 - (1 - s^rows)^bands, about 0.75 at the knee for the
+    defaults).  Mails and bucket keys form a bipartite graph whose connected
+    components are the groups; no pair of mails is ever materialised, so a
+    bucket holding a third of the archive costs one edge per mail.
+
+    Returns message_id, group_id (the smallest id of the group) and
+    group_size, for groups of two or more mails.
+    """
+    from missive.functions.text import words
+    from missive.operators.graph import connected_components
+    from missive.operators.store import latest_versions
+
+    latest = latest_versions(mails, columns=("body",))
+    tokens = latest.select("message_id", words(own_text("body")).alias("w")).where(F.size("w") > 0)
+    n = F.size("w")
+    starts = F.sequence(F.lit(1), F.greatest(n - shingle + 1, F.lit(1)))
+    grams = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i, shingle), " ")))
+    hashed = tokens.select("message_id", grams.alias("g"))
+    signature = F.array(*[F.array_min(F.transform("g", lambda h, s=seed: F.xxhash64(F.lit(s), h)))
+                          for seed in range(bands * rows)])
+    signed = hashed.select("message_id", signature.alias("sig"))
+    buckets = signed.select(
+        "message_id",
+        F.explode(F.array(*[
+            F.concat(F.lit(f"\u0000band{b}:"),
+                     F.xxhash64(F.slice("sig", b * rows + 1, rows)).cast("string"))
+            for b in range(bands)])).alias("bucket"))
+    edges = buckets.select(F.least("message_id", "bucket").alias("u"),
+                           F.greatest("message_id", "bucket").alias("v")).distinct()
+    labels = connected_components(edges)
+    mails_only = labels.where(~F.col("node").startswith("\u0000band"))
+    groups = (mails_only.groupBy("component")
+              .agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+              .where(F.col("group_size") >= 2))
+    return (mails_only.join(groups, "component")
+            .select(F.col("node").alias("message_id"), "group_id", "group_size"))
