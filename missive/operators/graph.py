@@ -61,13 +61,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    # Converged when every node is the larger end of at most one edge and no
+    # node is both a centre (smaller end) and a leaf (larger end): each
+    # component is then a star around its smallest node.
+    roles = (edges.select(F.col("u").alias("node"), F.lit(0).alias("leaf"))
+             .unionByName(edges.select(F.col("v").alias("node"), F.lit(1).alias("leaf"))))
+    bad = (roles.groupBy("node")
+           .agg(F.sum("leaf").alias("as_leaf"), F.count("*").alias("seen"))
+           .where((F.col("as_leaf") > 1) | ((F.col("as_leaf") >= 1) & (F.col("seen") > F.col("as_leaf")))))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node of an undirected edge list (u < v) with its component.
 
     Returns ``node, component`` where component is the smallest node of the
-    component.  Alternates large-star and small-star until a small-star
-    round leaves the edge set unchanged; the result is a forest of stars
-    pointing each node at its component's minimum.
+    component.  Alternates large-star and small-star rounds until the edges
+    form a forest of stars, each centred on its component's smallest node.
     """
     spark = edges.sparkSession
     work_root(spark)
@@ -75,13 +86,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
              .unionByName(edges.select(F.col("v").alias("node"))).distinct())
     current = edges.select("u", "v").checkpoint()
     for _ in range(max_rounds):
-        after_large = _large_star(current)
-        after_small = _small_star(after_large).checkpoint()
-        changed = (after_small.exceptAll(current).limit(1).count()
-                   + current.exceptAll(after_small).limit(1).count())
-        current = after_small
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = _small_star(_large_star(current)).checkpoint()
     star = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
     return (nodes.join(star, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

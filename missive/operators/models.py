@@ -12,7 +12,7 @@ others, so no mail is scored by a model that saw its own label.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -27,7 +27,7 @@ from missive.operators.store import latest_versions
 from missive.operators.threads import thread_roots
 
 TOPICS = ("bug", "release", "question", "vote", "design", "build")
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 
 def _kept_terms(text: Column, prefix: str = "") -> Column:
@@ -71,11 +71,11 @@ def topic_classifier(mails: DataFrame, labels: DataFrame, folds: int = 5,
                 .select("message_id", F.col("category").alias("label_text")))
     labelled = tokens.join(resolved, "message_id", "inner").withColumn("fold", _fold("message_id", folds))
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc")
+    # Multinomial naive Bayes over hashed token counts: one pass over the
+    # training data per fit, which keeps the cross-fitting cheap.
     stages = [indexer,
-              HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-              IDF(inputCol="tf", outputCol="features"),
-              LogisticRegression(maxIter=60, regParam=0.01, elasticNetParam=0.0,
-                                 family="multinomial")]
+              HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES),
+              NaiveBayes(modelType="multinomial", smoothing=0.5)]
     pipeline = Pipeline(stages=stages)
 
     def fit_predict(train: DataFrame, score: DataFrame) -> DataFrame:
@@ -131,10 +131,14 @@ def topic_mixtures(mails: DataFrame, k: int = 6, vocab_size: int = 20000, seed:
               LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online",
                   topicDistributionCol="mixture")]
     model = Pipeline(stages=stages).fit(docs)
-    mixture = vector_to_array("mixture")
+    raw = vector_to_array("mixture")
+    # A mail whose terms all fall outside the vocabulary has no mixture.
+    mixture = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0.5, raw)
     return (model.transform(docs)
-            .select("message_id", mixture.alias("topic_mixture"),
-                    F.array_position(mixture, F.array_max(mixture)).cast("int").alias("top_topic")))
+            .select("message_id", mixture.alias("topic_mixture"))
+            .select("message_id", "topic_mixture",
+                    F.array_position("topic_mixture", F.array_max("topic_mixture"))
+                    .cast("int").alias("top_topic")))
 
 
 def reply_prediction(mails: DataFrame, folds: int = 5) -> DataFrame:
@@ -160,7 +164,7 @@ def reply_prediction(mails: DataFrame, folds: int = 5) -> DataFrame:
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.01)])
+        LogisticRegression(maxIter=20, regParam=0.01)])
     result = None
     for k in range(folds):
         model = pipeline.fit(data.where(F.col("fold") != k))
