@@ -21,7 +21,6 @@ from missive.functions.mail import fold_case
 from missive.functions.stop_words import STOP_WORDS
 
 WORD_RUN = "[a-z0-9_]+"
-TERM_RUN = "[a-z0-9]+"
 NOT_TERM_CHAR = "[^a-z0-9 ]"
 
 
@@ -37,7 +36,10 @@ def words(text: Column | str) -> Column:
 def terms(text: Column | str) -> Column:
     """Array of terms of a text (deleting tokenizer), stop words kept."""
     kept = F.regexp_replace(fold_case(_col(text)), NOT_TERM_CHAR, "")
-    return F.regexp_extract_all(kept, F.lit(TERM_RUN), 0)
+    # Only a-z, 0-9 and spaces remain, so splitting on the literal space (a
+    # fast path, no regular expression) and dropping empty pieces gives the
+    # maximal runs of term characters.
+    return F.array_remove(F.split(kept, " "), "")
 
 
 def is_stop_word(term: Column | str, stop_words=STOP_WORDS) -> Column:

@@ -104,7 +104,7 @@ def components_with_size(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
-             weight: str = "n_replies", damping: float = 0.85, rel_tol: float = 1e-9,
+             weight: str = "n_replies", damping: float = 0.85, rel_tol: float = 1e-6,
              max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling-mass spreading.
 
@@ -115,15 +115,19 @@ def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
     mirrored into Z, Z passes Z/n to every node and n_dangling/n of itself
     back to itself.  That makes a round a pure linear step, one join of the
     vector with the edge list and one aggregation, with no driver-side
-    scalar.  The vector is checkpointed every ``check_every`` rounds, and
-    iteration stops when the largest relative change over those rounds
-    falls below ``rel_tol``.
+    scalar.  The edge list is hash-partitioned by source once and the vector
+    by node, so a round shuffles only the contributions.  The vector is
+    checkpointed every ``check_every`` rounds, and iteration stops when the
+    largest relative change over those rounds falls below ``rel_tol``
+    (the remaining error is then of the same order).
     """
     spark = edges.sparkSession
     work_root(spark)
-    e = (edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
-                      F.col(weight).cast("double").alias("weight"))
-         .where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
+    # Node keys: "a" + address for real nodes, the bare "z" for Z.
+    e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+         .select(F.concat(F.lit("a"), F.col(src)).alias("src"),
+                 F.concat(F.lit("a"), F.col(dst)).alias("dst"),
+                 F.col(weight).cast("double").alias("weight")))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     nodes = (e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node")))
              .distinct()
@@ -136,45 +140,42 @@ def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
     if n == 0:
         return spark.createDataFrame([], "address string, pagerank double")
     base = (1 - damping) / n
-    sink = F.lit(None).cast("string")
+    sink = F.lit("z")
     dangling = nodes.where(~F.col("has_out")).select(F.col("node").alias("dst"))
     real = e.join(out_w, "src").select("src", "dst",
                                        (F.col("weight") / F.col("out_weight")).alias("p"))
-    # Z is the null node: edges into dangling nodes mirrored into Z, and Z's spread.
     into_sink = real.join(dangling, "dst", "left_semi").select("src", sink.alias("dst"), "p")
     spread_out = nodes.select(sink.alias("src"), F.col("node").alias("dst"),
                               F.lit(1.0 / n).alias("p"))
     keep = spark.range(1).select(sink.alias("src"), sink.alias("dst"),
                                  F.lit(n_dangling / n).alias("p"))
-    links = real.unionByName(into_sink).unionByName(spread_out).unionByName(keep).checkpoint()
-    constant = F.when(F.col("node").isNull(), F.lit(n_dangling * base)).otherwise(F.lit(base))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = (real.unionByName(into_sink).unionByName(spread_out).unionByName(keep)
+             .repartition(parts, "src").checkpoint())
+    constant = F.when(F.col("node") == "z", F.lit(n_dangling * base)).otherwise(F.lit(base))
     every = nodes.select("node").unionByName(spark.range(1).select(sink.alias("node")))
     zero = every.select("node", F.lit(0.0).alias("c"))
-    start_sink = n_dangling / n
-    ranks = every.select("node", F.when(F.col("node").isNull(), F.lit(start_sink))
-                         .otherwise(F.lit(1.0 / n)).alias("pr")).checkpoint()
+    ranks = (every.select("node", F.when(F.col("node") == "z", F.lit(n_dangling / n))
+                          .otherwise(F.lit(1.0 / n)).alias("pr"))
+             .repartition(parts, "node").checkpoint())
     previous = ranks
     for i in range(1, max_rounds + 1):
-        contrib = _contributions(links, ranks)
-        summed = contrib.unionByName(zero).groupBy("node").agg(F.sum("c").alias("c"))
+        contrib = (links.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
+                   .select(F.col("dst").alias("node"), (F.col("pr") * F.col("p")).alias("c")))
+        summed = (contrib.unionByName(zero).repartition(parts, "node")
+                  .groupBy("node").agg(F.sum("c").alias("c")))
         ranks = summed.select("node", (constant + damping * F.col("c")).alias("pr"))
         if i % check_every == 0:
             ranks = ranks.checkpoint()
-            change = (ranks.join(previous.withColumnRenamed("pr", "old"),
-                                 ranks.node.eqNullSafe(previous.node))
+            change = (ranks.join(previous.withColumnRenamed("pr", "old"), "node")
                       .select(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")))
                       .first()[0])
             previous = ranks
             if change is not None and change < rel_tol:
                 break
-    return (ranks.where(F.col("node").isNotNull())
-            .select(F.col("node").alias("address"), F.col("pr").alias("pagerank")))
-
-
-def _contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    r = ranks.select(F.col("node").alias("r_node"), "pr")
-    return (links.join(r, links.src.eqNullSafe(r.r_node), "inner")
-            .select(F.col("dst").alias("node"), (F.col("pr") * F.col("p")).alias("c")))
+    return (ranks.where(F.col("node") != "z")
+            .select(F.substring("node", 2, 1 << 30).alias("address"),
+                    F.col("pr").alias("pagerank")))
 
 
 def triangles(edges: DataFrame) -> DataFrame:

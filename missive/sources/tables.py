@@ -41,10 +41,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     no shuffle is added at scale.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= (min_partitions or cores):
+        return df
+    # Two tasks per core even out rows of very different sizes.
+    return df.repartition(2 * (min_partitions or cores))
 
 
 def stream_path(path: str) -> str:
