@@ -106,11 +106,16 @@ def stream_sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three words per window over the whole replay.
 
-    A replay ends before the watermark closes its last windows, so the final
-    ranking is taken from the final window counts (the same counts the
-    append-mode job ranks window by window as windows close).
+    The job ranks each window once, when the watermark closes it.  A replay
+    ends before its last windows close; those are ranked from the counts
+    left in the checkpointed state.
     """
-    return word_ops.rank_windows(stream_windowed_word_count(spark, tables_dir), 3)
+    work = fresh_dir(spark, "stream-top-words")
+    run(top_words_job(spark, tables_dir, f"{work}/out", f"{work}/checkpoint"))
+    schema = "window_start timestamp_ntz, rank int, word string, n long"
+    closed = read_batches(spark, f"{work}/out", schema).drop("batch_id")
+    still_open = word_ops.open_window_counts(spark, f"{work}/checkpoint")
+    return closed.unionByName(word_ops.rank_windows(still_open, 3))
 
 
 # Line hygiene ------------------------------------------------------------

@@ -124,3 +124,21 @@ def top_words_sink(out_dir: str, k: int = 3):
             f"{root}/batch_id={batch_id:09d}")
 
     return write
+
+
+def open_window_counts(spark, checkpoint_dir: str) -> DataFrame:
+    """Window counts still held in a windowed-count query's checkpointed state.
+
+    In append mode a window is emitted once the watermark closes it; after a
+    finite input has been consumed, the windows still open are in the state
+    store, which Spark's state data source reads from the checkpoint.
+    """
+    operators = (spark.read.format("state-metadata").load(checkpoint_dir)
+                 .where(F.col("operatorName") == "stateStoreSave")
+                 .select("operatorId").collect())
+    if not operators:
+        raise ValueError(f"no aggregation state in {checkpoint_dir}")
+    state = (spark.read.format("statestore")
+             .option("operatorId", operators[0]["operatorId"]).load(checkpoint_dir))
+    return state.select(to_wall_clock("key.window.start").alias("window_start"),
+                        F.col("key.word").alias("word"), F.col("value.count").alias("n"))
