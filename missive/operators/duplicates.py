@@ -34,15 +34,28 @@ def duplicate_message_ids(mails: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_bodies(mails: DataFrame) -> DataFrame:
-    """Own texts shared by two or more distinct message ids."""
+    """Own texts shared by two or more distinct message ids.
+
+    Texts are grouped by their SHA-256, so counting shuffles 64-character
+    keys instead of whole texts; the texts themselves are fetched only for
+    the keys that qualify (a join adaptive execution broadcasts when the set
+    of duplicated keys is small).  Within a key the texts are compared
+    exactly, so a hash collision could never merge two different texts.
+    """
     rows = (mails.where(F.col("body").isNotNull())
             .select("message_id", own_text("body").alias("own_text"),
                     address_of("sender").alias("address"))
-            .where(F.col("own_text") != ""))
-    return (rows.groupBy("own_text")
+            .where(F.col("own_text") != "")
+            .withColumn("key", F.sha2("own_text", 256)))
+    shared = (rows.groupBy("key")
+              .agg(F.count_distinct("message_id").alias("n"))
+              .where(F.col("n") >= 2).select("key"))
+    candidates = rows.join(shared, "key", "left_semi")
+    return (candidates.groupBy("key", "own_text")
             .agg(F.count_distinct("message_id").alias("n_messages"),
                  F.count_distinct("address").alias("n_senders"))
-            .where(F.col("n_messages") >= 2))
+            .where(F.col("n_messages") >= 2)
+            .select("own_text", "n_messages", "n_senders"))
 
 
 def near_duplicate_groups(mails: DataFrame, bands: int = 10, rows: int = 8,

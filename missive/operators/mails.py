@@ -15,6 +15,21 @@ from missive.functions.mail import (address_of, calendar_month, fold_case, is_re
                                     month_of, own_text, send_weekday_hour)
 
 
+def with_month(df: DataFrame, column: str = "sent_at", out: str = "month") -> DataFrame:
+    """Add the month key of a written send time (text slicing, no parsing)."""
+    return df.withColumn(out, month_of(column))
+
+
+def with_address(df: DataFrame, column: str = "sender", out: str = "address") -> DataFrame:
+    """Add the address of a From header (last token, '<' '>' removed)."""
+    return df.withColumn(out, address_of(column))
+
+
+def strip_quoted(df: DataFrame, column: str = "body", out: str = "own_text") -> DataFrame:
+    """Add the author's own text: trimmed body cut before its first '>'."""
+    return df.withColumn(out, own_text(column))
+
+
 def clean(mails: DataFrame) -> DataFrame:
     """The cleaned mail table: one row per archive row, repeats kept.
 

@@ -19,6 +19,38 @@ from pyspark.sql import functions as F
 from missive.functions.mail import address_of, is_reply, month_of, send_seconds
 
 
+def only_replies(mails: DataFrame, column: str = "reply_to") -> DataFrame:
+    """Keep reply rows: reply_to neither null nor the text 'null'."""
+    return mails.where(is_reply(column))
+
+
+def drop_self_replies(pairs: DataFrame) -> DataFrame:
+    """Drop pairs whose replier and author addresses are equal (case-sensitive)."""
+    return pairs.where(F.col("replier") != F.col("author"))
+
+
+def reply_pairs(mails: DataFrame, include_roots: bool = True) -> DataFrame:
+    """One (replier, author) row per matched pair of reply row and parent row.
+
+    The row-level form of the reply self-join, self pairs included; repeated
+    rows multiply matches and replies to missing parents drop out.  With
+    ``include_roots=False`` the parent side is limited to replies, as the
+    original job was coded.
+    """
+    replies = only_replies(mails)
+    children = replies.select("reply_to", address_of("sender").alias("replier"))
+    parent_rows = mails if include_roots else replies
+    parents = parent_rows.select(F.col("message_id").alias("parent_id"),
+                                 address_of("sender").alias("author"))
+    return (children.join(parents, children.reply_to == parents.parent_id, "inner")
+            .select("replier", "author"))
+
+
+def count_edges(pairs: DataFrame) -> DataFrame:
+    """Weighted edges: matched pairs per (replier, author)."""
+    return pairs.groupBy("replier", "author").agg(F.count("*").alias("n_replies"))
+
+
 def reply_edges(mails: DataFrame, include_roots: bool = True,
                 by_month: bool = False) -> DataFrame:
     """Weighted directed edges (replier -> author) with ``n_replies``.
@@ -28,7 +60,7 @@ def reply_edges(mails: DataFrame, include_roots: bool = True,
     parents.  The default counts every reply connection.  ``by_month``
     splits the edges by the month of the reply.
     """
-    replies = mails.where(is_reply("reply_to"))
+    replies = only_replies(mails)
     child_keys = ["reply_to", "replier"] + (["month"] if by_month else [])
     children = (replies.select("reply_to", address_of("sender").alias("replier"),
                                *([month_of("sent_at").alias("month")] if by_month else []))
@@ -37,8 +69,8 @@ def reply_edges(mails: DataFrame, include_roots: bool = True,
     parents = (parent_rows.select(F.col("message_id").alias("parent_id"),
                                   address_of("sender").alias("author"))
                .groupBy("parent_id", "author").agg(F.count("*").alias("n_parent")))
-    pairs = (children.join(parents, children.reply_to == parents.parent_id, "inner")
-             .where(F.col("replier") != F.col("author")))
+    pairs = drop_self_replies(
+        children.join(parents, children.reply_to == parents.parent_id, "inner"))
     keys = (["month"] if by_month else []) + ["replier", "author"]
     return (pairs.groupBy(*keys)
             .agg(F.sum(F.col("n_child") * F.col("n_parent")).alias("n_replies")))

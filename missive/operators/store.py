@@ -14,6 +14,8 @@ one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,36 @@ VERSION_ORDER = ("archived_at", "sent_at", "sender", "subject", "body", "reply_t
 
 
 def latest_versions(mails: DataFrame, columns: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
-    """One row per message_id: its winning version (all mail columns)."""
+    """One row per message_id: its winning version (the requested columns).
+
+    When the body is not requested, the body does not need to travel: rows
+    are compared on (archived_at, sent_at, sender, subject) and a SHA-256 of
+    the remaining fields.  If an id's best rows on those fields all carry the
+    same digest, they are the same version and any of them wins.  Only ids
+    whose best rows differ in body, reply_to or list_id (rare: equal archive
+    times with different content) are decided again on the full rows.
+    """
+    if "body" in columns:
+        return _latest_full(mails, columns)
+    lead = ["archived_at", "sent_at", "sender", "subject"]
+    rest = F.sha2(F.to_json(F.struct(F.col("body"), F.col("reply_to"),
+                                     F.col("list_id").cast("string")),
+                            {"ignoreNullFields": "false"}), 256)
+    hexes, reversed_hexes = "0123456789abcdef", "fedcba9876543210"
+    extra = [c for c in ("reply_to", "list_id") if c in columns]
+    rows = mails.select("message_id", *lead, *extra, rest.alias("fp"))
+    summary = rows.groupBy("message_id").agg(
+        F.max(F.struct(*lead, "fp", *extra)).alias("hi"),
+        F.max(F.struct(*lead, F.translate("fp", hexes, reversed_hexes).alias("fp"))).alias("lo"))
+    settled = F.col("hi.fp") == F.translate("lo.fp", hexes, reversed_hexes)
+    decided = summary.where(settled).select(
+        "message_id", *[F.col(f"hi.{c}").alias(c) for c in columns])
+    open_ids = summary.where(~settled).select("message_id")
+    undecided = _latest_full(mails.join(open_ids, "message_id", "left_semi"), columns)
+    return decided.unionByName(undecided)
+
+
+def _latest_full(mails: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v")
     winners = mails.groupBy("message_id").agg(best)
     return winners.select("message_id", *[F.col(f"v.{c}").alias(c) for c in columns])
@@ -58,23 +89,35 @@ def merge_into_store(spark: SparkSession, store_path: str, batch: DataFrame) ->
 
 
 def latest_snapshot(spark: SparkSession, store_path: str) -> str | None:
-    """Path of the newest complete snapshot of a store, or None."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(store_path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    """Path of the newest complete snapshot of a store, or None.
+
+    A snapshot is complete once its ``_SUCCESS`` marker exists, which Spark
+    writes only after the whole snapshot has been committed.
+    """
+    from pyarrow import fs
+
+    filesystem, root = fs.FileSystem.from_uri(_as_uri(store_path))
+    info = filesystem.get_file_info(root)
+    if info.type != fs.FileType.Directory:
         return None
     done = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            done.append(name)
+    for entry in filesystem.get_file_info(fs.FileSelector(root)):
+        if entry.type == fs.FileType.Directory and entry.base_name.startswith("v="):
+            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
+            if marker.type == fs.FileType.File:
+                done.append(entry.base_name)
     if not done:
         return None
     return f"{store_path.rstrip('/')}/{max(done)}"
 
 
+def _as_uri(path: str) -> str:
+    if "://" in path:
+        return path
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "file://" + os.path.abspath(local)
+
+
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     path = latest_snapshot(spark, store_path)
     if path is None:

@@ -36,6 +36,16 @@ def mail_terms(mails: DataFrame, stop_words=STOP_WORDS, keep: list[str] | None =
     return explode_terms(prepared, "own_text", keep=keep, stop_words=stop_words)
 
 
+def drop_stop_words(terms: DataFrame, column: str = "term", words=STOP_WORDS) -> DataFrame:
+    """Drop rows whose term is a stop word (one set-membership test)."""
+    return terms.where(~F.col(column).isin(list(words)))
+
+
+def distinct_terms(terms: DataFrame) -> DataFrame:
+    """Distinct (message_id, term) pairs."""
+    return terms.dropDuplicates(["message_id", "term"])
+
+
 def term_frequency(terms: DataFrame) -> DataFrame:
     """tf per (message_id, term), rows sharing an id adding up."""
     return terms.groupBy("message_id", "term").agg(F.count("*").alias("tf"))
@@ -51,11 +61,26 @@ def corpus_size(mails: DataFrame) -> Column:
     return mails.select(F.count("*")).scalar()
 
 
+def term_stats(tf: DataFrame, df: DataFrame) -> DataFrame:
+    """(message_id, term, tf, df): each term frequency with its document frequency."""
+    return tf.join(df, "term", "inner").select("message_id", "term", "tf", "df")
+
+
+def with_corpus_size(stats: DataFrame, mails: DataFrame) -> DataFrame:
+    """Add N, the number of archive rows, as the column n_docs."""
+    return stats.withColumn("n_docs", corpus_size(mails))
+
+
+def score_terms(stats: DataFrame) -> DataFrame:
+    """tfidf = double(tf) * n_docs / df, in that order; no logarithm."""
+    return stats.select("message_id", "term",
+                        (F.col("tf").cast("double") * F.col("n_docs") / F.col("df"))
+                        .alias("tfidf"))
+
+
 def score(tf: DataFrame, df: DataFrame, n_docs: Column) -> DataFrame:
     """tfidf = double(tf) * N / df for every (message_id, term)."""
-    return (tf.join(df, "term", "inner")
-            .select("message_id", "term",
-                    (F.col("tf").cast("double") * n_docs / F.col("df")).alias("tfidf")))
+    return score_terms(term_stats(tf, df).withColumn("n_docs", n_docs))
 
 
 def tf_idf(mails: DataFrame, stop_words=STOP_WORDS) -> DataFrame:

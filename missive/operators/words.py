@@ -9,9 +9,14 @@ from missive.functions.mail import is_blank
 from missive.functions.text import explode_words, words
 
 
+def count_words(words: DataFrame, column: str = "word") -> DataFrame:
+    """Occurrences per word of a one-word-per-row table."""
+    return words.groupBy(column).agg(F.count("*").alias("n"))
+
+
 def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     """Occurrences of every word over all lines (repeated lines each count)."""
-    return explode_words(lines, column).groupBy("word").agg(F.count("*").alias("n"))
+    return count_words(explode_words(lines, column))
 
 
 def bigram_count(lines: DataFrame, column: str = "value") -> DataFrame:

@@ -41,6 +41,19 @@ def running_counts(lines: DataFrame, column: str = "value") -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("n")))
 
 
+def stream_word_count(lines: DataFrame, per_record: bool = False,
+                      column: str = "value") -> DataFrame:
+    """Running word counts of a line stream.
+
+    By default one row per changed word per micro-batch (update mode); with
+    ``per_record`` one row per occurrence carrying the count so far (append
+    mode), the emission of the original stream job.
+    """
+    if per_record:
+        return per_record_counts(lines, column)
+    return running_counts(lines, column)
+
+
 def distinct_lines(lines: DataFrame, key: str = "line_seq") -> DataFrame:
     """Drop redelivered lines: one row per key, whenever copies arrive."""
     return lines.dropDuplicates([key])

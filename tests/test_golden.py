@@ -8,6 +8,7 @@ made up for the test.
 
 import gzip
 import os
+from collections import Counter
 
 from missive.operators.mails import count_by_month_address
 from missive.operators.replies import reply_edges
@@ -37,27 +38,27 @@ def _archive(tmp_path):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return Counter(tuple(r) for r in df.collect())
 
 
 def test_mail_count(spark, tmp_path):
     mails = read_records(spark, _archive(tmp_path), mask="011")
-    assert _rows(count_by_month_address(mails)) == sorted([
+    assert _rows(count_by_month_address(mails)) == Counter([
         ("2015-01", "ann@x.org", 2), ("2015-01", "bob@x.org", 1), ("2015-02", "ann@x.org", 1),
         ("2015-02", "bob@x.org", 2), ("2015-02", "BOB@x.org", 1), ("2016-01", "(Cy)", 1)])
 
 
 def test_reply_graphs(spark, tmp_path):
     mails = read_records(spark, _archive(tmp_path), mask="101001")
-    assert _rows(reply_edges(mails, include_roots=False)) == sorted([
+    assert _rows(reply_edges(mails, include_roots=False)) == Counter([
         ("ann@x.org", "bob@x.org", 1), ("bob@x.org", "ann@x.org", 2), ("BOB@x.org", "bob@x.org", 1)])
-    assert _rows(reply_edges(mails, include_roots=True)) == sorted([
+    assert _rows(reply_edges(mails, include_roots=True)) == Counter([
         ("ann@x.org", "bob@x.org", 1), ("bob@x.org", "ann@x.org", 3), ("BOB@x.org", "bob@x.org", 1)])
 
 
 def test_tf_idf(spark, tmp_path):
     mails = read_records(spark, _archive(tmp_path), mask="10001")
-    assert _rows(tf_idf(mails)) == sorted([
+    assert _rows(tf_idf(mails)) == Counter([
         ("m1", "spark", 8.0), ("m1", "joins", 4.0), ("m1", "scales", 8.0), ("m2", "joins", 4.0),
         ("m2", "spill", 8.0), ("m3", "i", 8.0), ("m3", "dontagree", 8.0), ("m5", "caf", 8.0),
         ("m5", "mapside", 8.0), ("m7", "spark", 4.0), ("m7", "42", 8.0)])
@@ -75,3 +76,27 @@ def test_word_count_four_lines(spark):
     once = ("a against and arms arrows fortune in is mind nobler not outrageous question sea "
             "slings suffer take that tis troubles whether").split()
     assert all(counts[w] == 1 for w in once)
+
+
+def test_step_by_step_pipelines_equal_the_jobs(spark, small):
+    from pyspark.sql import functions as F
+
+    from missive.functions.text import explode_terms
+    from missive.operators.mails import strip_quoted, with_address, with_month
+    from missive.operators.replies import count_edges, drop_self_replies, reply_pairs
+    from missive.operators.terms import (distinct_terms, document_frequency, score_terms,
+                                         term_frequency, term_stats, with_corpus_size)
+    from missive.sources.tables import read_table
+
+    mails = read_table(spark, small, "mail_archive")
+    monthly = (mails.transform(with_month).transform(with_address)
+               .groupBy("month", "address").agg(F.count("*").alias("n_mails")))
+    assert _rows(monthly) == _rows(count_by_month_address(mails))
+    for roots in (False, True):
+        edges = count_edges(drop_self_replies(reply_pairs(mails, include_roots=roots)))
+        assert _rows(edges) == _rows(reply_edges(mails, include_roots=roots))
+    terms = explode_terms(mails.transform(strip_quoted), "own_text", keep=["message_id"])
+    tf = term_frequency(terms)
+    df = document_frequency(distinct_terms(terms).withColumn("tf", F.lit(1)))
+    scores = score_terms(with_corpus_size(term_stats(tf, df), mails))
+    assert _rows(scores) == _rows(tf_idf(mails))

@@ -53,3 +53,18 @@ def test_store_merge_any_batches_any_order(spark, tmp_path):
             merge_into_store(spark, store, parts[i])
         merge_into_store(spark, store, parts[order[0]])
         assert sorted(map(tuple, read_store(spark, store).collect())) == want
+
+
+def test_latest_version_ties_decided_by_body(spark):
+    from missive.operators.store import latest_versions
+
+    # Made-up ids: equal archive time, sender and subject; the body decides,
+    # and with it which parent the winning version names.
+    rows = [_mail("t", "p1", 3, body="aaa"), _mail("t", "p2", 3, body="bbb"),
+            _mail("u", "p1", 3, body=None), _mail("u", "p2", 3, body=""),
+            _mail("s", "p1", 3), _mail("s", "p1", 3), _mail("r", "old", 1), _mail("r", "new", 2)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = dict(latest_versions(df, columns=("reply_to",)).collect())
+    assert got == {"t": "p2", "u": "p2", "s": "p1", "r": "new"}
+    full = {r.message_id: r.reply_to for r in latest_versions(df).collect()}
+    assert full == got
