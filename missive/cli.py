@@ -4,7 +4,8 @@
 
 Tables are read from ``TABLES_DIR/<table>.parquet``.  The result is written
 to OUT_DIR as parquet (text lines for the tuple-text job, partitioned by
-month for the cleaned mail table).  On a cluster, set
+month for the cleaned mail table; for parse_archive, accepted records in
+OUT_DIR/records and quarantined pieces in OUT_DIR/rejects).  On a cluster, set
 ``spark.checkpoint.dir`` to a shared folder; iterative and streaming jobs
 keep their intermediate state there.
 """
@@ -15,7 +16,9 @@ import argparse
 
 from missive.catalog import JOBS, PARTITIONED_OUTPUT, TEXT_OUTPUT
 from missive.session import build_session
+from missive.sources.archive import write_parsed_archive
 from missive.sources.sinks import write_table
+from missive.sources.tables import ARCHIVE_FILES, read_table
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,6 +29,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"missive-{args.job}", master=args.master)
+    if args.job == "parse_archive":
+        # Accepted records and the quarantine table come from one parse.
+        files = read_table(spark, args.tables_dir, ARCHIVE_FILES)
+        write_parsed_archive(files, f"{args.out_dir}/records", f"{args.out_dir}/rejects")
+        return
     result = JOBS[args.job](spark, args.tables_dir)
     if args.job in TEXT_OUTPUT:
         result.select(TEXT_OUTPUT[args.job]).write.mode("overwrite").text(args.out_dir)

@@ -129,3 +129,19 @@ def read_records(spark: SparkSession, path: str, mask: str = "111111",
                            .otherwise(F.raise_error(F.lit("archive record too short for mask")))
                            .alias("fields"))
     return rows.select(*[F.get(F.col("fields"), i).alias(names[i]) for i in positions])
+
+
+def write_parsed_archive(files: DataFrame, records_path: str, rejects_path: str,
+                         mode: str = "overwrite") -> None:
+    """Parse a table of archive files once and write both outputs.
+
+    Accepted records go to ``records_path`` as a mail table, malformed pieces
+    to the quarantine table at ``rejects_path``.  The split pieces are
+    persisted for the two writes so that each file is split only once.
+    """
+    pieces = archive_pieces(files).persist()
+    try:
+        accepted_records(pieces).write.mode(mode).parquet(records_path)
+        rejected_records(pieces).write.mode(mode).parquet(rejects_path)
+    finally:
+        pieces.unpersist()

@@ -65,6 +65,13 @@ def start(df: DataFrame, checkpoint_dir: str, *, sink=None, path: str | None = N
     return writer.format("parquet").option("path", path).start()
 
 
+def write_updates(df: DataFrame, out_dir: str, checkpoint_dir: str,
+                  output_mode: str = "update", **trigger) -> StreamingQuery:
+    """Write every micro-batch's rows (changed counts in update mode) to its own folder."""
+    return start(df, checkpoint_dir, sink=batch_folder_writer(out_dir),
+                 output_mode=output_mode, **trigger)
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for a query to finish and surface its failure, if any."""
     query.awaitTermination()

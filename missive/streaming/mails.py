@@ -59,13 +59,7 @@ def archive_sink(records_dir: str, rejects_dir: str):
     records_root, rejects_root = records_dir.rstrip("/"), rejects_dir.rstrip("/")
 
     def write(files: DataFrame, batch_id: int) -> None:
-        pieces = archive.archive_pieces(files).persist()
-        try:
-            (archive.accepted_records(pieces).write.mode("overwrite")
-             .parquet(f"{records_root}/batch_id={batch_id:09d}"))
-            (archive.rejected_records(pieces).write.mode("overwrite")
-             .parquet(f"{rejects_root}/batch_id={batch_id:09d}"))
-        finally:
-            pieces.unpersist()
+        archive.write_parsed_archive(files, f"{records_root}/batch_id={batch_id:09d}",
+                                     f"{rejects_root}/batch_id={batch_id:09d}")
 
     return write

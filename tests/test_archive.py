@@ -70,3 +70,15 @@ def test_table_of_files(spark):
     assert rejects == [("f1", 3, 3, "a#|#b#|#c")]
     report = {r.archive_name: tuple(r)[2:] for r in archive_file_report(files).collect()}
     assert report == {"f1": (4, 1, 1, 1, 1), "f2": (2, 1, 0, 1, 0), "f3": (1, 1, 0, 0, 0)}
+
+
+def test_write_parsed_archive_splits_outputs(spark, tmp_path):
+    from missive.sources.archive import write_parsed_archive
+
+    files = spark.createDataFrame([("f1", 101, _six(1) + "##//##a#|#b##//##" + _six(2))],
+                                  "archive_name string, list_id long, payload string")
+    write_parsed_archive(files, str(tmp_path / "records"), str(tmp_path / "rejects"))
+    records = spark.read.parquet(str(tmp_path / "records"))
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert sorted(r.record_no for r in records.collect()) == [1, 3]
+    assert [(r.record_no, r.n_fields) for r in rejects.collect()] == [(2, 2)]

@@ -112,3 +112,34 @@ def test_dedup_lines_restart_emits_each_line_once(spark, small, tmp_path):
     assert got.count() == got.select("line_seq").distinct().count()
     source = spark.read.parquet(os.path.join(small, "line_stream.parquet"))
     assert got.count() == source.select("line_seq").distinct().count()
+
+
+def test_archive_parse_restart_does_not_re_emit_files(spark, tmp_path):
+    # Made-up archive files landing in two runs.
+    def rec(i):
+        return "#|#".join([f"id{i}", "2015-01-01-00:00:00", f"u{i}@x", "s", "b", "null"])
+
+    folder = tmp_path / "tables" / "archive_files.parquet"
+    folder.mkdir(parents=True)
+    batches = [[("a1", 101, rec(1) + "##//##x#|#y##//##" + rec(2))],
+               [("a2", 102, rec(3) + "##//##")],
+               [("a3", 103, "\n##//##" + rec(4))]]
+    stamp = time.time() - 100
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def land(i):
+        path = str(folder / f"part-{i}.parquet")
+        spark.createDataFrame(batches[i], "archive_name string, list_id long, payload string") \
+            .toPandas().to_parquet(path)
+        os.utime(path, (stamp + i, stamp + i))
+
+    land(0)
+    land(1)
+    run(jobs.archive_parse_job(spark, str(tmp_path / "tables"), out, ckpt))
+    land(2)
+    run(jobs.archive_parse_job(spark, str(tmp_path / "tables"), out, ckpt))
+    records = spark.read.parquet(f"{out}/records")
+    assert sorted((r.archive_name, r.record_no, r.message_id) for r in records.collect()) == [
+        ("a1", 1, "id1"), ("a1", 3, "id2"), ("a2", 1, "id3"), ("a3", 2, "id4")]
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert [(r.archive_name, r.record_no, r.n_fields) for r in rejects.collect()] == [("a1", 2, 2)]
