@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "reply_graph_all": replies.reply_graph_all,
     "reply_graph_monthly": replies.reply_graph_monthly,
     "reply_degrees": replies.reply_degrees,
+    "reply_graph_by_list": replies.reply_graph_by_list,
     "mutual_repliers": replies.mutual_repliers,
     "reply_latency": replies.reply_latency,
     "reply_latency_by_month": replies.reply_latency_by_month,
@@ -46,6 +47,7 @@ JOBS: dict[str, Job] = {
     "top_threads": threads.top_threads,
     "unanswered_threads": threads.unanswered_threads,
     "response_rate_by_month": threads.response_rate_by_month,
+    "sender_response_rate": threads.sender_response_rate,
     "duplicate_message_ids": threads.duplicate_message_ids,
     "exact_duplicate_bodies": threads.exact_duplicate_bodies,
     # Terms

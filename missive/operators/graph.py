@@ -42,11 +42,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
                                                            F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("m"))
     low = low.select("u", F.least("u", "m").alias("m"))
+    # No deduplication here: small-star takes minima and deduplicates its output.
     return (both.where(F.col("v") > F.col("u")).join(low, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .where(F.col("u") != F.col("v"))
-            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-            .distinct())
+            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -52,18 +52,20 @@ def count_edges(pairs: DataFrame) -> DataFrame:
 
 
 def reply_edges(mails: DataFrame, include_roots: bool = True,
-                by_month: bool = False) -> DataFrame:
+                by_month: bool = False, by_list: bool = False) -> DataFrame:
     """Weighted directed edges (replier -> author) with ``n_replies``.
 
     ``include_roots=False`` reproduces the job as originally coded: the
     reply filter feeds both sides of the join, so thread starts are never
-    parents.  The default counts every reply connection.  ``by_month``
-    splits the edges by the month of the reply.
+    parents.  The default counts every reply connection.  ``by_month`` and
+    ``by_list`` split the edges by the month or the list of the reply.
     """
     replies = only_replies(mails)
-    child_keys = ["reply_to", "replier"] + (["month"] if by_month else [])
-    children = (replies.select("reply_to", address_of("sender").alias("replier"),
-                               *([month_of("sent_at").alias("month")] if by_month else []))
+    splits = ([month_of("sent_at").alias("month")] if by_month else []) + \
+        ([F.col("list_id")] if by_list else [])
+    split_names = (["month"] if by_month else []) + (["list_id"] if by_list else [])
+    child_keys = ["reply_to", "replier"] + split_names
+    children = (replies.select("reply_to", address_of("sender").alias("replier"), *splits)
                 .groupBy(*child_keys).agg(F.count("*").alias("n_child")))
     parent_rows = mails if include_roots else replies
     parents = (parent_rows.select(F.col("message_id").alias("parent_id"),
@@ -71,7 +73,7 @@ def reply_edges(mails: DataFrame, include_roots: bool = True,
                .groupBy("parent_id", "author").agg(F.count("*").alias("n_parent")))
     pairs = drop_self_replies(
         children.join(parents, children.reply_to == parents.parent_id, "inner"))
-    keys = (["month"] if by_month else []) + ["replier", "author"]
+    keys = split_names + ["replier", "author"]
     return (pairs.groupBy(*keys)
             .agg(F.sum(F.col("n_child") * F.col("n_parent")).alias("n_replies")))
 

@@ -128,3 +128,10 @@ def response_rate_by_month(mails: DataFrame) -> DataFrame:
     return (answered_starts(mails).groupBy("month")
             .agg(F.count("*").alias("n_starts"), F.count_if("answered").alias("n_answered"))
             .withColumn("answer_rate", F.col("n_answered").cast("double") / F.col("n_starts")))
+
+
+def sender_response_rate(mails: DataFrame) -> DataFrame:
+    """Per address: thread starts, answered starts and their share."""
+    return (answered_starts(mails).groupBy("address")
+            .agg(F.count("*").alias("n_starts"), F.count_if("answered").alias("n_answered"))
+            .withColumn("answer_rate", F.col("n_answered").cast("double") / F.col("n_starts")))

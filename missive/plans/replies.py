@@ -28,6 +28,11 @@ def reply_graph_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reply_edges(_mails(spark, tables_dir), include_roots=True, by_month=True)
 
 
+def reply_graph_by_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full reply graph split by the mailing list of the reply."""
+    return ops.reply_edges(_mails(spark, tables_dir), include_roots=True, by_list=True)
+
+
 def reply_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reply_degrees(reply_graph_all(spark, tables_dir))
 

@@ -1,4 +1,7 @@
-"""Framing of delimited archives, from disk and from a table of files."""
+"""Framing of delimited archives, from disk and from a table of files.
+
+All records, ids and addresses here are made up for the test.
+"""
 
 import os
 
