@@ -41,8 +41,8 @@ def mail_tokens(mails: DataFrame) -> DataFrame:
     Subject and root-subject tokens carry their own prefixes so that a tag in
     the thread's first subject weighs separately from the same word in a body.
     """
-    latest = latest_versions(mails, columns=("subject", "body", "list_id"))
-    roots = thread_roots(mails).select("message_id", "root_id")
+    latest = latest_versions(mails, columns=("subject", "body", "reply_to", "list_id")).checkpoint()
+    roots = thread_roots(mails, latest=latest).select("message_id", "root_id")
     root_subjects = latest.select(F.col("message_id").alias("root_id"),
                                   F.col("subject").alias("root_subject"))
     rows = latest.join(roots, "message_id", "left").join(root_subjects, "root_id", "left")

@@ -21,11 +21,19 @@ from missive.operators.store import latest_versions
 from missive.session import work_root
 
 
-def thread_roots(mails: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Per distinct message id: root_id, depth and whether the thread is orphaned."""
+def thread_roots(mails: DataFrame, max_rounds: int = 64,
+                 latest: DataFrame | None = None) -> DataFrame:
+    """Per distinct message id: root_id, depth and whether the thread is orphaned.
+
+    ``latest`` may pass in the latest versions (with at least message_id and
+    reply_to) when the caller needs them for other columns too, so that the
+    archive is reduced to one row per id only once.
+    """
     spark = mails.sparkSession
     work_root(spark)
-    latest = latest_versions(mails, columns=("reply_to",))
+    if latest is None:
+        latest = latest_versions(mails, columns=("reply_to",))
+    latest = latest.select("message_id", "reply_to")
     ids = latest.select(F.col("message_id").alias("target"), F.lit(True).alias("exists"))
     links = (latest.join(ids, latest.reply_to == ids.target, "left")
              .select("message_id", "reply_to", F.coalesce("exists", F.lit(False)).alias("exists")))
@@ -71,10 +79,12 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64) -> DataFrame:
                         .alias("orphan"))
 
 
-def thread_stats(mails: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+def thread_stats(mails: DataFrame, roots: DataFrame | None = None,
+                 latest: DataFrame | None = None) -> DataFrame:
     """Per thread: mails, participants, depth, first and last archive time."""
-    roots = roots if roots is not None else thread_roots(mails)
-    latest = latest_versions(mails, columns=("sender", "archived_at"))
+    if latest is None:
+        latest = latest_versions(mails, columns=("reply_to", "sender", "archived_at")).checkpoint()
+    roots = roots if roots is not None else thread_roots(mails, latest=latest)
     rows = (roots.where(F.col("root_id").isNotNull())
             .join(latest.select("message_id", address_of("sender").alias("address"),
                                 "archived_at"), "message_id"))
@@ -87,7 +97,8 @@ def thread_stats(mails: DataFrame, roots: DataFrame | None = None) -> DataFrame:
                  F.max("orphan").alias("orphan")))
 
 
-def top_threads(mails: DataFrame, stats: DataFrame, k: int = 20) -> DataFrame:
+def top_threads(mails: DataFrame, stats: DataFrame, k: int = 20,
+                latest: DataFrame | None = None) -> DataFrame:
     """The k largest threads with the subject of their first mail.
 
     The top k are chosen with a distributed take-ordered; only those k rows
@@ -97,7 +108,8 @@ def top_threads(mails: DataFrame, stats: DataFrame, k: int = 20) -> DataFrame:
     top = top.select("root_id", "n_mails",
                      F.row_number().over(
                          Window.orderBy(F.col("n_mails").desc(), F.col("root_id"))).alias("rank"))
-    subjects = latest_versions(mails, columns=("subject",))
+    subjects = (latest if latest is not None
+                else latest_versions(mails, columns=("subject",))).select("message_id", "subject")
     return (top.join(F.broadcast(subjects.join(top.select("root_id"),
                                                subjects.message_id == F.col("root_id"),
                                                "left_semi")),

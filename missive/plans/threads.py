@@ -27,7 +27,11 @@ def thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     mails = _mails(spark, tables_dir)
-    return threads.top_threads(mails, threads.thread_stats(mails), 20)
+    # One reduction of the archive to its latest versions serves all steps.
+    latest = store.latest_versions(
+        mails, columns=("reply_to", "sender", "archived_at", "subject")).checkpoint()
+    return threads.top_threads(mails, threads.thread_stats(mails, latest=latest), 20,
+                               latest=latest)
 
 
 def unanswered_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
