@@ -65,3 +65,26 @@ def test_latency_quantiles_rank_condition(spark, small):
             below = sum(1 for x in values if x < v) / len(values)
             assert at_most >= q - 0.01 and below <= q + 0.01
     assert reply_latency(spark, small).count() >= pairs.count()
+
+
+def test_sketch_paths_on_large_skewed_input(spark):
+    # Made-up word stream: 60,000 distinct words with a Zipf-like skew, so
+    # the Misra-Gries summaries overflow and reduce, and the distinct count
+    # is above the exact threshold.
+    from missive.operators.sketches import approx_distinct, heavy_hitters
+
+    ids = spark.range(0, 600_000, numPartitions=8)
+    word = F.concat(F.lit("w"), (F.pow(F.rand(5), F.lit(3.0)) * 60_000).cast("long").cast("string"))
+    words = ids.select(word.alias("word")).checkpoint()
+    exact = dict(words.groupBy("word").count().collect())
+    total = sum(exact.values())
+    got = dict(heavy_hitters(words, support=0.001, error=0.0005).collect())
+    for w, c in exact.items():
+        if c >= 0.001 * total:
+            assert w in got
+        if c < 0.0005 * total:
+            assert w not in got
+    assert all(abs(n - exact[w]) <= 0.0005 * total for w, n in got.items())
+    est = approx_distinct(words, "word", rsd=0.004, exact_below=10_000).first()[0]
+    assert len(exact) > 10_000
+    assert abs(est - len(exact)) <= 0.02 * len(exact)
