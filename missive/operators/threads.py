@@ -7,8 +7,9 @@ mail's pointer by its target's pointer, so a chain of depth d resolves in
 about log2(d) joins instead of d.  Mails on, or leading into, a reply
 cycle never reach an end; a round in which the number of pending mails
 does not shrink proves that all remaining ones are such mails.  Each
-round's table is checkpointed to the shared work folder, which cuts the
-lineage and lets a lost executor be recovered from the last round.
+round checkpoints the mails it moved to the shared work folder, which cuts
+the lineage and lets a lost executor be recovered from the last round;
+resolved mails are written once, so the writes shrink with the pending set.
 """
 
 from __future__ import annotations
@@ -48,17 +49,20 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64,
         F.when(~start & F.col("exists"), F.col("reply_to")).alias("ptr"),
         F.when(~start & F.col("exists"), F.lit(1)).alias("hops"),
     ).checkpoint()
-    pending = state.where(~F.col("done")).count()
+    # Resolved mails are written once and kept as read-only pieces; each round
+    # writes only the mails that were still pending when it started.
+    resolved = [state.where(F.col("done"))]
+    pending = state.where(~F.col("done"))
+    n_pending = pending.count()
     for _ in range(max_rounds):
-        if pending == 0:
+        if n_pending == 0:
             break
-        target = state.select(F.col("message_id").alias("t_id"), F.col("done").alias("t_done"),
-                              F.col("root_id").alias("t_root"), F.col("depth").alias("t_depth"),
-                              F.col("orphan").alias("t_orphan"), F.col("ptr").alias("t_ptr"),
-                              F.col("hops").alias("t_hops"))
-        finished = state.where(F.col("done"))
-        moving = state.where(~F.col("done")).join(target, F.col("ptr") == F.col("t_id"), "inner")
-        advanced = moving.select(
+        lookup = _union(resolved + [pending])
+        target = lookup.select(F.col("message_id").alias("t_id"), F.col("done").alias("t_done"),
+                               F.col("root_id").alias("t_root"), F.col("depth").alias("t_depth"),
+                               F.col("orphan").alias("t_orphan"), F.col("ptr").alias("t_ptr"),
+                               F.col("hops").alias("t_hops"))
+        moved = pending.join(target, F.col("ptr") == F.col("t_id"), "inner").select(
             "message_id",
             F.col("t_done").alias("done"),
             F.when(F.col("t_done"), F.col("t_root")).alias("root_id"),
@@ -66,19 +70,28 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64,
             F.when(F.col("t_done"), F.col("t_orphan")).otherwise(F.lit(False)).alias("orphan"),
             F.when(~F.col("t_done"), F.col("t_ptr")).alias("ptr"),
             F.when(~F.col("t_done"), F.col("hops") + F.col("t_hops")).alias("hops"),
-        )
-        state = finished.unionByName(advanced).checkpoint()
-        still = state.where(~F.col("done")).count()
-        if still == pending:
+        ).checkpoint()
+        resolved.append(moved.where(F.col("done")))
+        pending = moved.where(~F.col("done"))
+        still = pending.count()
+        if still == n_pending:
             break
-        pending = still
-    return state.select("message_id",
+        n_pending = still
+    final = _union(resolved + [pending])
+    return final.select("message_id",
                         F.when(F.col("done"), F.col("root_id")).alias("root_id"),
                         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
                         F.coalesce(F.when(F.col("done"), F.col("orphan")), F.lit(False))
                         .alias("orphan"))
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def thread_stats(mails: DataFrame, roots: DataFrame | None = None,
                  latest: DataFrame | None = None) -> DataFrame:
     """Per thread: mails, participants, depth, first and last archive time."""
