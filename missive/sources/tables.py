@@ -41,8 +41,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     no shuffle is added at scale.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= (min_partitions or cores):
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    if partitions >= (min_partitions or cores):
         return df
     # Two tasks per core even out rows of very different sizes.
     return df.repartition(2 * (min_partitions or cores))

@@ -143,3 +143,9 @@ def test_archive_parse_restart_does_not_re_emit_files(spark, tmp_path):
         ("a1", 1, "id1"), ("a1", 3, "id2"), ("a2", 1, "id3"), ("a3", 2, "id4")]
     rejects = spark.read.parquet(f"{out}/rejects")
     assert [(r.archive_name, r.record_no, r.n_fields) for r in rejects.collect()] == [("a1", 2, 2)]
+
+
+def test_socket_source_builds_without_connecting(spark):
+    # Building the reader opens no connection; only starting a query would.
+    lines = read_line_stream(spark, fmt="socket", host="localhost", port="9999")
+    assert lines.isStreaming and lines.columns == ["value"]
