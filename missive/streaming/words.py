@@ -90,16 +90,20 @@ def on_time_lines(lines: DataFrame, late_after: str = LATE_AFTER,
     """Lines no more than ``late_after`` behind their arrival, once each.
 
     Adds ``ts``, the event time as an instant, with a watermark of
-    ``late_after + clock_skew``: since lines are read in arrival order, a
-    line that counts is never older than the latest arrival minus
-    ``late_after``, so the watermark never passes a line that still counts.
+    ``late_after + clock_skew``.  Lines are read in arrival order, so a line
+    that counts is never older than the latest arrival minus ``late_after``;
+    the watermark is fed only by lines whose event time is at most
+    ``clock_skew`` ahead of their arrival, which keeps it behind every line
+    still to come.  Lines from a clock running further ahead travel through
+    a branch without a watermark: they are counted but cannot close windows
+    early, so no assumption about producer clocks is needed.
     """
     on_time = lines.where(F.col("event_time") >= F.col("arrived_at") - F.expr(
-        f"INTERVAL {late_after}"))
+        f"INTERVAL {late_after}")).withColumn("ts", to_instant("event_time"))
+    ahead = F.col("event_time") > F.col("arrived_at") + F.expr(f"INTERVAL {clock_skew}")
     delay = f"{_minutes(late_after) + _minutes(clock_skew)} minutes"
-    return (on_time.withColumn("ts", to_instant("event_time"))
-            .withWatermark("ts", delay)
-            .dropDuplicates(["line_seq", "ts"]))
+    paced = on_time.where(~ahead).withWatermark("ts", delay)
+    return paced.unionByName(on_time.where(ahead)).dropDuplicates(["line_seq", "ts"])
 
 
 def _minutes(text: str) -> int:

@@ -149,3 +149,33 @@ def test_socket_source_builds_without_connecting(spark):
     # Building the reader opens no connection; only starting a query would.
     lines = read_line_stream(spark, fmt="socket", host="localhost", port="9999")
     assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_clock_running_ahead_does_not_close_windows(spark, tmp_path):
+    # Made-up lines: "bravo" comes from a producer clock three hours ahead;
+    # "charlie" arrives in a later batch 55 minutes after it was written and
+    # must still be counted in its window.
+    import datetime as dt
+
+    import pandas as pd
+
+    folder = tmp_path / "tables" / "line_stream.parquet"
+    folder.mkdir(parents=True)
+    t = dt.datetime(2016, 6, 6, 10, 0)
+    batches = [
+        [(1, "p1", t, t, "alpha"), (2, "p2", t + dt.timedelta(hours=3), t, "bravo")],
+        [(3, "p1", t - dt.timedelta(minutes=50), t + dt.timedelta(minutes=5), "charlie")],
+    ]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stamp = time.time() - 100
+    for i, rows in enumerate(batches):
+        path = str(folder / f"part-{i}.parquet")
+        pd.DataFrame(rows, columns=["line_seq", "producer", "event_time", "arrived_at", "value"]) \
+            .to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (stamp + i, stamp + i))
+        run(jobs.windowed_job(spark, str(tmp_path / "tables"), out, ckpt))
+    got = (read_batches(spark, out, "window_start timestamp_ntz, word string, n long")
+           .groupBy("window_start", "word").agg(F.max("n").alias("n")))
+    assert sorted((r.word, r.window_start, r.n) for r in got.collect()) == [
+        ("alpha", t, 1), ("bravo", t + dt.timedelta(hours=3), 1),
+        ("charlie", dt.datetime(2016, 6, 6, 9, 10), 1)]
