@@ -158,3 +158,8 @@ def new_senders_per_month(mails: DataFrame) -> DataFrame:
              .groupBy("month").agg(F.count("*").alias("n_new")))
     active = active_pairs.groupBy("month").agg(F.count("*").alias("n_active"))
     return first.join(active, "month", "inner").select("month", "n_new", "n_active")
+
+
+def mail_count(mails: DataFrame) -> DataFrame:
+    """The monthly mail counts of an archive: month, address, n_mails."""
+    return count_by_month_address(mails)

@@ -175,3 +175,12 @@ def orphan_replies(mails: DataFrame) -> DataFrame:
              .groupBy("reply_to").agg(F.count("*").alias("n_replies")))
     ids = mails.select(F.col("message_id").alias("reply_to")).distinct()
     return named.join(ids, "reply_to", "left_anti")
+
+
+def reply_graph(mails: DataFrame, include_roots: bool = False) -> DataFrame:
+    """The weighted reply graph; by default as the original job computes it.
+
+    ``include_roots=True`` gives every reply connection, replies to thread
+    starts included.
+    """
+    return reply_edges(mails, include_roots=include_roots)
