@@ -66,10 +66,13 @@ def topic_classifier(mails: DataFrame, labels: DataFrame, folds: int = 5,
     the archive whose category is one of the known topics.  The model fitted
     on all labels scores the unlabelled mails and is saved to ``model_path``.
     """
-    tokens = mail_tokens(mails).persist()
+    # Both tables are read by every fold; checkpointing them once keeps the
+    # folds from recomputing thread roots and label resolution.
+    tokens = mail_tokens(mails).checkpoint()
     resolved = (resolve_labels(labels).where(F.col("category").isin(list(TOPICS)))
                 .select("message_id", F.col("category").alias("label_text")))
-    labelled = tokens.join(resolved, "message_id", "inner").withColumn("fold", _fold("message_id", folds))
+    labelled = (tokens.join(resolved, "message_id", "inner")
+                .withColumn("fold", _fold("message_id", folds)).checkpoint())
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc")
     # Multinomial naive Bayes over hashed token counts: one pass over the
     # training data per fit, which keeps the cross-fitting cheap.
@@ -160,7 +163,8 @@ def reply_prediction(mails: DataFrame, folds: int = 5) -> DataFrame:
             .select("message_id", tokens.alias("tokens"),
                     F.coalesce("answered", F.lit(False)).alias("answered"))
             .withColumn("label", F.col("answered").cast("double"))
-            .withColumn("fold", _fold("message_id", folds)))
+            .withColumn("fold", _fold("message_id", folds))
+            .checkpoint())
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
