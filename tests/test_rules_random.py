@@ -7,7 +7,6 @@ characters the rules treat specially.
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from missive.functions import address_of, month_of, own_text, terms, words
 from missive.functions.stop_words import STOP_WORDS
