@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "unanswered_threads": threads.unanswered_threads,
     "response_rate_by_month": threads.response_rate_by_month,
     "sender_response_rate": threads.sender_response_rate,
+    "thread_participants_per_month": threads.thread_participants_per_month,
     "duplicate_message_ids": threads.duplicate_message_ids,
     "exact_duplicate_bodies": threads.exact_duplicate_bodies,
     # Terms

@@ -160,3 +160,21 @@ def sender_response_rate(mails: DataFrame) -> DataFrame:
     return (answered_starts(mails).groupBy("address")
             .agg(F.count("*").alias("n_starts"), F.count_if("answered").alias("n_answered"))
             .withColumn("answer_rate", F.col("n_answered").cast("double") / F.col("n_starts")))
+
+
+def thread_participants_per_month(mails: DataFrame) -> DataFrame:
+    """Per month of the thread's first mail: threads started and their participants.
+
+    n_threads counts reconstructed threads whose root falls in the month;
+    n_participants counts distinct addresses that wrote any mail of those
+    threads (latest versions, addresses case kept).
+    """
+    latest = latest_versions(mails, columns=("reply_to", "sender", "sent_at")).checkpoint()
+    roots = thread_roots(mails, latest=latest).where(F.col("root_id").isNotNull())
+    people = latest.select("message_id", address_of("sender").alias("address"))
+    root_month = latest.select(F.col("message_id").alias("root_id"),
+                               month_of("sent_at").alias("month"))
+    members = roots.join(people, "message_id").join(root_month, "root_id")
+    return (members.groupBy("month")
+            .agg(F.count_distinct("root_id").alias("n_threads"),
+                 F.count_distinct("address").alias("n_participants")))

@@ -42,6 +42,10 @@ def response_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.response_rate_by_month(_mails(spark, tables_dir))
 
 
+def thread_participants_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.thread_participants_per_month(_mails(spark, tables_dir))
+
+
 def sender_response_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.sender_response_rate(_mails(spark, tables_dir))
 
