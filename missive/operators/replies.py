@@ -61,9 +61,13 @@ def reply_edges(mails: DataFrame, include_roots: bool = True,
     ``by_list`` split the edges by the month or the list of the reply.
     """
     replies = only_replies(mails)
-    splits = ([month_of("sent_at").alias("month")] if by_month else []) + \
-        ([F.col("list_id")] if by_list else [])
-    split_names = (["month"] if by_month else []) + (["list_id"] if by_list else [])
+    splits, split_names = [], []
+    if by_month:
+        splits.append(month_of("sent_at").alias("month"))
+        split_names.append("month")
+    if by_list:
+        splits.append(F.col("list_id"))
+        split_names.append("list_id")
     child_keys = ["reply_to", "replier"] + split_names
     children = (replies.select("reply_to", address_of("sender").alias("replier"), *splits)
                 .groupBy(*child_keys).agg(F.count("*").alias("n_child")))

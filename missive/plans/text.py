@@ -30,7 +30,7 @@ def doc_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the vocabulary size of all lines."""
     words = explode_words(_lines(spark, tables_dir, "value"))
-    return sketches.approx_distinct(words, "word", rsd=0.004, out="n_words_est")
+    return sketches.approx_distinct(words, "word", rsd=0.007, out="n_words_est")
 
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
