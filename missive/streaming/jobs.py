@@ -21,7 +21,7 @@ from missive.sources.tables import (ARCHIVE_FILES, LINE_STREAM, MAIL_ARCHIVE,
 from missive.streaming import lines as line_ops
 from missive.streaming import mails as mail_ops
 from missive.streaming import words as word_ops
-from missive.streaming.common import batch_folder_writer, read_batches, run, start
+from missive.streaming.common import read_batches, run, start, write_updates
 
 
 def _latest(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -36,8 +36,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoin
     lines = read_table_stream(spark, tables_dir, LINE_STREAM)
     if dedup:
         lines = word_ops.distinct_lines(lines)
-    return start(word_ops.running_counts(lines), checkpoint_dir,
-                 sink=batch_folder_writer(out_dir), output_mode="update", **trigger)
+    return write_updates(word_ops.running_counts(lines), out_dir, checkpoint_dir, **trigger)
 
 
 def per_record_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
@@ -51,8 +50,7 @@ def windowed_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_
                  **trigger) -> StreamingQuery:
     lines = read_table_stream(spark, tables_dir, LINE_STREAM)
     counts = word_ops.windowed_counts(lines, length, slide)
-    return start(counts, checkpoint_dir, sink=batch_folder_writer(out_dir),
-                 output_mode="update", **trigger)
+    return write_updates(counts, out_dir, checkpoint_dir, **trigger)
 
 
 def top_words_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
@@ -135,8 +133,8 @@ def late_lines_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoin
 def sessions_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
                  **trigger) -> StreamingQuery:
     lines = read_table_stream(spark, tables_dir, LINE_STREAM)
-    return start(line_ops.producer_sessions(lines), checkpoint_dir,
-                 sink=batch_folder_writer(out_dir), output_mode="append", **trigger)
+    return write_updates(line_ops.producer_sessions(lines), out_dir, checkpoint_dir,
+                         output_mode="append", **trigger)
 
 
 def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,8 +170,7 @@ def ingest_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_di
 def mail_count_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
                    **trigger) -> StreamingQuery:
     mails = read_table_stream(spark, tables_dir, MAIL_ARCHIVE)
-    return start(mail_ops.monthly_counts(mails), checkpoint_dir,
-                 sink=batch_folder_writer(out_dir), output_mode="update", **trigger)
+    return write_updates(mail_ops.monthly_counts(mails), out_dir, checkpoint_dir, **trigger)
 
 
 def reply_graph_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
