@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missive.llm import languages, mixing
+from missive.llm.chats import render_chats
 from missive.llm.equal_texts import equal_texts
+from missive.llm.main_text import main_texts
 from missive.llm.packing import pack_texts
+from missive.llm.quality import judge_quality
 from missive.llm.similar_texts import similar_texts
 from missive.llm.token_files import read_token_files, write_token_files
 from missive.llm.tokens import tokenizer_path
@@ -59,3 +62,19 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of 4096 tokens, with a checksum of their ids."""
     return (pack_texts(read_table(spark, tables_dir, "documents"), tokenizer_path())
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, base rules and the learned verdict for every document."""
+    return (judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"))
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation that no longer one continues, rendered for training."""
+    return render_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

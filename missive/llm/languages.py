@@ -128,21 +128,21 @@ def classifier(network: Network) -> Callable[[list[bytes]], np.ndarray]:
 
 
 def fit_languages(docs: DataFrame) -> Network | None:
-    """Train on labelled texts (text, lang), SAMPLE at most; None if there are none.
+    """Train on labelled texts (doc_id, text, lang), SAMPLE at most; None if there are none.
 
-    Rows are taken by a hash of the text, scaled by the number of texts in
-    the language, which gives each language about the same number.  Of a long
-    text one piece from a random place is used.
+    Rows are taken by a hash of doc_id, with a chance that gives each language
+    about the same number or, if it has fewer, all.  Of a long text one piece
+    from a random place is used.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return None
     count = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("lang")]
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)).cast("double")
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     place = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - PIECE, F.lit(0)) + 1)
     rows = (labelled.select("lang", F.substring("text", place, F.lit(PIECE)).alias("piece"), (chance * count).alias("rank"))
-            .orderBy("rank", "piece", "lang").limit(SAMPLE).collect())
+            .where(F.col("rank") <= SAMPLE / len(sizes)).orderBy("rank", "piece", "lang").limit(SAMPLE).collect())
     return train([row["piece"].encode() for row in rows], [row["lang"] for row in rows])
 
 

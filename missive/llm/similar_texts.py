@@ -9,10 +9,11 @@ shingles is 0.75 or more.  No step pairs all texts:
    above).  Texts with equal sets go on as one.
 2. In each tile, every text is compared with the tile's first text.  In a
    tile of near copies that links almost all of them in linear work.
-3. Texts that this leaves unlinked in their tile are compared with all others
-   of the tile, ordered by size: only pairs whose sizes allow a link are
-   looked at, and the bit counts of their bitmaps bound the overlap from
-   above.  Large tiles are dealt out as blocks.
+3. Texts that aren't connected to their tile's first text by now are compared
+   with all others of the tile, ordered by size: only pairs that aren't
+   connected and whose sizes allow a link are looked at, and the bit counts of
+   their bitmaps bound the overlap from above.  Large tiles are dealt out as
+   blocks.
 4. What passes the bound is decided by intersecting the sorted shingle arrays.
 """
 
@@ -137,27 +138,27 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _tile_pairs(doc, size, linked, bits) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a tile, ordered by size, that the bounds leave; one text of each is unlinked."""
+def _tile_pairs(doc, size, group, linked, bits) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a tile, ordered by size, that are in different groups and may be similar."""
     least = np.searchsorted(size, -(-size * PERCENT // 100))
     most = np.searchsorted(size, size * 100 // PERCENT, side="right")
     for i in np.flatnonzero(~linked):
         band = slice(least[i], most[i])
-        bound = _overlap_bound(size[i], bits[i], size[band], bits[band])
-        wanted = _enough(bound, size[i], size[band]) & (linked[band] | (doc[band] > doc[i]))
-        yield np.full(wanted.sum(), doc[i]), doc[band][wanted]
+        others = np.flatnonzero((group[band] != group[i]) & (linked[band] | (doc[band] > doc[i]))) + band.start
+        bound = _overlap_bound(size[i], bits[i], size[others], bits[others])
+        near = doc[others[_enough(bound, size[i], size[others])]]
+        yield np.full(len(near), doc[i]), near
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each tile; the rows come sorted by tile and size."""
     def compared(rows: pa.Table) -> pa.RecordBatch:
         tile = np.stack([rows[c].to_numpy() for c in ("tile", "g", "r")])
-        doc, size, linked = (rows[c].to_numpy() for c in ("doc_id", "n_shingles", "linked"))
-        bits = _bitmaps(rows["bitmap"])
+        columns = [rows[c].to_numpy() for c in ("doc_id", "n_shingles", "group", "linked")]
+        columns.append(_bitmaps(rows["bitmap"]))
         cuts = np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1
-        found = [pair for begin, end in zip([0, *cuts], [*cuts, len(doc)])
-                 for pair in _tile_pairs(doc[begin:end], size[begin:end], linked[begin:end],
-                                         bits[begin:end])]
+        found = [pair for begin, end in zip([0, *cuts], [*cuts, rows.num_rows])
+                 for pair in _tile_pairs(*(column[begin:end] for column in columns))]
         a, b = (np.concatenate([np.zeros(0, np.int64), *side])
                 for side in (zip(*found) if found else ((), ())))
         return pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
@@ -179,17 +180,18 @@ def _blocks(n: str):
     return F.ceil(F.col(n) / BLOCK).cast("int")
 
 
-def _unlinked_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of the tiles in which some text isn't linked to the first one.
+def _unlinked_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows of the tiles in which some text isn't connected to the first one.
 
-    A tile's linked texts are dealt into blocks g, the others into blocks r.
+    A tile's connected texts are dealt into blocks g, the others into blocks r.
     Every r meets every g and every other r.
     """
-    linked = links.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"),
-                          F.lit(True).alias("linked"))
-    members = members.join(linked, ["hub", "doc_id"], "left").select(
-        "tile", "doc_id", (F.col("linked").isNotNull() | (F.col("doc_id") == F.col("hub"))).alias("linked"))
-    members = store(members, "tile-members")
+    own, first = components.toDF("doc_id", "group"), components.toDF("hub", "hub_group")
+    members = (members.join(own, "doc_id", "left").join(first, "hub", "left")
+               .select("tile", "doc_id", F.coalesce("group", "doc_id").alias("group"),
+                       F.coalesce("hub_group", "hub").alias("hub_group"))
+               .withColumn("linked", F.col("group") == F.col("hub_group")))
+    members = store(members.drop("hub_group"), "tile-members")
     sizes = members.groupBy("tile").agg(F.count_if("linked").alias("n_linked"),
                                         F.count_if(~F.col("linked")).alias("n_rest"))
     sizes = store(sizes.where("n_rest > 0").select("tile", _blocks("n_linked").alias("gs"),
@@ -202,7 +204,7 @@ def _unlinked_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
                  F.transform(F.filter(upto("rs"), lambda r: r != F.col("own")),
                              lambda r: cell(-1 - F.least(r, F.col("own")), F.greatest(r, F.col("own"))))))
     return (members.join(sizes, "tile").withColumn("own", own)
-            .select("tile", "doc_id", "linked", F.inline(cells)))
+            .select("tile", "doc_id", "group", "linked", F.inline(cells)))
 
 
 def _decided(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,12 +242,14 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                  .dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles binary"), "sets")
     links = _decided(stars, sets)
 
-    rest = (_unlinked_tiles(members, links).join(traits, "doc_id").repartition("tile", "g", "r")
+    connected = store(connected_components(links.toDF("u", "v")), "connected")
+    rest = (_unlinked_tiles(members, connected).join(traits, "doc_id").repartition("tile", "g", "r")
             .sortWithinPartitions("tile", "g", "r", "n_shingles")
             .mapInArrow(_compare_tiles, "a long, b long"))
     others = _decided(store(rest.distinct(), "tile-pairs"), sets)
 
-    components = connected_components(links.union(others).toDF("u", "v"))
+    known = connected.where("node != component").select("component", "node")
+    components = connected_components(known.union(others).toDF("u", "v"))
     named = (distinct.select("set_key", "copies", "doc_id")
              .join(components.toDF("doc_id", "component_id"), "doc_id", "left")
              .where("copies > 1 OR component_id IS NOT NULL")
