@@ -11,6 +11,7 @@ from missive.llm.equal_texts import equal_texts
 from missive.llm.main_text import main_texts
 from missive.llm.packing import pack_texts
 from missive.llm.quality import judge_quality
+from missive.llm.repeated_lines import remove_repeated_lines
 from missive.llm.similar_texts import similar_texts
 from missive.llm.token_files import read_token_files, write_token_files
 from missive.llm.tokens import tokenizer_path
@@ -78,3 +79,8 @@ def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return main_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document has."""
+    return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
