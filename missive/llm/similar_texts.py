@@ -13,12 +13,14 @@ shingles is 0.75 or more.  No step pairs all texts:
    with all others of the tile, ordered by size: only pairs that aren't
    connected and whose sizes allow a link are looked at, and the bit counts of
    their bitmaps bound the overlap from above.  Large tiles are dealt out as
-   blocks.
+   blocks.  This is done twice.  At first only the likeliest pair of any two
+   groups goes on, which connects most groups; then every pair that is left.
 4. What passes the bound is decided by intersecting the sorted shingle arrays.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.words import filled, in_chunks, mix, powers, read_words, windows
+from missive.llm.words import in_chunks, mix, powers, read_words, text_chunks, windows
 from missive.llm.work import store
 from missive.operators.graph import connected_components
 
@@ -73,9 +75,9 @@ def _tiles(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch, texts in text_chunks(batches):
         sizes, keys, bitmaps, tiles = [], [], [], []
-        for shingles in shingle_sets(filled(batch["text"])):
+        for shingles in shingle_sets(texts):
             sizes.append(len(shingles))
             if not len(shingles):
                 keys.append(None)
@@ -94,8 +96,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(filled(batch["text"]))]
+    for batch, texts in text_chunks(batches):
+        sets = [s.tobytes() for s in shingle_sets(texts)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())],
                                          names=["doc_id", "shingles"])
 
@@ -131,37 +133,49 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
-        for one, two in zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist()):
-            x, y = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+        for one, two in zip(batch["set_a"], batch["set_b"]):
+            x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, two))
             both = len(np.intersect1d(x, y, assume_unique=True))
             keep.append(bool(_enough(both, len(x), len(y))))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _tile_pairs(doc, size, group, linked, bits) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a tile, ordered by size, that are in different groups and may be similar."""
+def _tile_pairs(doc, size, group, linked, bits) -> Iterator[np.ndarray]:
+    """Pairs of a tile, ordered by size, that are in different groups and may be similar.
+
+    A row for each pair: doc_ids, groups, and the bound as a share of both sizes.
+    """
     least = np.searchsorted(size, -(-size * PERCENT // 100))
     most = np.searchsorted(size, size * 100 // PERCENT, side="right")
     for i in np.flatnonzero(~linked):
         band = slice(least[i], most[i])
         others = np.flatnonzero((group[band] != group[i]) & (linked[band] | (doc[band] > doc[i]))) + band.start
         bound = _overlap_bound(size[i], bits[i], size[others], bits[others])
-        near = doc[others[_enough(bound, size[i], size[others])]]
-        yield np.full(len(near), doc[i]), near
+        near = _enough(bound, size[i], size[others])
+        others, share = others[near], bound[near] * 1_000_000 // (size[i] + size[others[near]])
+        yield np.stack([np.full(len(others), doc[i]), doc[others], np.full(len(others), group[i]), group[others], share])
+
+
+def _likeliest(pairs: np.ndarray) -> np.ndarray:
+    """Of the pairs between any two groups, the one with the greatest bound."""
+    pairs = pairs[:, np.argsort(-pairs[4], kind="stable")]
+    return pairs[:, np.unique(np.sort(pairs[2:4], axis=0), axis=1, return_index=True)[1]]
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(batches: Iterator[pa.RecordBatch], all_pairs: bool) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each tile; the rows come sorted by tile and size."""
     def compared(rows: pa.Table) -> pa.RecordBatch:
         tile = np.stack([rows[c].to_numpy() for c in ("tile", "g", "r")])
         columns = [rows[c].to_numpy() for c in ("doc_id", "n_shingles", "group", "linked")]
         columns.append(_bitmaps(rows["bitmap"]))
         cuts = np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1
-        found = [pair for begin, end in zip([0, *cuts], [*cuts, rows.num_rows])
-                 for pair in _tile_pairs(*(column[begin:end] for column in columns))]
-        a, b = (np.concatenate([np.zeros(0, np.int64), *side])
-                for side in (zip(*found) if found else ((), ())))
-        return pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
+        found = [np.zeros((5, 0), np.int64)]
+        for begin, end in zip([0, *cuts], [*cuts, rows.num_rows]):
+            own = np.concatenate([found[0], *_tile_pairs(*(column[begin:end] for column in columns))], axis=1)
+            if own.size:
+                found.append(own if all_pairs else _likeliest(own))
+        pairs = np.unique(np.sort(np.concatenate(found, axis=1)[:2], axis=0), axis=1)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), names=["a", "b"])
 
     held = None
     for batch in batches:
@@ -242,14 +256,15 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                  .dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles binary"), "sets")
     links = _decided(stars, sets)
 
-    connected = store(connected_components(links.toDF("u", "v")), "connected")
-    rest = (_unlinked_tiles(members, connected).join(traits, "doc_id").repartition("tile", "g", "r")
-            .sortWithinPartitions("tile", "g", "r", "n_shingles")
-            .mapInArrow(_compare_tiles, "a long, b long"))
-    others = _decided(store(rest.distinct(), "tile-pairs"), sets)
+    components = store(connected_components(links.toDF("u", "v")), "connected")
+    for all_pairs in (False, True):
+        compare = functools.partial(_compare_tiles, all_pairs=all_pairs)
+        pairs = (_unlinked_tiles(members, components).join(traits, "doc_id").repartition("tile", "g", "r")
+                 .sortWithinPartitions("tile", "g", "r", "n_shingles").mapInArrow(compare, "a long, b long"))
+        links = _decided(store(pairs.distinct(), "tile-pairs"), sets)
+        known = components.where("node != component").select("component", "node")
+        components = store(connected_components(known.union(links).toDF("u", "v")), "connected")
 
-    known = connected.where("node != component").select("component", "node")
-    components = connected_components(known.union(others).toDF("u", "v"))
     named = (distinct.select("set_key", "copies", "doc_id")
              .join(components.toDF("doc_id", "component_id"), "doc_id", "left")
              .where("copies > 1 OR component_id IS NOT NULL")

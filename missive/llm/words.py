@@ -102,3 +102,11 @@ def in_chunks(texts: list[bytes], limit: int = 1 << 21) -> Iterator[slice]:
 def filled(column) -> list[bytes]:
     """The values of an Arrow binary column, nulls as empty."""
     return [value or b"" for value in column.to_pylist()]
+
+
+def text_chunks(batches: Iterator, column: str = "text") -> Iterator[tuple]:
+    """Slices of Arrow batches with their texts, about 2 MB each, so that work on them stays small."""
+    for batch in batches:
+        texts = filled(batch[column])
+        for part in in_chunks(texts):
+            yield batch.slice(part.start, part.stop - part.start), texts[part]
