@@ -89,6 +89,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         if _is_star_forest(current):
             break
         current = _small_star(_large_star(current)).checkpoint()
+    else:
+        raise RuntimeError(f"components not complete after {max_rounds} rounds")
     star = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
     return (nodes.join(star, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

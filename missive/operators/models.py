@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from missive.operators.store import latest_versions
 from missive.operators.threads import thread_roots
 
 TOPICS = ("bug", "release", "question", "vote", "design", "build")
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 18
 
 
 def _kept_terms(text: Column, prefix: str = "") -> Column:
@@ -109,8 +109,7 @@ def load_topic_model(path: str) -> PipelineModel:
 def kmeans_clusters(mails: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster distinct mails by their L2-normalised TF-IDF vectors.
 
-    Mails without terms are left out.  Returns message_id, cluster and the
-    cosine similarity of the mail to its cluster centre.
+    Mails without terms are left out.  Returns message_id and cluster.
     """
     latest = latest_versions(mails, columns=("body",))
     docs = (latest.select("message_id", _kept_terms(own_text("body")).alias("tokens"))
@@ -124,19 +123,25 @@ def kmeans_clusters(mails: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     return model.transform(docs).select("message_id", F.col("cluster").cast("int").alias("cluster"))
 
 
-def topic_mixtures(mails: DataFrame, k: int = 6, vocab_size: int = 20000, seed: int = 7,
+def topic_mixtures(mails: DataFrame, k: int = 6, features: int = HASH_FEATURES, seed: int = 7,
                    max_iter: int = 20) -> DataFrame:
-    """Latent topics (online LDA) over mail texts; each mail's topic mixture."""
+    """Latent topics (online LDA) over mail texts; each mail's topic mixture.
+
+    Terms are hashed into ``features`` columns, so that all of them count, and
+    every round learns from all mails.  A mail without terms has no evidence
+    for any topic and gets an even mixture.
+    """
     latest = latest_versions(mails, columns=("body",))
     docs = (latest.select("message_id", _kept_terms(own_text("body")).alias("tokens"))
-            .where(F.size("tokens") > 0))
-    stages = [CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=2.0),
-              LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online",
+            .select("message_id", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+            .checkpoint())
+    stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
+              LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0,
                   topicDistributionCol="mixture")]
     model = Pipeline(stages=stages).fit(docs)
     raw = vector_to_array("mixture")
-    # A mail whose terms all fall outside the vocabulary has no mixture.
-    mixture = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0.5, raw)
+    even = F.array(*[F.lit(1.0 / k)] * k)
+    mixture = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0.5, raw).otherwise(even)
     return (model.transform(docs)
             .select("message_id", mixture.alias("topic_mixture"))
             .select("message_id", "topic_mixture",

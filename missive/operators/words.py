@@ -33,7 +33,7 @@ def bigram_count(lines: DataFrame, column: str = "value") -> DataFrame:
 def doc_word_stats(lines: DataFrame, doc: str = "doc_name", column: str = "value") -> DataFrame:
     """Per document: lines, blank lines, word occurrences and distinct words."""
     per_line = (lines.select(doc, is_blank(column).alias("blank"),
-                             F.coalesce(F.size(words(column)), F.lit(0)).alias("n"))
+                             F.when(F.col(column).isNull(), 0).otherwise(F.size(words(column))).alias("n"))
                 .groupBy(doc)
                 .agg(F.count("*").alias("n_lines"), F.count_if("blank").alias("n_blank"),
                      F.sum("n").cast("bigint").alias("n_words")))

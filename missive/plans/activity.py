@@ -73,4 +73,4 @@ def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct addresses per archive month."""
     rows = _mails(spark, tables_dir).select(
         calendar_month("archived_at").alias("month"), address_of("sender").alias("address"))
-    return approx_distinct(rows, "address", by=["month"], rsd=0.01, out="n_senders_est")
+    return approx_distinct(rows, "address", by=["month"], out="n_senders_est")

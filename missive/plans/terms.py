@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from missive.operators import terms as ops
-from missive.sources.tables import MAIL_ARCHIVE, read_table, spread
+from missive.sources.tables import MAIL_ARCHIVE, read_table
 
 
 def _mails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,9 +13,7 @@ def _mails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    # Tokenizing is the costly step; make sure it runs on every core even
-    # when the archive arrives as a single file.
-    return spread(_mails(spark, tables_dir).select(*columns))
+    return _mails(spark, tables_dir).select(*columns)
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from missive.functions.text import explode_words
 from missive.operators import sketches
 from missive.operators import words as ops
-from missive.sources.tables import TEXT_LINES, read_table, spread
+from missive.sources.tables import TEXT_LINES, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, TEXT_LINES).select(*columns))
+    return read_table(spark, tables_dir, TEXT_LINES).select(*columns)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def doc_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the vocabulary size of all lines."""
     words = explode_words(_lines(spark, tables_dir, "value"))
-    return sketches.approx_distinct(words, "word", rsd=0.007, out="n_words_est")
+    return sketches.approx_distinct(words, "word", out="n_words_est")
 
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,9 +125,9 @@ def read_records(spark: SparkSession, path: str, mask: str = "111111",
     if on_malformed == "drop":
         rows = rows.where(F.size("fields") >= need)
     else:
-        rows = rows.select(F.when(F.size("fields") >= need, F.col("fields"))
-                           .otherwise(F.raise_error(F.lit("archive record too short for mask")))
-                           .alias("fields"))
+        # In a filter, as a column that a query doesn't use would be left out.
+        short = F.raise_error(F.lit("archive record too short for mask")).cast("boolean")
+        rows = rows.where(F.when(F.size("fields") >= need, F.lit(True)).otherwise(short))
     return rows.select(*[F.get(F.col("fields"), i).alias(names[i]) for i in positions])
 
 

@@ -31,28 +31,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a thinly split input enough tasks for the cluster.
-
-    A scan of one large file, or of a table stored as a single row group,
-    yields one task however large the cluster is.  When the plan has fewer
-    partitions than the default parallelism, rows are redistributed round
-    robin; a scan that is already split (any real archive) is untouched, so
-    no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the plan as it is.
-        return df
-    if partitions >= (min_partitions or cores):
-        return df
-    # Two tasks per core even out rows of very different sizes.
-    return df.repartition(2 * (min_partitions or cores))
-
-
 def stream_path(path: str) -> str:
     """Path for the file stream source.
 

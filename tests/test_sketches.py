@@ -69,8 +69,7 @@ def test_latency_quantiles_rank_condition(spark, small):
 
 def test_sketch_paths_on_large_skewed_input(spark):
     # Made-up word stream: 60,000 distinct words with a Zipf-like skew, so
-    # the Misra-Gries summaries overflow and reduce, and the distinct count
-    # is above the exact threshold.
+    # the Misra-Gries summaries overflow and reduce.
     from missive.operators.sketches import approx_distinct, heavy_hitters
 
     ids = spark.range(0, 600_000, numPartitions=8)
@@ -85,6 +84,6 @@ def test_sketch_paths_on_large_skewed_input(spark):
         if c < 0.0005 * total:
             assert w not in got
     assert all(abs(n - exact[w]) <= 0.0005 * total for w, n in got.items())
-    est = approx_distinct(words, "word", rsd=0.004, exact_below=10_000).first()[0]
+    est = approx_distinct(words, "word", lg_k=15).first()[0]
     assert len(exact) > 10_000
     assert abs(est - len(exact)) <= 0.02 * len(exact)
