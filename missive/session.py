@@ -56,7 +56,7 @@ def work_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master.partition("[")[0] != "local":
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="missive-")
