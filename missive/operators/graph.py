@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from missive.operators.hot_keys import with_group_value
 from missive.session import work_root
 
 
@@ -35,29 +36,24 @@ def undirected_edges(edges: DataFrame, src: str = "replier", dst: str = "author"
             .distinct())
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     # Each node links every strictly larger neighbour to the smallest member
     # of its closed neighbourhood.
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
-                                                           F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m"))
-    low = low.select("u", F.least("u", "m").alias("m"))
+    both = with_group_value(_both_ways(edges), "u", "v", F.min("v"), F.min, "m")
     # No deduplication here: small-star takes minima and deduplicates its output.
-    return (both.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .where(F.col("u") != F.col("v"))
-            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")))
+    return both.where(F.col("v") > F.col("u")).select(F.least("u", "m").alias("u"), "v")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    # Each node links itself and its smaller neighbours to the smallest of them.
-    down = edges.select(F.col("v").alias("node"), F.col("u").alias("nb"))
-    low = down.groupBy("node").agg(F.min("nb").alias("m"))
-    joined = down.join(low, "node")
-    linked = joined.select(F.col("nb").alias("a"), F.col("m").alias("b")).unionByName(
-        low.select(F.col("node").alias("a"), F.col("m").alias("b")))
-    return (linked.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
+    # Each node links itself and its smaller neighbours to the smallest of
+    # them.  That neighbour needs no link to itself; its row links the node.
+    down = with_group_value(edges, "v", "u", F.min("u"), F.min, "m")
+    return (down.select(F.col("m").alias("u"),
+                        F.when(F.col("u") == F.col("m"), F.col("v")).otherwise(F.col("u")).alias("v"))
             .distinct())
 
 
@@ -80,10 +76,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     component.  Alternates large-star and small-star rounds until the edges
     form a forest of stars, each centred on its component's smallest node.
     """
-    spark = edges.sparkSession
-    work_root(spark)
-    nodes = (edges.select(F.col("u").alias("node"))
-             .unionByName(edges.select(F.col("v").alias("node"))).distinct())
+    work_root(edges.sparkSession)
     current = edges.select("u", "v").checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(current):
@@ -91,16 +84,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError(f"components not complete after {max_rounds} rounds")
-    star = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    return (nodes.join(star, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+    # Rounds keep every node in some edge, so the stars hold all of them.
+    centres = current.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
+    return current.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(centres)
 
 
 def components_with_size(edges: DataFrame) -> DataFrame:
     """address, component_id and component_size for every node of the graph."""
     labels = connected_components(undirected_edges(edges))
-    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
-    return (labels.join(sizes, "component")
+    return (with_group_value(labels, "component", "node", F.count("*"), F.sum, "component_size")
             .select(F.col("node").alias("address"), F.col("component").alias("component_id"),
                     "component_size"))
 
@@ -112,72 +104,37 @@ def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
 
     PR(v) = (1-d)/n + d * (sum_u PR(u) w(u,v) / W(u) + sum_{dangling u} PR(u) / n).
 
-    The dangling mass is carried by one extra node Z whose value is the
-    total rank of the dangling nodes: every edge into a dangling node is
-    mirrored into Z, Z passes Z/n to every node and n_dangling/n of itself
-    back to itself.  That makes a round a pure linear step, one join of the
-    vector with the edge list and one aggregation, with no driver-side
-    scalar.  The edge list is hash-partitioned by source once and the vector
-    by node, so a round shuffles only the contributions.  The vector is
-    checkpointed every ``check_every`` rounds, and iteration stops when the
-    largest relative change over those rounds falls below ``rel_tol``
-    (the remaining error is then of the same order).
+    Teleport and dangling mass give every node the same amount, so the ranks
+    are proportional to the solution of y(v) = 1 + d * sum_u y(u) w(u,v) / W(u),
+    and dividing y by its sum gives them.  A round is one join of the vector
+    with the edge list and one aggregation, which starts before the shuffle.
+    The vector is checkpointed every ``check_every`` rounds, and iteration
+    stops when the largest relative change over those rounds falls below
+    ``rel_tol`` (the remaining error is then of the same order).
     """
-    spark = edges.sparkSession
-    work_root(spark)
-    # Node keys: "a" + address for real nodes, the bare "z" for Z.
+    work_root(edges.sparkSession)
     e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-         .select(F.concat(F.lit("a"), F.col(src)).alias("src"),
-                 F.concat(F.lit("a"), F.col(dst)).alias("dst"),
-                 F.col(weight).cast("double").alias("weight")))
-    out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    nodes = (e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node")))
-             .distinct()
-             .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                   "node", "left")
-             .select("node", F.col("has_out").isNotNull().alias("has_out"))
-             .checkpoint())
-    counts = nodes.agg(F.count("*").alias("n"), F.count_if(~F.col("has_out")).alias("nd")).first()
-    n, n_dangling = counts["n"], counts["nd"]
-    if n == 0:
-        return spark.createDataFrame([], "address string, pagerank double")
-    base = (1 - damping) / n
-    sink = F.lit("z")
-    dangling = nodes.where(~F.col("has_out")).select(F.col("node").alias("dst"))
-    real = e.join(out_w, "src").select("src", "dst",
-                                       (F.col("weight") / F.col("out_weight")).alias("p"))
-    into_sink = real.join(dangling, "dst", "left_semi").select("src", sink.alias("dst"), "p")
-    spread_out = nodes.select(sink.alias("src"), F.col("node").alias("dst"),
-                              F.lit(1.0 / n).alias("p"))
-    keep = spark.range(1).select(sink.alias("src"), sink.alias("dst"),
-                                 F.lit(n_dangling / n).alias("p"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (real.unionByName(into_sink).unionByName(spread_out).unionByName(keep)
-             .repartition(parts, "src").checkpoint())
-    constant = F.when(F.col("node") == "z", F.lit(n_dangling * base)).otherwise(F.lit(base))
-    every = nodes.select("node").unionByName(spark.range(1).select(sink.alias("node")))
-    zero = every.select("node", F.lit(0.0).alias("c"))
-    ranks = (every.select("node", F.when(F.col("node") == "z", F.lit(n_dangling / n))
-                          .otherwise(F.lit(1.0 / n)).alias("pr"))
-             .repartition(parts, "node").checkpoint())
-    previous = ranks
+         .select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("weight")))
+    links = (with_group_value(e, "src", "dst", F.sum("weight"), F.sum, "out_weight")
+             .select("src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("p")).checkpoint())
+    ones = (links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+            .distinct().select("node", F.lit(1.0).alias("y")).checkpoint())
+    ranks = previous = ones
     for i in range(1, max_rounds + 1):
-        contrib = (links.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
-                   .select(F.col("dst").alias("node"), (F.col("pr") * F.col("p")).alias("c")))
-        summed = (contrib.unionByName(zero).repartition(parts, "node")
-                  .groupBy("node").agg(F.sum("c").alias("c")))
-        ranks = summed.select("node", (constant + damping * F.col("c")).alias("pr"))
+        passed = (links.join(ranks.withColumnRenamed("node", "src"), "src")
+                  .select(F.col("dst").alias("node"), (F.col("y") * F.col("p")).alias("y")))
+        ranks = passed.unionByName(ones).groupBy("node").agg(F.sum("y").alias("y"))
         if i % check_every == 0:
             ranks = ranks.checkpoint()
-            change = (ranks.join(previous.withColumnRenamed("pr", "old"), "node")
-                      .select(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")))
-                      .first()[0])
+            change = (ranks.join(previous.withColumnRenamed("y", "old"), "node")
+                      .select(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y"))).first()[0])
             previous = ranks
-            if change is not None and change < rel_tol:
+            if change is None or change < rel_tol:
                 break
-    return (ranks.where(F.col("node") != "z")
-            .select(F.substring("node", 2, 1 << 30).alias("address"),
-                    F.col("pr").alias("pagerank")))
+    else:
+        raise RuntimeError(f"ranks not settled after {max_rounds} rounds")
+    return ranks.select(F.col("node").alias("address"),
+                        (F.col("y") / ranks.select(F.sum("y")).scalar()).alias("pagerank"))
 
 
 def triangles(edges: DataFrame) -> DataFrame:
