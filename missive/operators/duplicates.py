@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from missive.functions.mail import address_of, own_text
+from missive.operators.hot_keys import with_group_value
 from missive.sources.tables import MAIL_COLUMNS
 
 
@@ -98,8 +99,7 @@ def near_duplicate_groups(mails: DataFrame, bands: int = 10, rows: int = 8,
                            F.greatest("message_id", "bucket").alias("v")).distinct()
     labels = connected_components(edges)
     mails_only = labels.where(~F.col("node").startswith("\u0000band"))
-    groups = (mails_only.groupBy("component")
-              .agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-              .where(F.col("group_size") >= 2))
-    return (mails_only.join(groups, "component")
-            .select(F.col("node").alias("message_id"), "group_id", "group_size"))
+    sized = with_group_value(mails_only, "component", "node", F.count("*"), F.sum, "group_size")
+    groups = with_group_value(sized.where(F.col("group_size") >= 2), "component", "node",
+                              F.min("node"), F.min, "group_id")
+    return groups.select(F.col("node").alias("message_id"), "group_id", "group_size")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Parts that the rows of one key are dealt into.
+# Parts that the rows of one key are dealt into; a power of two.
 PARTS = 64
 
 
@@ -23,7 +23,7 @@ def with_group_value(rows: DataFrame, key: str, deal_by: str, partial: Column,
     ``F.sum``).  Rows and values then meet by key and part.  A key has no more
     values than rows, and at most PARTS.  Rows whose key is null are dropped.
     """
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(deal_by), F.lit(PARTS)).cast("int"))
+    rows = rows.withColumn("_part", F.xxhash64(deal_by).bitwiseAND(F.lit(PARTS - 1)))
     values = rows.groupBy(key, "_part").agg(partial.alias("_value"))
     values = values.select(key, "_part", merge("_value").over(Window.partitionBy(key)).alias(out))
     return rows.join(values, [key, "_part"]).drop("_part")

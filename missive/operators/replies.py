@@ -133,20 +133,23 @@ def reply_latency(mails: DataFrame) -> DataFrame:
 def latency_by_month(latency: DataFrame) -> DataFrame:
     """Per reply month: pairs, exact lower median and mean latency.
 
-    Latencies are first counted per (month, value); the median is the first
-    value whose running count reaches half the month.  Each month's sort
-    covers its distinct latency values, which are bounded by the range of
-    possible gaps, not by the number of mails.
+    The median is the first value whose running count reaches half the month.
+    Latencies are counted by value and by hour.  The running count over a
+    month's hours finds the hour that holds the median, and only that hour's
+    values, 3,600 at most, are then gone through.
     """
     counted = (latency.where(F.col("latency_s").isNotNull())
-               .groupBy("month", "latency_s").agg(F.count("*").alias("c")))
-    w = Window.partitionBy("month").orderBy("latency_s")
-    totals = Window.partitionBy("month")
-    ranked = (counted
-              .withColumn("running", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("n_pairs", F.sum("c").over(totals))
-              .withColumn("total", F.sum(F.col("c") * F.col("latency_s")).over(totals)))
-    return (ranked.where(F.col("running") * 2 >= F.col("n_pairs"))
+               .groupBy("month", "latency_s").agg(F.count("*").alias("c"))
+               .withColumn("hour", F.floor(F.col("latency_s") / 3600)))
+    month = Window.partitionBy("month")
+    hours = (counted.groupBy("month", "hour")
+             .agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("latency_s")).alias("total"))
+             .select("month", "hour", (F.sum("n").over(month.orderBy("hour")) - F.col("n")).alias("before"), "n",
+                     F.sum("n").over(month).alias("n_pairs"), F.sum("total").over(month).alias("total")))
+    middle = hours.where("before * 2 < n_pairs AND (before + n) * 2 >= n_pairs").drop("n")
+    return (counted.join(middle, ["month", "hour"])
+            .withColumn("running", F.col("before") + F.sum("c").over(month.orderBy("latency_s")))
+            .where(F.col("running") * 2 >= F.col("n_pairs"))
             .groupBy("month")
             .agg(F.first("n_pairs").alias("n_pairs"),
                  F.min("latency_s").alias("median_s"),

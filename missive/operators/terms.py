@@ -14,9 +14,9 @@ Plan shape: the corpus is tokenized once.  ``tf`` is a partial+final
 aggregation on (message_id, term); ``df`` is derived from ``tf`` (each of
 its rows is one distinct (mail, term) pair) so the tokenizer is not run a
 second time; N is a scalar subquery evaluated once and inlined as a
-literal, not a cross join.  The tf/df join on term is left to adaptive
-execution: broadcast when the measured vocabulary is small, otherwise a
-sort-merge join whose frequent-term partitions are split by skew handling.
+literal, not a cross join.  tf and df meet by term and a hash of the mail,
+so a term that a third of all mails hold is spread over tasks; adaptive
+execution broadcasts df when its measured size is small.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from missive.functions.mail import calendar_month, own_text
 from missive.functions.stop_words import STOP_WORDS
 from missive.functions.text import explode_terms
+from missive.operators.hot_keys import with_group_value
 
 
 def mail_terms(mails: DataFrame, stop_words=STOP_WORDS, keep: list[str] | None = None) -> DataFrame:
@@ -78,15 +79,15 @@ def score_terms(stats: DataFrame) -> DataFrame:
                         .alias("tfidf"))
 
 
-def score(tf: DataFrame, df: DataFrame, n_docs: Column) -> DataFrame:
-    """tfidf = double(tf) * N / df for every (message_id, term)."""
-    return score_terms(term_stats(tf, df).withColumn("n_docs", n_docs))
+def with_document_frequency(tf: DataFrame) -> DataFrame:
+    """Add df, the number of distinct message ids holding the term, to each term frequency."""
+    return with_group_value(tf, "term", "message_id", F.count_if(F.col("tf") > 0), F.sum, "df")
 
 
 def tf_idf(mails: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """TF-IDF scores of every (message_id, term) of the archive."""
-    tf = term_frequency(mail_terms(mails, stop_words))
-    return score(tf, document_frequency(tf), corpus_size(mails))
+    stats = with_document_frequency(term_frequency(mail_terms(mails, stop_words)))
+    return score_terms(with_corpus_size(stats, mails))
 
 
 def document_frequency_table(mails: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
@@ -139,11 +140,12 @@ def vocabulary_growth(mails: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
                                      calendar_month("archived_at").alias("month")),
                         stop_words, keep=["month"])
              .groupBy("month", "term").agg(F.count("*").alias("n")))
-    used = pairs.groupBy("month").agg(F.count("*").alias("n_terms"))
-    new = (pairs.groupBy("term").agg(F.min("month").alias("month"))
-           .groupBy("month").agg(F.count("*").alias("n_new")))
+    # A term has one row a month here, so its window stays small.
+    first = F.min("month").over(Window.partitionBy("term"))
+    used = (pairs.withColumn("first", first).groupBy("month")
+            .agg(F.count("*").alias("n_terms"), F.count_if(F.col("month") == F.col("first")).alias("n_new")))
     months = mails.select(calendar_month("archived_at").alias("month")).distinct()
     zero = F.lit(0).cast("bigint")
-    return (months.join(used, "month", "left").join(new, "month", "left")
+    return (months.join(used, "month", "left")
             .select("month", F.coalesce("n_terms", zero).alias("n_terms"),
                     F.coalesce("n_new", zero).alias("n_new")))

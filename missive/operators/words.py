@@ -32,14 +32,12 @@ def bigram_count(lines: DataFrame, column: str = "value") -> DataFrame:
 
 def doc_word_stats(lines: DataFrame, doc: str = "doc_name", column: str = "value") -> DataFrame:
     """Per document: lines, blank lines, word occurrences and distinct words."""
-    per_line = (lines.select(doc, is_blank(column).alias("blank"),
-                             F.when(F.col(column).isNull(), 0).otherwise(F.size(words(column))).alias("n"))
-                .groupBy(doc)
-                .agg(F.count("*").alias("n_lines"), F.count_if("blank").alias("n_blank"),
-                     F.sum("n").cast("bigint").alias("n_words")))
-    distinct = (explode_words(lines, column, keep=[doc])
+    per_line = (lines.groupBy(doc)
+                .agg(F.count("*").alias("n_lines"), F.count_if(is_blank(column)).alias("n_blank")))
+    per_word = (explode_words(lines, column, keep=[doc])
                 .groupBy(doc, "word").agg(F.count("*").alias("c"))
-                .groupBy(doc).agg(F.count("*").alias("n_distinct")))
-    return (per_line.join(distinct, doc, "left")
-            .select(doc, "n_lines", "n_blank", "n_words",
-                    F.coalesce("n_distinct", F.lit(0).cast("bigint")).alias("n_distinct")))
+                .groupBy(doc).agg(F.sum("c").alias("n_words"), F.count("*").alias("n_distinct")))
+    zero = F.lit(0).cast("bigint")
+    return (per_line.join(per_word, doc, "left")
+            .select(doc, "n_lines", "n_blank", F.coalesce("n_words", zero).alias("n_words"),
+                    F.coalesce("n_distinct", zero).alias("n_distinct")))

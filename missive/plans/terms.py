@@ -18,9 +18,7 @@ def _texts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every (message_id, term) of the mails' own texts."""
-    texts = _texts(spark, tables_dir, "message_id", "body")
-    tf = ops.term_frequency(ops.mail_terms(texts))
-    return ops.score(tf, ops.document_frequency(tf), ops.corpus_size(_mails(spark, tables_dir)))
+    return ops.tf_idf(_mails(spark, tables_dir))
 
 
 def mail_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
