@@ -94,6 +94,5 @@ JOBS: dict[str, Job] = {
     "stream_archive_parse": streams.stream_archive_parse,
 }
 
-# Jobs whose result is written as text lines, and tables written partitioned.
+# Jobs whose result is written as text lines.
 TEXT_OUTPUT = {"mail_count_text": "line"}
-PARTITIONED_OUTPUT = {"clean_mails": ["month"]}

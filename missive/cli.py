@@ -3,9 +3,17 @@
     python -m missive.cli JOB TABLES_DIR OUT_DIR [--master local[8]]
 
 Tables are read from ``TABLES_DIR/<table>.parquet``.  The result is written
-to OUT_DIR as parquet (text lines for the tuple-text job, partitioned by
-month for the cleaned mail table; for parse_archive, accepted records in
-OUT_DIR/records and quarantined pieces in OUT_DIR/rejects).  On a cluster, set
+to OUT_DIR as parquet, with these exceptions:
+
+* mail_count_text writes text lines.
+* clean_mails is partitioned by sent_month (yyyy-MM, or ``other``).
+* parse_archive writes accepted records to OUT_DIR/records and quarantined
+  pieces to OUT_DIR/rejects.
+* mail_topic_classifier writes OUT_DIR/mails and its model to OUT_DIR/model.
+* upsert_mail_store merges into the store at OUT_DIR, which
+  ``missive.operators.store.read_store`` reads.
+
+On a cluster, set
 ``spark.checkpoint.dir`` to a shared folder; iterative and streaming jobs
 keep their intermediate state there.
 """
@@ -14,11 +22,14 @@ from __future__ import annotations
 
 import argparse
 
-from missive.catalog import JOBS, PARTITIONED_OUTPUT, TEXT_OUTPUT
+from missive.catalog import JOBS, TEXT_OUTPUT
+from missive.functions.mail import month_folder
+from missive.operators.store import merge_into_store
+from missive.plans.models import mail_topic_classifier
 from missive.session import build_session
 from missive.sources.archive import write_parsed_archive
 from missive.sources.sinks import write_table
-from missive.sources.tables import ARCHIVE_FILES, read_table
+from missive.sources.tables import ARCHIVE_FILES, MAIL_ARCHIVE, read_table
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -34,11 +45,20 @@ def main(argv: list[str] | None = None) -> None:
         files = read_table(spark, args.tables_dir, ARCHIVE_FILES)
         write_parsed_archive(files, f"{args.out_dir}/records", f"{args.out_dir}/rejects")
         return
+    if args.job == "upsert_mail_store":
+        merge_into_store(spark, args.out_dir, read_table(spark, args.tables_dir, MAIL_ARCHIVE))
+        return
+    if args.job == "mail_topic_classifier":
+        topics = mail_topic_classifier(spark, args.tables_dir, model_path=f"{args.out_dir}/model")
+        write_table(topics, f"{args.out_dir}/mails")
+        return
     result = JOBS[args.job](spark, args.tables_dir)
     if args.job in TEXT_OUTPUT:
         result.select(TEXT_OUTPUT[args.job]).write.mode("overwrite").text(args.out_dir)
+    elif args.job == "clean_mails":
+        write_table(result.withColumn("sent_month", month_folder()), args.out_dir, ["sent_month"])
     else:
-        write_table(result, args.out_dir, PARTITIONED_OUTPUT.get(args.job))
+        write_table(result, args.out_dir)
 
 
 if __name__ == "__main__":

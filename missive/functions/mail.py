@@ -110,3 +110,10 @@ def calendar_month(ts: Column | str) -> Column:
     """
     c = _col(ts)
     return F.format_string("%04d-%02d", F.year(c), F.month(c))
+
+
+def month_folder(month: str = "month") -> Column:
+    """The month as yyyy-MM, to name folders by; ``other`` for what is no year and month."""
+    parts = F.split(F.col(month), "-")
+    padded = F.concat_ws("-", F.get(parts, 0), F.lpad(F.get(parts, 1), 2, "0"))
+    return F.when(F.col(month).rlike("^[0-9]{4}-(0?[1-9]|1[0-2])$"), padded).otherwise("other")

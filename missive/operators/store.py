@@ -14,8 +14,6 @@ one task.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,59 +65,18 @@ def store_rows(mails: DataFrame) -> DataFrame:
     return latest_versions(mails).select(*MAIL_COLUMNS)
 
 
-def merge_into_store(spark: SparkSession, store_path: str, batch: DataFrame) -> str:
-    """Merge a batch of archive rows into a versioned parquet store.
+def merge_into_store(spark: SparkSession, store_path: str, batch: DataFrame) -> None:
+    """Merge a batch of archive rows into the Parquet store at ``store_path``.
 
-    The store is a folder of numbered snapshots ``v=<n>``; a merge reads the
-    newest snapshot, unions the batch, keeps the winning version per id and
-    writes snapshot n+1, so a failed merge leaves the previous snapshot
-    intact and readers never see a half-written store.  Re-running a merge
-    with the same batch yields an identical snapshot.  Returns the path of
-    the new snapshot.
-    """
-    current = latest_snapshot(spark, store_path)
-    merged = batch.select(*MAIL_COLUMNS)
-    version = 0
-    if current is not None:
-        version = int(current.rsplit("=", 1)[1]) + 1
-        merged = spark.read.parquet(current).select(*MAIL_COLUMNS).unionByName(merged)
-    target = f"{store_path.rstrip('/')}/v={version:06d}"
-    store_rows(merged).write.mode("error").parquet(target)
-    return target
-
-
-def latest_snapshot(spark: SparkSession, store_path: str) -> str | None:
-    """Path of the newest complete snapshot of a store, or None.
-
-    A snapshot is complete once its ``_SUCCESS`` marker exists, which Spark
-    writes only after the whole snapshot has been committed.
+    Only the batch's own winners are added; ``read_store`` picks the winners
+    among all batches.  So a merge costs as much as its batch, whatever the
+    store's size, and repeating one, also after it was interrupted, changes
+    nothing that readers see.  To compact a store, merge what ``read_store``
+    returns into a new one.
     """
-    from pyarrow import fs
-
-    filesystem, root = fs.FileSystem.from_uri(_as_uri(store_path))
-    info = filesystem.get_file_info(root)
-    if info.type != fs.FileType.Directory:
-        return None
-    done = []
-    for entry in filesystem.get_file_info(fs.FileSelector(root)):
-        if entry.type == fs.FileType.Directory and entry.base_name.startswith("v="):
-            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
-            if marker.type == fs.FileType.File:
-                done.append(entry.base_name)
-    if not done:
-        return None
-    return f"{store_path.rstrip('/')}/{max(done)}"
-
-
-def _as_uri(path: str) -> str:
-    if "://" in path:
-        return path
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "file://" + os.path.abspath(local)
+    store_rows(batch).write.mode("append").parquet(store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    path = latest_snapshot(spark, store_path)
-    if path is None:
-        raise FileNotFoundError(f"no snapshot in {store_path}")
-    return spark.read.parquet(path)
+    """The latest version of every mail in the store."""
+    return store_rows(spark.read.parquet(store_path))

@@ -14,11 +14,11 @@ def _mails(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MAIL_ARCHIVE)
 
 
-def mail_topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A topic for every mail; the fitted model is saved under the work folder."""
+def mail_topic_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """A topic for every mail; the fitted model is saved at ``model_path`` or under the work folder."""
     return models.topic_classifier(_mails(spark, tables_dir),
                                    read_table(spark, tables_dir, MAIL_LABELS),
-                                   model_path=fresh_dir(spark, "mail-topic-model"))
+                                   model_path=model_path or fresh_dir(spark, "mail-topic-model"))
 
 
 def mail_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:

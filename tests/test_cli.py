@@ -1,6 +1,11 @@
 """The command-line runner writes each kind of output."""
 
+import os
+import re
+
 from missive.cli import main
+from missive.operators.models import load_topic_model
+from missive.operators.store import read_store, store_rows
 
 
 def test_cli_outputs(spark, small, tmp_path):
@@ -15,3 +20,24 @@ def test_cli_outputs(spark, small, tmp_path):
     clean = spark.read.parquet(str(tmp_path / "clean"))
     assert "month" in clean.columns
     assert clean.count() == spark.read.parquet(f"{small}/mail_archive.parquet").count()
+    folders = [name.partition("=")[2] for name in os.listdir(tmp_path / "clean") if "=" in name]
+    assert len(folders) > 12 and all(re.fullmatch(r"\d{4}-\d\d|other", name) for name in folders)
+
+
+def test_cli_merges_into_a_store(spark, small, odd, tmp_path):
+    store = str(tmp_path / "store")
+    main(["upsert_mail_store", odd, store])
+    os.makedirs(f"{store}/_temporary/0/task")  # what an interrupted merge leaves behind
+    main(["upsert_mail_store", small, store])
+    main(["upsert_mail_store", small, store])
+    both = [spark.read.parquet(f"{folder}/mail_archive.parquet") for folder in (small, odd)]
+    want = store_rows(both[0].unionByName(both[1]))
+    got = read_store(spark, store)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_cli_saves_the_topic_model(spark, small, tmp_path):
+    main(["mail_topic_classifier", small, str(tmp_path / "topics")])
+    assert spark.read.parquet(str(tmp_path / "topics" / "mails")).count() > 0
+    assert load_topic_model(str(tmp_path / "topics" / "model")).stages
