@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.plans import activity, archive, labels, models, replies, terms, text, threads
+from missive.plans import activity, archive, labels, models, people, replies, terms, text, threads
 from missive.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -25,7 +25,10 @@ JOBS: dict[str, Job] = {
     "monthly_list_activity": activity.monthly_list_activity,
     "sender_activity_span": activity.sender_activity_span,
     "new_senders_per_month": activity.new_senders_per_month,
+    "sender_retention": activity.sender_retention,
     "approx_distinct_senders": activity.approx_distinct_senders,
+    "sender_identities": people.sender_identities,
+    "public_archive": people.public_archive,
     # Reply graph
     "reply_graph": replies.reply_graph,
     "reply_graph_all": replies.reply_graph_all,
@@ -50,6 +53,8 @@ JOBS: dict[str, Job] = {
     "sender_response_rate": threads.sender_response_rate,
     "thread_participants_per_month": threads.thread_participants_per_month,
     "duplicate_message_ids": threads.duplicate_message_ids,
+    "list_response_times": threads.list_response_times,
+    "rejoin_threads": threads.rejoin_threads,
     "exact_duplicate_bodies": threads.exact_duplicate_bodies,
     # Terms
     "tf_idf": terms.tf_idf,
@@ -69,6 +74,7 @@ JOBS: dict[str, Job] = {
     "parse_archive": archive.parse_archive,
     "archive_rejects": archive.archive_rejects,
     "archive_file_report": archive.archive_file_report,
+    "export_archive": archive.export_archive,
     # Labels
     "resolve_mail_labels": labels.resolve_mail_labels,
     "annotator_agreement": labels.annotator_agreement,

@@ -9,6 +9,8 @@ to OUT_DIR as parquet, with these exceptions:
 * clean_mails is partitioned by sent_month (yyyy-MM, or ``other``).
 * parse_archive writes accepted records to OUT_DIR/records and quarantined
   pieces to OUT_DIR/rejects.
+* export_archive writes archive files to OUT_DIR/files, by list and month, and
+  mails that the format can't hold to OUT_DIR/quarantine.
 * mail_topic_classifier writes OUT_DIR/mails and its model to OUT_DIR/model.
 * upsert_mail_store merges into the store at OUT_DIR, which
   ``missive.operators.store.read_store`` reads.
@@ -27,7 +29,7 @@ from missive.functions.mail import month_folder
 from missive.operators.store import merge_into_store
 from missive.plans.models import mail_topic_classifier
 from missive.session import build_session
-from missive.sources.archive import write_parsed_archive
+from missive.sources.archive import write_archive_files, write_parsed_archive
 from missive.sources.sinks import write_table
 from missive.sources.tables import ARCHIVE_FILES, MAIL_ARCHIVE, read_table
 
@@ -45,6 +47,9 @@ def main(argv: list[str] | None = None) -> None:
         files = read_table(spark, args.tables_dir, ARCHIVE_FILES)
         write_parsed_archive(files, f"{args.out_dir}/records", f"{args.out_dir}/rejects")
         return
+    if args.job == "export_archive":
+        write_archive_files(read_table(spark, args.tables_dir, MAIL_ARCHIVE), f"{args.out_dir}/files", f"{args.out_dir}/quarantine")
+        return
     if args.job == "upsert_mail_store":
         merge_into_store(spark, args.out_dir, read_table(spark, args.tables_dir, MAIL_ARCHIVE))
         return

@@ -160,6 +160,29 @@ def new_senders_per_month(mails: DataFrame) -> DataFrame:
     return first.join(active, "month", "inner").select("month", "n_new", "n_active")
 
 
+def sender_retention(mails: DataFrame) -> DataFrame:
+    """Per month of first posts and number of months since: how many of its newcomers post.
+
+    Every cohort has a row for each month up to the archive's newest, months
+    without activity included.
+    """
+    month = (F.year("archived_at") * 12 + F.month("archived_at") - 1).alias("month")
+    active = mails.select(address_of("sender").alias("address"), month).distinct()
+    # An address has one row a month here, so its window stays small.
+    first = F.min("month").over(Window.partitionBy("address"))
+    counts = (active.withColumn("first", first).groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+              .agg(F.count("*").alias("n_active")))
+    newest = mails.select(F.max(month)).scalar()
+    cohorts = (counts.where("months_since = 0")
+               .select("first", F.col("n_active").alias("cohort_size"),
+                       F.explode(F.sequence(F.lit(0), newest - F.col("first"))).alias("months_since")))
+    n_active = F.coalesce("n_active", F.lit(0).cast("bigint"))
+    return (cohorts.join(counts, ["first", "months_since"], "left")
+            .select(F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+                    "months_since", "cohort_size", n_active.alias("n_active"),
+                    (n_active.cast("double") / F.col("cohort_size")).alias("retention")))
+
+
 def mail_count(mails: DataFrame) -> DataFrame:
     """The monthly mail counts of an archive: month, address, n_mails."""
     return count_by_month_address(mails)

@@ -130,30 +130,35 @@ def reply_latency(mails: DataFrame) -> DataFrame:
                     (F.col("t_reply") - F.col("t_parent")).alias("latency_s")))
 
 
-def latency_by_month(latency: DataFrame) -> DataFrame:
-    """Per reply month: pairs, exact lower median and mean latency.
+def median_latency(latency: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: the number of latencies (n), exact lower median and mean.
 
-    The median is the first value whose running count reaches half the month.
+    The median is the first value whose running count reaches half the group.
     Latencies are counted by value and by hour.  The running count over a
-    month's hours finds the hour that holds the median, and only that hour's
+    group's hours finds the hour that holds the median, and only that hour's
     values, 3,600 at most, are then gone through.
     """
     counted = (latency.where(F.col("latency_s").isNotNull())
-               .groupBy("month", "latency_s").agg(F.count("*").alias("c"))
+               .groupBy(*by, "latency_s").agg(F.count("*").alias("c"))
                .withColumn("hour", F.floor(F.col("latency_s") / 3600)))
-    month = Window.partitionBy("month")
-    hours = (counted.groupBy("month", "hour")
-             .agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("latency_s")).alias("total"))
-             .select("month", "hour", (F.sum("n").over(month.orderBy("hour")) - F.col("n")).alias("before"), "n",
-                     F.sum("n").over(month).alias("n_pairs"), F.sum("total").over(month).alias("total")))
-    middle = hours.where("before * 2 < n_pairs AND (before + n) * 2 >= n_pairs").drop("n")
-    return (counted.join(middle, ["month", "hour"])
-            .withColumn("running", F.col("before") + F.sum("c").over(month.orderBy("latency_s")))
-            .where(F.col("running") * 2 >= F.col("n_pairs"))
-            .groupBy("month")
-            .agg(F.first("n_pairs").alias("n_pairs"),
+    group = Window.partitionBy(*by)
+    hours = (counted.groupBy(*by, "hour")
+             .agg(F.sum("c").alias("in_hour"), F.sum(F.col("c") * F.col("latency_s")).alias("total"))
+             .select(*by, "hour", (F.sum("in_hour").over(group.orderBy("hour")) - F.col("in_hour")).alias("before"),
+                     "in_hour", F.sum("in_hour").over(group).alias("n"), F.sum("total").over(group).alias("total")))
+    middle = hours.where("before * 2 < n AND (before + in_hour) * 2 >= n").drop("in_hour")
+    return (counted.join(middle, [*by, "hour"])
+            .withColumn("running", F.col("before") + F.sum("c").over(group.orderBy("latency_s")))
+            .where(F.col("running") * 2 >= F.col("n"))
+            .groupBy(*by)
+            .agg(F.first("n").alias("n"),
                  F.min("latency_s").alias("median_s"),
-                 (F.first("total").cast("double") / F.first("n_pairs")).alias("mean_s")))
+                 (F.first("total").cast("double") / F.first("n")).alias("mean_s")))
+
+
+def latency_by_month(latency: DataFrame) -> DataFrame:
+    """Per reply month: pairs, exact lower median and mean latency."""
+    return median_latency(latency, ["month"]).withColumnRenamed("n", "n_pairs")
 
 
 def latency_quantiles(latency: DataFrame, accuracy: int = 10000) -> DataFrame:

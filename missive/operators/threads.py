@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from missive.functions.mail import address_of, is_reply, month_of
+from missive.functions.mail import CONTROL_AND_SPACE, address_of, fold_case, is_reply, month_of, send_seconds
+from missive.operators.replies import median_latency
 from missive.operators.store import latest_versions
 from missive.session import work_root
 
@@ -178,3 +179,66 @@ def thread_participants_per_month(mails: DataFrame) -> DataFrame:
     return (members.groupBy("month")
             .agg(F.count_distinct("root_id").alias("n_threads"),
                  F.count_distinct("address").alias("n_participants")))
+
+
+def list_response_times(mails: DataFrame) -> DataFrame:
+    """Per list and month of a thread start: answered starts and the median time to the first reply.
+
+    The first reply is the earliest sent of all rows that name the start,
+    whoever wrote them.  Starts without a readable pair of send times are
+    left out.
+    """
+    starts = latest_versions(mails, columns=("sent_at", "reply_to", "list_id")).where(~is_reply("reply_to"))
+    # One row a start, so that a start with any number of replies joins as one.
+    first = (mails.groupBy(F.col("reply_to").alias("message_id"))
+             .agg(F.min(send_seconds("sent_at")).alias("replied")))
+    latency = (starts.join(first, "message_id")
+               .select("list_id", month_of("sent_at").alias("month"),
+                       (F.col("replied") - send_seconds("sent_at")).alias("latency_s")))
+    return (median_latency(latency, ["list_id", "month"])
+            .select("list_id", "month", F.col("n").alias("n_answered"), "median_s"))
+
+
+# Marks that mail programs put before the subject of a reply, any number of times.
+_REPLY_MARKS = r"^(?:(?:re:|aw:)[\x00-\x20]*+)*+"
+
+
+def rejoin_threads(mails: DataFrame) -> DataFrame:
+    """Threads with those put back that lost the link to their parent.
+
+    A thread whose first mail is marked as a reply (``Re:``, ``AW:``) joins
+    the latest thread begun before it whose first mail has the same subject
+    without a mark.  Returns message_id, root_id (by links alone) and
+    thread_id (the root of the thread joined, or root_id).
+
+    Thread starts of a subject are first looked up within a day; what a day
+    hands on to the next is one row.  So no task has to order all threads of
+    a frequent subject.
+    """
+    latest = latest_versions(mails, columns=("reply_to", "subject", "archived_at")).checkpoint()
+    roots = thread_roots(mails, latest=latest)
+    subject = F.btrim(fold_case("subject"), F.lit(CONTROL_AND_SPACE))
+    firsts = (roots.where("root_id = message_id").select("message_id")
+              .join(latest.select("message_id", "archived_at", subject.alias("subject")), "message_id")
+              .select("message_id", "archived_at", F.to_date("archived_at").alias("day"),
+                      F.regexp_replace("subject", _REPLY_MARKS, "").alias("base"),
+                      F.col("subject").rlike("^(re:|aw:)").alias("lost"))
+              .where("base != ''"))
+    # Of starts with one subject and time, the smallest message_id counts.
+    begun = (firsts.where("NOT lost").groupBy("base", "day", "archived_at")
+             .agg(F.min("message_id").alias("start")))
+    days = (firsts.select("base", "day").distinct()
+            .join(begun.groupBy("base", "day").agg(F.max_by("start", "archived_at").alias("last")), ["base", "day"], "left"))
+    earlier = Window.partitionBy("base").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("base", "day", F.last("last", ignorenulls=True).over(earlier).alias("handed_on"))
+    # At equal times the lost replies come first, as only earlier starts count.
+    so_far = (Window.partitionBy("base", "day").orderBy("archived_at", F.col("start").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (firsts.where("lost").select("base", "day", "archived_at", "message_id", F.lit(None).cast("string").alias("start"))
+             .unionByName(begun.withColumn("message_id", F.lit(None).cast("string")))
+             .withColumn("same_day", F.last("start", ignorenulls=True).over(so_far))
+             .where("message_id IS NOT NULL").join(days, ["base", "day"])
+             .select(F.col("message_id").alias("root_id"), F.coalesce("same_day", "handed_on").alias("joined"))
+             .where("joined IS NOT NULL").checkpoint())
+    return (roots.join(found, "root_id", "left")
+            .select("message_id", "root_id", F.coalesce("joined", "root_id").alias("thread_id")))

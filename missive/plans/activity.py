@@ -69,6 +69,11 @@ def new_senders_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.new_senders_per_month(_mails(spark, tables_dir))
 
 
+def sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each month's newcomers who post in each later month."""
+    return ops.sender_retention(_mails(spark, tables_dir))
+
+
 def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct addresses per archive month."""
     rows = _mails(spark, tables_dir).select(

@@ -1,11 +1,11 @@
-"""Archive file jobs: parsing, quarantine and validation report."""
+"""Archive file jobs: parsing, quarantine, validation report and export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from missive.sources import archive
-from missive.sources.tables import ARCHIVE_FILES, read_table
+from missive.sources.tables import ARCHIVE_FILES, MAIL_ARCHIVE, read_table
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.archive_file_report(_files(spark, tables_dir))
+
+
+def export_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mail as a record of the archive format, but for those that it can't hold."""
+    return archive.exported_records(read_table(spark, tables_dir, MAIL_ARCHIVE))

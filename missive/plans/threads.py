@@ -56,3 +56,13 @@ def duplicate_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.exact_duplicate_bodies(_mails(spark, tables_dir))
+
+
+def list_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median time to the first reply per list and month."""
+    return threads.list_response_times(_mails(spark, tables_dir))
+
+
+def rejoin_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threads by reply links, and by subject where a link was lost."""
+    return threads.rejoin_threads(_mails(spark, tables_dir))

@@ -22,7 +22,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missive.functions.mail import is_blank
+from missive.functions.mail import calendar_month, is_blank
 from missive.sources.tables import RECORD_FIELDS
 
 RECORD_SEP = "##//##"
@@ -145,3 +145,34 @@ def write_parsed_archive(files: DataFrame, records_path: str, rejects_path: str,
         rejected_records(pieces).write.mode(mode).parquet(rejects_path)
     finally:
         pieces.unpersist()
+
+
+def archive_records(mails: DataFrame) -> DataFrame:
+    """Add each mail's archive record, its month and whether it can be read back.
+
+    A record can't be read back if a field holds a delimiter or forms one
+    with its neighbour.  A null reply_to is written as the text ``null``, any
+    other null as an empty field.
+    """
+    fields = F.array(*[F.coalesce(name, F.lit("null" if name == "reply_to" else "")) for name in RECORD_FIELDS])
+    record = F.array_join(fields, FIELD_SEP)
+    pieces = F.split(F.concat(record, F.lit(RECORD_SEP)), _literal_regex(RECORD_SEP), -1)
+    readable = ((pieces == F.array(record, F.lit("")))
+                & (F.split(record, _literal_regex(FIELD_SEP), -1) == fields))
+    return mails.select("*", calendar_month("archived_at").alias("month"), record.alias("record"), readable.alias("readable"))
+
+
+def exported_records(mails: DataFrame) -> DataFrame:
+    """The archive records that can be read back, with list and month."""
+    return archive_records(mails).where("readable").select("message_id", "list_id", "month", "record")
+
+
+def write_archive_files(mails: DataFrame, files_path: str, quarantine_path: str) -> None:
+    """Write mails as archive files in a folder for each list and month.
+
+    Mails that the format can't hold go to the table at ``quarantine_path``.
+    """
+    records = archive_records(mails)
+    (records.where("readable").select("list_id", "month", F.col("record").alias("value"))
+     .write.mode("overwrite").option("lineSep", RECORD_SEP).partitionBy("list_id", "month").text(files_path))
+    records.where("NOT readable").select(*mails.columns).write.mode("overwrite").parquet(quarantine_path)
