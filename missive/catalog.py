@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "mail_terms": terms.mail_terms,
     "document_frequency": terms.document_frequency,
     "term_index": terms.term_index,
+    "term_postings": terms.term_postings,
     "top_terms_per_mail": terms.top_terms_per_mail,
     "top_terms_per_month": terms.top_terms_per_month,
     "vocabulary_growth": terms.vocabulary_growth,

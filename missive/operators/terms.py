@@ -109,6 +109,19 @@ def term_index(mails: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
             .select("term", "message_ids", F.size("message_ids").cast("bigint").alias("n")))
 
 
+def term_postings(mails: DataFrame, stop_words=STOP_WORDS, block_size: int = 10_000) -> DataFrame:
+    """Inverted index in blocks, for terms that any number of mails hold.
+
+    A term's mails are dealt into as many blocks of about ``block_size`` ids as
+    it needs, by a hash of the id.  Returns term, block, message_ids (sorted)
+    and n; the blocks of a term together hold each of its ids once.
+    """
+    tf = with_document_frequency(term_frequency(mail_terms(mails, stop_words)))
+    block = F.pmod(F.xxhash64("message_id"), F.ceil(F.col("df") / block_size)).cast("int")
+    return (tf.groupBy("term", block.alias("block"))
+            .agg(F.sort_array(F.collect_list("message_id")).alias("message_ids"), F.count("*").alias("n")))
+
+
 def top_terms_per_mail(scores: DataFrame, k: int = 5) -> DataFrame:
     """The k best-scoring terms of every mail (ties broken by term)."""
     w = Window.partitionBy("message_id").orderBy(F.col("tfidf").desc(), F.col("term"))

@@ -35,6 +35,11 @@ def term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.term_index(_texts(spark, tables_dir, "message_id", "body"))
 
 
+def term_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inverted index in blocks of bounded size."""
+    return ops.term_postings(_texts(spark, tables_dir, "message_id", "body"))
+
+
 def top_terms_per_mail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_terms_per_mail(tf_idf(spark, tables_dir), 5)
 

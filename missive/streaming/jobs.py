@@ -133,8 +133,16 @@ def late_lines_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoin
 def sessions_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
                  **trigger) -> StreamingQuery:
     lines = read_table_stream(spark, tables_dir, LINE_STREAM)
-    return write_updates(line_ops.producer_sessions(lines), out_dir, checkpoint_dir,
-                         output_mode="append", **trigger)
+    # Each task merges its lines to sessions before the shuffle, so that a busy
+    # producer sends few rows.  A query keeps the settings it was started with.
+    merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge_early)
+    spark.conf.set(merge_early, "true")
+    try:
+        return write_updates(line_ops.producer_sessions(lines), out_dir, checkpoint_dir,
+                             output_mode="append", **trigger)
+    finally:
+        spark.conf.set(merge_early, before)
 
 
 def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

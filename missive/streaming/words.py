@@ -7,8 +7,8 @@
   (word, n) per occurrence.  Each partition of a micro-batch first
   counts its words (a bounded, vectorised pre-aggregation, so a hot word
   moves as one row per partition), then a per-word state of one long
-  turns k new occurrences into the range old+1 .. old+k, which is expanded
-  by the JVM.
+  turns k new occurrences into the range old+1 .. old+k.  Ranges are cut into
+  pieces, which are dealt over the tasks and expanded by the JVM.
 * windowed counts by event time, tumbling or sliding, with a watermark
   that closes windows and drops their state.
 * ``top_words``: the most frequent words of each closed window.
@@ -33,6 +33,8 @@ LATE_AFTER = "1 hour"
 # lines could close windows early; added to the lateness bound to give the
 # watermark delay.
 CLOCK_SKEW = "10 minutes"
+# Occurrences of a word that are expanded at once.
+PIECE = 50_000
 
 
 def running_counts(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -75,14 +77,18 @@ def per_record_counts(lines: DataFrame, column: str = "value") -> DataFrame:
         for chunk in chunks:
             added += int(chunk["k"].sum())
         state.update((seen + added,))
-        yield pd.DataFrame({"word": [key[0]], "first": [seen + 1], "last": [seen + added]})
+        first = pd.Series(range(seen + 1, seen + added + 1, PIECE), dtype="int64")
+        yield pd.DataFrame({"word": key[0], "first": first, "last": (first + PIECE - 1).clip(upper=seen + added)})
 
     partial = (lines.select(F.explode(words(column)).alias("word"))
                .mapInPandas(count_partition, "word string, k long"))
     ranges = partial.groupBy("word").applyInPandasWithState(
         advance, "word string, first long, last long", "n long", "append",
         GroupStateTimeout.NoTimeout)
-    return ranges.select("word", F.explode(F.sequence("first", "last")).alias("n"))
+    # Rows of a state function can't be shuffled as they are; a computed column makes them rows of Spark's own.
+    return (ranges.select("word", "first", (F.col("last") - F.col("first")).alias("more"))
+            .repartition("word", "first")
+            .select("word", F.explode(F.sequence("first", F.col("first") + F.col("more"))).alias("n")))
 
 
 def on_time_lines(lines: DataFrame, late_after: str = LATE_AFTER,

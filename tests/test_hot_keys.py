@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from missive.catalog import JOBS
 from missive.operators.hot_keys import with_group_value
 from missive.operators.replies import latency_by_month
+from missive.operators.terms import term_index, term_postings
 
 
 def test_group_values_reach_every_row(spark):
@@ -40,3 +41,12 @@ def test_monthly_median_is_exact(spark):
     for month in ("a", "b", "c", "even", "one"):
         own = sorted(s for m, s in rows if m == month and s is not None)
         assert got[month] == (len(own), own[(len(own) - 1) // 2], sum(own) / len(own))
+
+
+def test_posting_blocks_hold_the_index(spark, small):
+    mails = spark.read.parquet(f"{small}/mail_archive.parquet")
+    blocks = term_postings(mails, block_size=10)
+    assert blocks.where("n > 40 OR n != size(message_ids)").isEmpty() and not blocks.where("block > 5").isEmpty()
+    joined = blocks.groupBy("term").agg(F.sort_array(F.flatten(F.collect_list("message_ids"))).alias("message_ids"), F.sum("n").alias("n"))
+    whole = term_index(mails)
+    assert joined.count() == whole.count() and joined.exceptAll(whole).isEmpty()

@@ -1,15 +1,19 @@
 """Streams from files, across stops and restarts from the same checkpoint."""
 
+import functools
 import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from missive.sources.lines import read_line_stream
 from missive.streaming import jobs
 from missive.streaming.common import batch_folder_writer, read_batches, run, start
-from missive.streaming.words import per_record_counts, running_counts
+from missive.streaming.lines import open_sessions
+from missive.streaming.words import open_window_counts, per_record_counts, rank_windows, running_counts
+from missive.testing import diff
 
 
 def _drop(folder, name, text, stamp):
@@ -87,6 +91,49 @@ def test_word_count_restart_equals_batch(spark, small, tmp_path):
     assert final == expected and sum(final.values()) > 0
 
 
+LINES, MAILS = ("line_stream", "arrived_at"), ("mail_archive", "archived_at")
+
+
+@pytest.mark.parametrize("source, job, whole, schema, keys", [
+    (LINES, functools.partial(jobs.word_count_job, dedup=True), jobs.stream_word_count_dedup, "word string, n long", ["word"]),
+    (LINES, functools.partial(jobs.windowed_job, length="1 hour", slide="15 minutes"), jobs.stream_sliding_word_count,
+     "window_start timestamp_ntz, word string, n long", ["window_start", "word"]),
+    (MAILS, jobs.mail_count_job, jobs.stream_mail_count, "month string, address string, n_mails long", ["month", "address"]),
+])
+def test_counts_go_on_after_a_restart(spark, small, tmp_path, source, job, whole, schema, keys):
+    out = _replay_in_two_runs(spark, small, tmp_path, *source, job)
+    expected = whole(spark, small)
+    got = read_batches(spark, out, schema).groupBy(*keys).agg(F.max(expected.columns[-1]))
+    assert diff(got.collect(), expected.collect()) == "" and not expected.isEmpty()
+
+
+def test_late_lines_restart_emits_each_once(spark, small, tmp_path):
+    out = _replay_in_two_runs(spark, small, tmp_path, *LINES, jobs.late_lines_job)
+    expected = jobs.stream_late_lines(spark, small)
+    assert diff(spark.read.parquet(out).collect(), expected.collect()) == "" and not expected.isEmpty()
+
+
+@pytest.mark.parametrize("job, whole, still_open", [
+    (jobs.top_words_job, jobs.stream_top_words, lambda *state: rank_windows(open_window_counts(*state))),
+    (jobs.sessions_job, jobs.stream_producer_sessions, open_sessions),
+])
+def test_windows_close_once_across_a_restart(spark, small, tmp_path, job, whole, still_open):
+    out = _replay_in_two_runs(spark, small, tmp_path, *LINES, job)
+    expected = whole(spark, small)
+    closed = spark.read.parquet(out).select(*expected.columns)
+    got = closed.unionByName(still_open(spark, str(tmp_path / "ckpt")))
+    assert not closed.isEmpty() and diff(got.collect(), expected.collect()) == ""
+
+
+def test_frequent_words_are_expanded_in_pieces(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    _drop(tmp_path / "in", "1.txt", "so so very so\n" * 40_000, time.time() - 100)
+    run(start(per_record_counts(read_line_stream(spark, str(tmp_path / "in"))), str(tmp_path / "c"), path=str(tmp_path / "out")))
+    counts = spark.read.parquet(str(tmp_path / "out")).groupBy("word").agg(
+        F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n")).collect()
+    assert sorted(map(tuple, counts)) == [("so", 120_000, 120_000, 1, 120_000), ("very", 40_000, 40_000, 1, 40_000)]
+
+
 def test_mail_ingest_restart_has_each_record_once(spark, small, tmp_path):
     out = _replay_in_two_runs(spark, small, tmp_path, "mail_archive", "archived_at", jobs.ingest_job)
     got = spark.read.parquet(out)
