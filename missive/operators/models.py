@@ -125,7 +125,7 @@ def kmeans_clusters(mails: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
 def topic_mixtures(mails: DataFrame, k: int = 6, features: int = HASH_FEATURES, seed: int = 7,
                    max_iter: int = 20) -> DataFrame:
-    """Latent topics (online LDA) over mail texts; each mail's topic mixture.
+    """Latent topics (LDA) over mail texts; each mail's topic mixture.
 
     Terms are hashed into ``features`` columns, so that all of them count, and
     every round learns from all mails.  A mail without terms has no evidence
@@ -136,17 +136,19 @@ def topic_mixtures(mails: DataFrame, k: int = 6, features: int = HASH_FEATURES,
             .select("message_id", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
             .checkpoint())
     stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
-              LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0,
-                  topicDistributionCol="mixture")]
-    model = Pipeline(stages=stages).fit(docs)
-    raw = vector_to_array("mixture")
+              # Online learning starts with weight on every column, so with few of them
+              # in use it ends in one topic; this optimizer sees only terms there are.
+              LDA(k=k, seed=seed, maxIter=max_iter, optimizer="em", topicDistributionCol="mixture")]
     even = F.array(*[F.lit(1.0 / k)] * k)
-    mixture = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0.5, raw).otherwise(even)
-    return (model.transform(docs)
-            .select("message_id", mixture.alias("topic_mixture"))
-            .select("message_id", "topic_mixture",
-                    F.array_position("topic_mixture", F.array_max("topic_mixture"))
-                    .cast("int").alias("top_topic")))
+    if docs.where(F.size("tokens") > 0).isEmpty():
+        scored = docs.select("message_id", even.alias("topic_mixture"))
+    else:
+        raw = vector_to_array("mixture")
+        mixture = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0.5, raw).otherwise(even)
+        scored = Pipeline(stages=stages).fit(docs).transform(docs).select("message_id", mixture.alias("topic_mixture"))
+    return scored.select("message_id", "topic_mixture",
+                         F.array_position("topic_mixture", F.array_max("topic_mixture"))
+                         .cast("int").alias("top_topic"))
 
 
 def reply_prediction(mails: DataFrame, folds: int = 5) -> DataFrame:

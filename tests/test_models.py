@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from missive.operators.duplicates import near_duplicate_groups
 from missive.operators.labels import resolve_labels
+from missive.operators.models import kmeans_clusters, topic_mixtures
+from missive.operators.models import reply_prediction as predict_replies
 from missive.plans.models import mail_kmeans, mail_topic_classifier, mail_topic_model, reply_prediction
 
 SCHEMA = ("message_id string, sent_at string, sender string, subject string, body string, "
@@ -68,3 +70,39 @@ def test_reply_prediction_probabilities(spark, small):
     out = reply_prediction(spark, small)
     assert out.where((F.col("p_reply") < 0) | (F.col("p_reply") > 1)).count() == 0
     assert out.count() == out.select("message_id").distinct().count() > 0
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up thread starts on three subjects with words of their own; those on the first get replies."""
+    rnd = random.Random(11)
+    t = dt.datetime(2015, 1, 1)
+    rows = []
+    for i in range(240):
+        topic = i % 3
+        body = " ".join(f"{'abc'[topic]}word{rnd.randrange(30)}" for _ in range(40))
+        rows.append((f"m{i}", "2015-01-01", f"u{i % 7}@x", "s", body, "null", 101, t))
+        if topic == 0:
+            rows.append((f"r{i}", "2015-01-02", "v@x", "s", "", f"m{i}", 101, t))
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+@pytest.mark.parametrize("fit, column", [(kmeans_clusters, "cluster"), (topic_mixtures, "top_topic")])
+def test_planted_topics_are_told_apart(planted, fit, column):
+    groups = {}
+    for row in fit(planted, k=3).where("message_id LIKE 'm%'").collect():
+        groups.setdefault(row[column], []).append(int(row.message_id[1:]) % 3)
+    assert sum(map(len, groups.values())) == 240 and len(groups) == 3
+    assert sum(max(map(own.count, range(3))) for own in groups.values()) >= 0.9 * 240
+
+
+def test_reply_prediction_beats_the_base_rate(planted):
+    starts = [r for r in predict_replies(planted).collect() if r.message_id.startswith("m")]
+    assert len(starts) == 240 and sum(r.answered for r in starts) == 80
+    assert sum(r.predicted == r.answered for r in starts) >= 0.9 * 240
+
+
+def test_topics_of_mails_without_terms_are_even(planted):
+    assert topic_mixtures(planted.limit(0)).count() == 0
+    blank = topic_mixtures(planted.where("body = ''"), k=4).collect()
+    assert len(blank) == 80 and all(r.topic_mixture == [0.25] * 4 for r in blank)
