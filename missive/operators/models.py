@@ -2,8 +2,7 @@
 
 Features are built with built-in expressions (the term tokenizer, thread
 roots, list ids) and hashed into sparse vectors, so no vocabulary is ever
-gathered on the driver except where a model needs one of bounded size
-(the topic model's vocabulary is capped by ``vocab_size``).  Predictions for
+gathered on the driver.  Predictions for
 labelled mails are cross-fitted: the labelled mails are split into folds by
 a hash of their id, and each fold is scored by a model trained on the
 others, so no mail is scored by a model that saw its own label.

@@ -2,5 +2,5 @@
 
 Every job is a function ``(spark, tables_dir) -> DataFrame``: it reads the
 tables it needs from ``tables_dir`` (``<name>.parquet`` each) and returns a
-lazy result.  ``missive.plans.cli`` runs any of them and writes the result.
+lazy result.  ``missive.cli`` runs any of them and writes the result.
 """

@@ -6,6 +6,7 @@ import re
 from missive.cli import main
 from missive.operators.models import load_topic_model
 from missive.operators.store import read_store, store_rows
+from missive.sources.archive import read_records
 
 
 def test_cli_outputs(spark, small, tmp_path):
@@ -41,3 +42,11 @@ def test_cli_saves_the_topic_model(spark, small, tmp_path):
     main(["mail_topic_classifier", small, str(tmp_path / "topics")])
     assert spark.read.parquet(str(tmp_path / "topics" / "mails")).count() > 0
     assert load_topic_model(str(tmp_path / "topics" / "model")).stages
+
+
+def test_cli_exports_archive_files(spark, small, tmp_path):
+    main(["export_archive", small, str(tmp_path / "export")])
+    records = read_records(spark, str(tmp_path / "export" / "files" / "*" / "*"))
+    held_back = spark.read.parquet(str(tmp_path / "export" / "quarantine"))
+    assert records.count() > 0
+    assert records.count() + held_back.count() == spark.read.parquet(f"{small}/mail_archive.parquet").count()
