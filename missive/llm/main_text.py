@@ -1,12 +1,11 @@
 """The main text of web pages, by the style tree of their site.
 
 The pages of a host are merged into one tree, whose nodes are the elements
-with equal tags and classes from the root down.  A node is important if its
-layout (the children's tags) and its content vary between pages, measured by
-their entropy; menus and notices that repeat from page to page aren't.  From
-each page, the branches of low importance are removed, as well as those that
-their own markup calls navigation, advertising or the like.  If the page marks
-an article, only that counts.
+with equal tags and classes from the root down and equal content.  Menus and
+notices repeat from page to page: a branch that a large share of the host's
+pages has is removed from them, however many pages there are.  So are those
+that their own markup calls navigation, advertising or the like.  If the page
+marks an article, only that counts.
 """
 
 from __future__ import annotations
@@ -22,9 +21,8 @@ from pyspark.sql import functions as F
 
 from missive.llm.work import store
 
-# A branch goes if it was seen so often and has less than this share of its site's greatest importance.
-LEAST_SEEN, LEAST_SHARE = 10, 0.2
-LAYOUT = 0.3  # weight of the layout in an inner node's importance
+# A branch goes if so many pages of its host have it with the same content, and this share of them all.
+LEAST_SEEN, COMMON_SHARE = 10, 0.5
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -35,6 +33,8 @@ ASIDE_WORDS = set("ad ads advert adverts advertisement advertising sponsor spons
                   "menu breadcrumb breadcrumbs sidebar footer cookie cookies consent notice popup modal newsletter subscribe "
                   "comment comments disqus share sharing social related widget toolbar pagination pager".split())
 ASIDE_ROLES = set("navigation banner contentinfo complementary search form alert dialog".split())
+# In an article, these say what the text beside them is about; they go only with a larger branch.
+LABELS = set("h1 h2 h3 h4 h5 h6 caption th td dt".split())
 # A start tag ends an open element of these.
 ENDS = {tag: {tag} for tag in ("li", "option", "tr")} | {tag: {"dt", "dd"} for tag in ("dt", "dd")} | {tag: {"td", "th"} for tag in ("td", "th")}
 
@@ -43,21 +43,21 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)
 
 
 class _Node:
-    __slots__ = ("tag", "path", "aside", "main", "children", "content")
+    __slots__ = ("tag", "path", "aside", "main", "first", "content")
 
-    def __init__(self, tag: str, path: int, aside: bool, main: bool):
-        self.tag, self.path, self.aside, self.main = tag, path, aside, main
-        self.children, self.content = [], []
+    def __init__(self, tag: str, path: int, aside: bool, main: bool, first: int = 0):
+        self.tag, self.path, self.aside, self.main, self.first = tag, path, aside, main, first
+        self.content = []
 
 
 class Page:
     """Walks over a page once; gives its blocks of text and the nodes of its tree.
 
-    ``low`` holds the paths of unimportant nodes.
+    ``common`` holds the nodes to remove.
     """
 
-    def __init__(self, source: str, low: frozenset[int] = frozenset()):
-        self.low, self.blocks, self.nodes, self.text = low, [], [], []
+    def __init__(self, source: str, common: frozenset[int] = frozenset()):
+        self.common, self.blocks, self.nodes, self.text = common, [], set(), []
         self.stack = [_Node("", 0, False, False)]
         at = 0
         while tag := TAG.search(source, at):
@@ -76,11 +76,11 @@ class Page:
         self._flush()
 
     def _add(self, text: str) -> None:
-        if text:
-            node = self.stack[-1]
-            node.content.append(text)
-            if not node.aside:
-                self.text.append(text)
+        node = self.stack[-1]
+        if text and not node.aside:
+            self.text.append(text)
+            if not text.isspace():
+                node.content.append(text)
 
     def _flush(self) -> None:
         """End a block of text."""
@@ -101,7 +101,6 @@ class Page:
             if self.stack[-1].tag == open_tag:
                 self._close()
         parent = self.stack[-1]
-        parent.children.append(tag)
         if tag in VOID:
             return
         values = {}
@@ -111,10 +110,10 @@ class Page:
         path = xxhash.xxh3_64_intdigest(f"{parent.path} {tag} {names}") - 2**63
         main = parent.main or tag in ("article", "main") or values.get("role") == "main"
         words = set(re.split(r"[\s_-]+", names))
-        aside = (tag in ASIDE or path in self.low or values.get("role") in ASIDE_ROLES or "hidden" in values
+        aside = (tag in ASIDE or values.get("role") in ASIDE_ROLES or "hidden" in values
                  or not words.isdisjoint(ASIDE_WORDS) or "display:none" in values.get("style", "").replace(" ", "")
                  or not parent.main and (tag == "header" or "header" in words))
-        self.stack.append(_Node(tag, path, parent.aside or aside and tag not in ("html", "body", "main"), main))
+        self.stack.append(_Node(tag, path, parent.aside or aside and tag not in ("html", "body", "main"), main, len(self.blocks)))
 
     def _end(self, tag: str) -> None:
         if any(node.tag == tag for node in self.stack):
@@ -125,10 +124,13 @@ class Page:
         if self.stack[-1].tag not in INLINE:
             self._flush()
         node = self.stack.pop()
-        content = xxhash.xxh3_64_intdigest("\0".join(node.content)) - 2**63
-        self.stack[-1].content.append(str(content))
-        if node.tag not in INLINE and node.content:
-            self.nodes.append((node.path, " ".join(node.children), content))
+        if node.content:
+            content = xxhash.xxh3_64_intdigest("\0".join([str(node.path), *node.content])) - 2**63
+            self.stack[-1].content.append(str(content))
+            if node.tag not in INLINE and not (node.main and node.tag in LABELS):
+                self.nodes.add(content)
+                if content in self.common:
+                    del self.blocks[node.first:]
         return node.tag
 
     def main_text(self) -> str:
@@ -139,36 +141,23 @@ class Page:
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, rows = batch["host"].to_pylist(), []
-        for host, source in zip(hosts, batch["html"].to_pylist()):
-            for path, layout, content in Page(source).nodes:
-                rows.append((host, path, False, content))
-                if layout:
-                    rows.append((host, path, True, xxhash.xxh3_64_intdigest(layout) - 2**63))
-        columns = zip(*rows) if rows else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.bool_(), pa.int64()))],
-                                         names=["host", "path", "layout", "value"])
-
-
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, html), the paths of its style tree that hardly vary."""
-    nodes = pages.where("host != '' AND html IS NOT NULL").mapInArrow(_nodes, "host string, path long, layout boolean, value long")
-    styles = nodes.groupBy("host", "path", "layout", "value").agg(F.count("*").cast("double").alias("n"))
-    seen = F.sum("n")
-    entropy = (F.log(seen) - F.sum(F.col("n") * F.log("n")) / seen) / F.log(F.greatest(seen, F.lit(2.0)))
-    kinds = styles.groupBy("host", "path", "layout").agg(seen.alias("seen"), entropy.alias("entropy"))
-    of = lambda layout: F.max(F.when(F.col("layout") == layout, F.col("entropy")))
-    importance = F.coalesce(LAYOUT * of(True) + (1 - LAYOUT) * of(False), of(False))
-    tree = store(kinds.groupBy("host", "path").agg(F.max("seen").alias("seen"), importance.alias("importance")), "style-trees")
-    top = tree.groupBy("host").agg(F.max("importance").alias("top"))
-    return (tree.join(top, "host").where((F.col("seen") >= LEAST_SEEN) & (F.col("importance") < LEAST_SHARE * F.col("top")))
-            .groupBy("host").agg(F.collect_list("path").alias("low")))
+        nodes = [sorted(Page(source).nodes) for source in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(nodes, pa.list_(pa.int64()))], names=["host", "nodes"])
+
+
+def common_branches(pages: DataFrame) -> DataFrame:
+    """For each host of ``pages`` (host, html), the nodes of its style tree that a large share of its pages has."""
+    trees = store(pages.where("host != '' AND html IS NOT NULL").mapInArrow(_nodes, "host string, nodes array<long>"), "style-trees")
+    sizes = trees.groupBy("host").agg(F.count("*").alias("pages"))
+    nodes = trees.select("host", F.explode("nodes").alias("node")).groupBy("host", "node").agg(F.count("*").alias("seen"))
+    return (nodes.where(F.col("seen") >= LEAST_SEEN).join(sizes, "host").where(F.col("seen") >= COMMON_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("node").alias("common")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [Page(source or "", frozenset(low or ())).main_text()
-                 for source, low in zip(batch["html"].to_pylist(), batch["low"].to_pylist())]
+        texts = [Page(source or "", frozenset(common or ())).main_text()
+                 for source, common in zip(batch["html"].to_pylist(), batch["common"].to_pylist())]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -181,6 +170,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html",
                          F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit(""))).alias("host"))
-    low = store(unimportant_branches(pages.select("host", "html")), "unimportant-branches")
-    return (pages.join(low, "host", "left").select("page_id", "url", "html", "low")
+    common = store(common_branches(pages.select("host", "html")), "common-branches")
+    return (pages.join(common, "host", "left").select("page_id", "url", "html", "common")
             .mapInArrow(_extract, "page_id long, url string, text string"))

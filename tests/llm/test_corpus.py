@@ -157,3 +157,16 @@ def test_main_text(spark):
     rows += [(90, None, None), (91, "b", ""), (92, "http://c.example", "<nav>n</nav><article><h1>H</h1><script>'</p>'</script><p>x <b>y</b></article><p>z")]
     found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Story & 3 goes on\nEnd 3" and found[90] == found[91] == "" and found[92] == "H\nx y"
+
+
+def texts_of(spark, sources):
+    rows = [(i, f"http://a.example/{i}", source) for i, source in enumerate(sources)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [found[i] for i in range(len(rows))]
+
+
+def test_main_text_keeps_recurring_parts_on_large_hosts(spark):
+    # Invented pages: each has one of four section titles, and all have one notice.
+    page = "<article><p>Story {0}</p><h2>Part {1}</h2><div><p>About {1}</p></div><table><tr><td>Size<td>{0}</table><div>Read our offer</div></article>"
+    found = texts_of(spark, [page.format(i, i % 4) for i in range(3000)])
+    assert found == [f"Story {i}\nPart {i % 4}\nAbout {i % 4}\nSize\n{i}" for i in range(3000)]
