@@ -5,7 +5,9 @@ with equal tags and classes from the root down and equal content.  Menus and
 notices repeat from page to page: a branch that a large share of the host's
 pages has is removed from them, however many pages there are.  So are those
 that their own markup calls navigation, advertising or the like.  If the page
-marks an article, only that counts.
+marks an article, only that counts, and the tree removes no more than branches
+within it.  Pages with equal texts count as one, as copies of an article would
+otherwise look like a notice.
 """
 
 from __future__ import annotations
@@ -43,11 +45,11 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)
 
 
 class _Node:
-    __slots__ = ("tag", "path", "aside", "main", "first", "content")
+    __slots__ = ("tag", "path", "aside", "main", "first", "whole", "content")
 
     def __init__(self, tag: str, path: int, aside: bool, main: bool, first: int = 0):
         self.tag, self.path, self.aside, self.main, self.first = tag, path, aside, main, first
-        self.content = []
+        self.whole, self.content = False, []  # whole: is or contains a marked article
 
 
 class Page:
@@ -108,12 +110,16 @@ class Page:
             values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
         names = f"{values.get('class', '')} {values.get('id', '')}".lower()
         path = xxhash.xxh3_64_intdigest(f"{parent.path} {tag} {names}") - 2**63
-        main = parent.main or tag in ("article", "main") or values.get("role") == "main"
+        marked = tag in ("article", "main") or values.get("role") == "main"
+        main = parent.main or marked
         words = set(re.split(r"[\s_-]+", names))
         aside = (tag in ASIDE or values.get("role") in ASIDE_ROLES or "hidden" in values
                  or not words.isdisjoint(ASIDE_WORDS) or "display:none" in values.get("style", "").replace(" ", "")
                  or not parent.main and (tag == "header" or "header" in words))
         self.stack.append(_Node(tag, path, parent.aside or aside and tag not in ("html", "body", "main"), main, len(self.blocks)))
+        if marked:
+            for node in self.stack:
+                node.whole = True
 
     def _end(self, tag: str) -> None:
         if any(node.tag == tag for node in self.stack):
@@ -127,7 +133,7 @@ class Page:
         if node.content:
             content = xxhash.xxh3_64_intdigest("\0".join([str(node.path), *node.content])) - 2**63
             self.stack[-1].content.append(str(content))
-            if node.tag not in INLINE and not (node.main and node.tag in LABELS):
+            if node.tag not in INLINE and not node.whole and not (node.main and node.tag in LABELS):
                 self.nodes.add(content)
                 if content in self.common:
                     del self.blocks[node.first:]
@@ -141,13 +147,17 @@ class Page:
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes = [sorted(Page(source).nodes) for source in batch["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(nodes, pa.list_(pa.int64()))], names=["host", "nodes"])
+        pages = [Page(source) for source in batch["html"].to_pylist()]
+        texts = [xxhash.xxh3_128_digest(page.main_text()) for page in pages]
+        nodes = [sorted(page.nodes) for page in pages]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(texts, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))],
+                                         names=["host", "text", "nodes"])
 
 
 def common_branches(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, html), the nodes of its style tree that a large share of its pages has."""
-    trees = store(pages.where("host != '' AND html IS NOT NULL").mapInArrow(_nodes, "host string, nodes array<long>"), "style-trees")
+    """For each host of ``pages`` (host, html), the nodes of its style tree that a large share of its distinct pages has."""
+    trees = pages.where("host != '' AND html IS NOT NULL").mapInArrow(_nodes, "host string, text binary, nodes array<long>")
+    trees = store(trees.groupBy("host", "text").agg(F.min("nodes").alias("nodes")), "style-trees")
     sizes = trees.groupBy("host").agg(F.count("*").alias("pages"))
     nodes = trees.select("host", F.explode("nodes").alias("node")).groupBy("host", "node").agg(F.count("*").alias("seen"))
     return (nodes.where(F.col("seen") >= LEAST_SEEN).join(sizes, "host").where(F.col("seen") >= COMMON_SHARE * F.col("pages"))

@@ -170,3 +170,11 @@ def test_main_text_keeps_recurring_parts_on_large_hosts(spark):
     page = "<article><p>Story {0}</p><h2>Part {1}</h2><div><p>About {1}</p></div><table><tr><td>Size<td>{0}</table><div>Read our offer</div></article>"
     found = texts_of(spark, [page.format(i, i % 4) for i in range(3000)])
     assert found == [f"Story {i}\nPart {i % 4}\nAbout {i % 4}\nSize\n{i}" for i in range(3000)]
+
+
+def test_main_text_keeps_copied_articles(spark):
+    # Invented pages: one story under many addresses, with other menus each time, and a few stories of their own.
+    page = "<body><div>Menu {0}</div><div><article><p>Story {1}</p><p>End {1}</p></article></div></body>"
+    stories = [0] * 45 + [1, 2, 3, 4, 5]
+    assert texts_of(spark, [page.format(i, n) for i, n in enumerate(stories)]) == [f"Story {n}\nEnd {n}" for n in stories]
+    assert texts_of(spark, [page.format(0, 0)] * 10) == ["Story 0\nEnd 0"] * 10
