@@ -31,6 +31,7 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "strong sub sup time tt u var wbr".split())
 RAW = set("script style textarea title noscript iframe template svg math".split())
 ASIDE = set("head nav footer aside form menu dialog button select object".split()) | RAW
+# Classes and ids, or their parts before the first hyphen or underscore.
 ASIDE_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
                   "menu breadcrumb breadcrumbs sidebar footer cookie cookies consent notice popup modal newsletter subscribe "
                   "comment comments disqus share sharing social related widget toolbar pagination pager".split())
@@ -45,10 +46,12 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)
 
 
 class _Node:
-    __slots__ = ("tag", "path", "aside", "main", "first", "whole", "content")
+    __slots__ = ("tag", "path", "hard", "aside", "doubt", "article", "main", "first", "whole", "content")
 
-    def __init__(self, tag: str, path: int, aside: bool, main: bool, first: int = 0):
+    def __init__(self, tag: str, path: int, hard: bool, aside: bool, doubt: bool, article: bool, main: bool, first: int = 0):
         self.tag, self.path, self.aside, self.main, self.first = tag, path, aside, main, first
+        # hard: set aside with any article in it; doubt: in an article that stands in an element set aside by its name.
+        self.hard, self.doubt, self.article = hard, doubt, article
         self.whole, self.content = False, []  # whole: is or contains a marked article
 
 
@@ -60,7 +63,7 @@ class Page:
 
     def __init__(self, source: str, common: frozenset[int] = frozenset()):
         self.common, self.blocks, self.nodes, self.text = common, [], set(), []
-        self.stack = [_Node("", 0, False, False)]
+        self.stack = [_Node("", 0, False, False, False, False, False)]
         at = 0
         while tag := TAG.search(source, at):
             self._add(source[at:tag.start()])
@@ -89,7 +92,8 @@ class Page:
         if self.text:
             text = " ".join(html.unescape("".join(self.text)).split())
             if text:
-                self.blocks.append((text, self.stack[-1].main))
+                node = self.stack[-1]
+                self.blocks.append((text, node.main, node.article, node.doubt))
             self.text = []
 
     def _begin(self, tag: str, attributes: str) -> None:
@@ -112,11 +116,17 @@ class Page:
         path = xxhash.xxh3_64_intdigest(f"{parent.path} {tag} {names}") - 2**63
         marked = tag in ("article", "main") or values.get("role") == "main"
         main = parent.main or marked
-        words = set(re.split(r"[\s_-]+", names))
+        article = parent.article or tag == "article"
+        words = {re.split("[_-]", name)[0] for name in names.split()}
+        named = not words.isdisjoint(ASIDE_WORDS) or not parent.main and "header" in words
         aside = (tag in ASIDE or values.get("role") in ASIDE_ROLES or "hidden" in values
-                 or not words.isdisjoint(ASIDE_WORDS) or "display:none" in values.get("style", "").replace(" ", "")
-                 or not parent.main and (tag == "header" or "header" in words))
-        self.stack.append(_Node(tag, path, parent.aside or aside and tag not in ("html", "body", "main"), main, len(self.blocks)))
+                 or "display:none" in values.get("style", "").replace(" ", "") or not parent.main and tag == "header")
+        page = tag in ("html", "body", "main")
+        # Names such as sidebar-layout also stand on elements around the article, which then counts all the same.
+        hard = parent.hard or not page and (aside or named and parent.article)
+        doubt = parent.doubt or marked and parent.aside
+        aside = hard or not marked and (parent.aside or named and not page)
+        self.stack.append(_Node(tag, path, hard, aside, doubt, article, main, len(self.blocks)))
         if marked:
             for node in self.stack:
                 node.whole = True
@@ -140,9 +150,13 @@ class Page:
         return node.tag
 
     def main_text(self) -> str:
-        """The blocks of the article if the page marks one, else all that aren't set aside."""
-        main = [text for text, inside in self.blocks if inside]
-        return "\n".join(main or [text for text, _ in self.blocks])
+        """The blocks of the article if the page marks one, else all that aren't set aside.
+
+        An article within an element named like a sidebar counts if there is no other.
+        """
+        sure = any(article and not doubt for _, _, article, doubt in self.blocks)
+        main = [text for text, inside, _, doubt in self.blocks if inside and not (doubt and sure)]
+        return "\n".join(main or [text for text, *_ in self.blocks])
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -178,3 +178,13 @@ def test_main_text_keeps_copied_articles(spark):
     stories = [0] * 45 + [1, 2, 3, 4, 5]
     assert texts_of(spark, [page.format(i, n) for i, n in enumerate(stories)]) == [f"Story {n}\nEnd {n}" for n in stories]
     assert texts_of(spark, [page.format(0, 0)] * 10) == ["Story 0\nEnd 0"] * 10
+
+
+def test_main_text_keeps_articles_with_telling_names(spark):
+    # Invented pages whose class names look like those of notices.
+    pages = ["<article class='post category-social'><p>A</p></article>", "<article class='tag-advertising'>A</article>", "<article id=social>A</article>",
+             "<div class='content no-sidebar'><article>A</article></div>", "<div class='sidebar-layout'><p>x</p><article>A</article></div>",
+             "<main><div class='sidebar-right'><article>A</article></div></main>", "<div class='header-large'><main>A</main></div>",
+             "<article>A<div class='share-buttons'>x</div></article><div class=related><article>x</article></div>", "<div class='ad'>x</div><p>A</p>",
+             "<main><p>A</p><div class='share-buttons'>x</div></main>", "<nav><article>x</article></nav><p>A</p>"]
+    assert texts_of(spark, pages) == ["A"] * len(pages)
