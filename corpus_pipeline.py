@@ -29,8 +29,14 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or with no likely language."""
-    labelled = languages.predict_languages(docs, languages.fit_languages(docs))
+    """Drop documents without letters or with no likely language.
+
+    If no document has a language to learn from, all with letters stay.
+    """
+    network = languages.fit_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = languages.predict_languages(docs, network)
     return labelled.where(F.col("lang_pred") != languages.UNDETERMINED).where(F.col("score") >= LEAST_SCORE).select(*docs.columns)
 
 

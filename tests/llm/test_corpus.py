@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from missive.llm import languages, quality
 from missive.llm.chats import render_chats
 from missive.llm.equal_texts import build_hash, equal_texts, find_slots
@@ -188,3 +189,9 @@ def test_main_text_keeps_articles_with_telling_names(spark):
              "<article>A<div class='share-buttons'>x</div></article><div class=related><article>x</article></div>", "<div class='ad'>x</div><p>A</p>",
              "<main><p>A</p><div class='share-buttons'>x</div></main>", "<nav><article>x</article></nav><p>A</p>"]
     assert texts_of(spark, pages) == ["A"] * len(pages)
+
+
+def test_pipeline_keeps_texts_without_labels(spark):
+    rows = [(1, "some words", None, "x"), (2, "12 !", None, "x"), (3, None, None, "x"), (4, "Ünï", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
