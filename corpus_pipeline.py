@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missive.llm import jobs, languages
-from missive.llm.equal_texts import equal_texts
+from missive.llm.equal_texts import add_digests, equal_texts
 from missive.llm.mixing import mixed_documents
 from missive.llm.packing import pack_texts
 from missive.llm.similar_texts import similar_texts
@@ -40,18 +40,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return labelled.where(F.col("lang_pred") != languages.UNDETERMINED).where(F.col("score") >= LEAST_SCORE).select(*docs.columns)
 
 
-def _without(docs: DataFrame, others: DataFrame) -> DataFrame:
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the largest doc_id."""
-    return _without(docs, equal_texts(docs, seen=jobs.older_half(docs)).where("doc_id != keep_id"))
+    """Of documents with equal texts, keep one row, with the largest doc_id."""
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("number")
+    kept = (equal_texts(docs, seen=jobs.older_half(docs)).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+            .select("digest", number))
+    # Repeated rows are merged before the join, so that any number of them is one row a task.
+    return (add_digests(docs).select("*", number).dropDuplicates(["digest", "number"])
+            .join(kept, ["digest", "number"], "left_semi").select(*docs.columns))
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest doc_id."""
-    return _without(docs, similar_texts(docs).where("doc_id != component_id"))
+    """Of each group of near copies, keep one row, with the smallest doc_id.
+
+    Rows without doc_id stand behind all others, in an order that their texts give.
+    """
+    behind = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    numbered = docs.withColumn("number", F.coalesce(F.col("doc_id").cast("long"), behind))
+    kept = (similar_texts(numbered.select(F.col("number").alias("doc_id"), "text")).where("doc_id = component_id")
+            .select(F.col("doc_id").alias("number")))
+    return numbered.join(kept, "number", "left_semi").dropDuplicates(["number", "text"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from missive.llm.words import filled, mix
 from missive.llm.work import store
@@ -31,14 +32,21 @@ SPREAD = 4
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests = [hashlib.sha256(text.lower()).digest() for text in filled(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digests, pa.binary())],
-                                         names=["doc_id", "digest"])
+        digests = [hashlib.sha256(text.lower()).digest() for text in filled(batch["_bytes"])]
+        names = [name for name in batch.schema.names if name != "_bytes"]
+        yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(digests, pa.binary())],
+                                         names=[*names, "digest"])
+
+
+def add_digests(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns and the digest of each text, as in :func:`digest_texts`."""
+    return (docs.withColumn("_bytes", F.col("text").cast("binary"))
+            .mapInArrow(_digests, StructType([*docs.schema.fields, StructField("digest", BinaryType())])))
 
 
 def digest_texts(docs: DataFrame) -> DataFrame:
     """doc_id and the SHA-256 digest of each text in UTF-8, A-Z lower-cased; null counts as empty."""
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("_bytes"))
             .mapInArrow(_digests, "doc_id long, digest binary"))
 
 

@@ -195,3 +195,13 @@ def test_pipeline_keeps_texts_without_labels(spark):
     rows = [(1, "some words", None, "x"), (2, "12 !", None, "x"), (3, None, None, "x"), (4, "Ünï", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    texts = {"a": sentence(1, 60), "b": sentence(2, 60), "c": sentence(3, 60), "d": sentence(4, 60)}
+    rows = [(1, "a"), (2, "a"), (2, "a"), (2, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (3, "d"), (3, "d")]
+    docs = spark.createDataFrame([(i, texts[t], t) for i, t in rows], "doc_id long, text string, lang string")
+    for stage, first in ((corpus_pipeline.drop_equal_texts, 2), (corpus_pipeline.drop_similar_texts, 1)):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert sorted((r.lang, r.doc_id) for r in found.collect()) == [("a", first), ("b", None), ("c", None), ("d", 3)]
