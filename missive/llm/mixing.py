@@ -86,14 +86,14 @@ def schedule_slots(sources: DataFrame) -> DataFrame:
         "slot", "source_no", F.col("before").alias("block"))
 
 
-def place_documents(docs: DataFrame) -> DataFrame:
+def place_documents(docs: DataFrame, *keys: str) -> DataFrame:
     """Give every document its place in its source's shuffled order.
 
     Returns one row per row of ``docs`` (doc_id, source, text): doc_id, size
-    (words; a null text has none), before (words of the source ahead of it)
-    and the source's columns of :func:`source_targets`.
+    (words; a null text has none), before (words of the source ahead of it),
+    the source's columns of :func:`source_targets` and the columns ``keys`` of ``docs``.
     """
-    sizes = store(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    sizes = store(docs.select("doc_id", "source", *keys, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                               .cast("long").alias("size")), "sizes")
     sources = store(source_targets(sizes), "sources")
     order = F.xxhash64(F.col("doc_id"), F.lit("mix"))
@@ -145,10 +145,12 @@ def words_taken(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mixture, whole and with their columns, repeated as the mixture repeats them.
 
-    A document stays for each time that its first word is taken.  doc_id must be unique.
+    A document stays for each time that its first word is taken.
     """
+    # Rows get a number of their own, as doc_id may be null or repeated; it is stored, as it would change if it was made again.
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     times = F.ceil((F.round("target") - F.col("before")) / F.col("source_size"))
-    copies = (place_documents(docs).where("size > 0 AND before < round(target)")
-              .select("doc_id", F.least(times, F.lit(REPEATS)).cast("int").alias("copies")))
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    copies = (place_documents(rows, "_row").where("size > 0 AND before < round(target)")
+              .select("_row", F.least(times, F.lit(REPEATS)).cast("int").alias("copies")))
+    return (rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*docs.columns))

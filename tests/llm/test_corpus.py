@@ -205,3 +205,9 @@ def test_pipeline_keeps_one_row_of_each_text(spark):
         found = stage(spark, docs, "")
         assert found.columns == docs.columns
         assert sorted((r.lang, r.doc_id) for r in found.collect()) == [("a", first), ("b", None), ("c", None), ("d", 3)]
+
+
+def test_mixture_keeps_rows_without_unique_id(spark):
+    rows = [(None if i % 2 else 7, sentence(i, 40), "s") for i in range(50)]
+    found = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter(map(tuple, found)) == Counter(rows)
