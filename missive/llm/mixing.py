@@ -4,8 +4,9 @@ Each source's documents are put in a steady shuffled order and their words
 laid end to end, cut into blocks of equal size.  The points of a golden-ratio
 sequence fall into the cumulative target shares of the sources, so that every
 stretch of the schedule holds the sources near their shares; the k-th point of
-a source is the slot of its k-th block.  A source whose target exceeds its
-size starts over, up to a limit.
+a source is the slot of its k-th block.  The few slots that a source has beyond
+its target go to the sources that lack some.  Blocks with a slot are taken.  A
+source whose target exceeds its size starts over, up to a limit.
 
 All of it is DataFrame operations.  Running totals are taken in two steps,
 within small buckets and over the buckets' sums, so that no task has to order
@@ -71,8 +72,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
 
 
 def schedule_slots(sources: DataFrame) -> DataFrame:
-    """Slots of the schedule: slot, source_no and block, the number of earlier slots of the source."""
-    needed = sources.agg(F.sum(F.ceil(F.col("target") / BLOCK))).first()[0] or 0
+    """Slots of the schedule, one for each block up to the targets: slot, source_no and block."""
+    sources = sources.withColumn("blocks", F.ceil(F.round("target") / BLOCK))
+    needed = sources.agg(F.sum("blocks")).first()[0] or 0
     point = F.col("slot") % (1 << 30) * _GOLDEN % _RANGE / _RANGE
     slots = (sources.sparkSession.range(needed).withColumnRenamed("id", "slot").withColumn("point", point)
              .withColumn("cell", F.floor(F.col("point") * CELLS)))
@@ -82,8 +84,17 @@ def schedule_slots(sources: DataFrame) -> DataFrame:
         "source_no", "from_share", "to_share", F.explode(F.sequence(cell("from_share"), cell("to_share"))).alias("cell"))
     found = (slots.join(spans, "cell").where("point >= from_share AND point < to_share")
              .select("slot", "source_no", F.lit(1).alias("one"), F.floor(F.col("slot") / BUCKET).alias("bucket")))
-    return _before(found, "one", ["source_no"], "bucket", ["slot"]).select(
-        "slot", "source_no", F.col("before").alias("block"))
+    found = store(_before(found, "one", ["source_no"], "bucket", ["slot"]).join(sources.select("source_no", "blocks"), "source_no")
+                  .select("slot", "source_no", F.col("before").alias("block"), "blocks"), "slots")
+    used = found.where("block < blocks").select("slot", "source_no", "block")
+    # As many slots are left over as blocks lack one, a few for each source.
+    counts = used.groupBy("source_no").agg(F.count("*").alias("n"))
+    lacking = (sources.join(counts, "source_no", "left").withColumn("n", F.coalesce("n", F.lit(0))).where("n < blocks")
+               .select("source_no", F.explode(F.sequence("n", F.col("blocks") - 1)).alias("block")))
+    number = lambda *by: F.row_number().over(Window.orderBy(*by)).alias("number")
+    spare = found.where("block >= blocks").select("slot", number("slot"))
+    return used.union(spare.join(lacking.select("source_no", "block", number("block", "source_no")), "number")
+                      .select("slot", "source_no", "block"))
 
 
 def place_documents(docs: DataFrame, *keys: str) -> DataFrame:
@@ -106,14 +117,13 @@ def place_documents(docs: DataFrame, *keys: str) -> DataFrame:
                  .drop("order", "documents"), "places")
 
 
-def mix_sources(places: DataFrame) -> DataFrame:
-    """The mixture as pieces of documents in schedule order.
+def mix_sources(places: DataFrame, *keys: str) -> DataFrame:
+    """The mixture as pieces of documents, with their slots in the schedule.
 
     ``places`` comes from :func:`place_documents`.  Returns doc_id, source_no,
     before, slot, place (words of the source taken before the piece, repeats
-    counted), start (in the document, in words) and n_words.  Blocks that the
-    schedule has no slot for, a few for each source, come after it: their slot
-    is null.  A piece ends where its document, its block or the target ends.
+    counted), start (in the document, in words), n_words and the columns ``keys``
+    of ``places``.  A piece ends where its document, its block or the target ends.
     """
     spark = places.sparkSession
     sources = store(source_targets(places.select("source", "size")), "sources")
@@ -125,8 +135,8 @@ def mix_sources(places: DataFrame) -> DataFrame:
                                                        F.floor((F.col("stop") - 1) / BLOCK))))
              .withColumn("place", F.greatest("begin", F.col("block") * BLOCK))
              .withColumn("n_words", F.least(F.col("stop"), (F.col("block") + 1) * BLOCK) - F.col("place")))
-    return (parts.join(schedule_slots(sources), ["source_no", "block"], "left")
-            .select("doc_id", "source_no", "before", "slot", "place", (F.col("place") - F.col("begin")).alias("start"), "n_words"))
+    return (parts.join(schedule_slots(sources), ["source_no", "block"])
+            .select(*keys, "doc_id", "source_no", "before", "slot", "place", (F.col("place") - F.col("begin")).alias("start"), "n_words"))
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
@@ -145,12 +155,9 @@ def words_taken(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mixture, whole and with their columns, repeated as the mixture repeats them.
 
-    A document stays for each time that its first word is taken.
+    A document stays for each time that its first word is taken, in the order of the schedule.
     """
     # Rows get a number of their own, as doc_id may be null or repeated; it is stored, as it would change if it was made again.
     rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    times = F.ceil((F.round("target") - F.col("before")) / F.col("source_size"))
-    copies = (place_documents(rows, "_row").where("size > 0 AND before < round(target)")
-              .select("_row", F.least(times, F.lit(REPEATS)).cast("int").alias("copies")))
-    return (rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    begins = mix_sources(place_documents(rows, "_row"), "_row").where("start = 0").select("_row", "slot", "place")
+    return rows.join(begins, "_row").orderBy("slot", "place").select(*docs.columns)

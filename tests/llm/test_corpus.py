@@ -211,3 +211,12 @@ def test_mixture_keeps_rows_without_unique_id(spark):
     rows = [(None if i % 2 else 7, sentence(i, 40), "s") for i in range(50)]
     found = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert Counter(map(tuple, found)) == Counter(rows)
+
+
+def test_mixture_interleaves_sources(spark):
+    rows = [(i, "w " * 500, f"s{i % 3}") for i in range(3000)]
+    found = [r.source for r in mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    whole = Counter(found)
+    for start in range(0, len(found) - 300, 300):
+        part = Counter(found[start:start + 300])
+        assert all(abs(part[s] / 300 - n / len(found)) < 0.1 for s, n in whole.items())
