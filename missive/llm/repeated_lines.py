@@ -1,10 +1,10 @@
 """Removal of runs of lines that stand in an earlier document as well.
 
-Lines are hashed.  Of every RUN lines in a row the one with the smallest hash
-is a fingerprint (winnowing), so that two documents with an equal run of that
-length share one.  The positions of fingerprints that occur more than once are
-extended both ways, to all runs that hold them.  Each run's first occurrence
-stays and its lines go everywhere else; longer matches are unions of such runs.
+Lines are hashed.  Every run of RUN lines is listed under the line with its
+smallest hash, its fingerprint, so that equal runs share one.  Runs whose
+fingerprint occurs once are left out, the others are grouped by the hash of the
+whole run.  Each run's first occurrence stays and its lines go everywhere else;
+longer matches are unions of such runs.
 """
 
 from __future__ import annotations
