@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from missive.llm import languages, mixing
 from missive.llm.chats import render_chats
+from missive.llm.chosen_paths import near_copies as connect_near_copies
 from missive.llm.equal_texts import equal_texts
 from missive.llm.main_text import main_texts
 from missive.llm.packing import pack_texts
@@ -38,6 +39,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_texts(read_table(spark, tables_dir, "documents"))
 
 
+def kept_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of closer copies, by three-word shingles, and whether it is the one to keep."""
+    return connect_near_copies(read_table(spark, tables_dir, "documents"))
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and list them from these, with a checksum of their ids."""
     folder = fresh_dir(spark, "token-files")

@@ -1,70 +1,31 @@
 """Similarity join of texts on word shingles.
 
 Two texts are linked when the Jaccard similarity of their sets of five-word
-shingles is 0.75 or more.  No step pairs all texts:
-
-1. Every text gives its set's size, a bitmap of hashed shingles and 36 tile
-   keys, each made of three minima of the hashed set.  Two linked texts
-   share no tile with a probability below 3e-9 (at similarity 0.75; far less
-   above).  Texts with equal sets go on as one.
-2. In each tile, every text is compared with the tile's first text.  In a
-   tile of near copies that links almost all of them in linear work.
-3. Texts that aren't connected to their tile's first text by now are compared
-   with all others of the tile, ordered by size: only pairs that aren't
-   connected and whose sizes allow a link are looked at, and the bit counts of
-   their bitmaps bound the overlap from above.  Large tiles are dealt out as
-   blocks.  This is done twice.  At first only the likeliest pair of any two
-   groups goes on, which connects most groups; then every pair that is left.
-4. What passes the bound is decided by intersecting the sorted shingle arrays.
+shingles is 0.75 or more.  Every text gives its set's size, a bitmap of hashed
+shingles and 36 tile keys, each made of three minima of the hashed set.  Two
+linked texts share no tile with a probability below 3e-9 (at similarity 0.75;
+far less above).  Texts with equal sets go on as one.  Within the tiles,
+:mod:`missive.llm.set_links` compares texts by size bands and bitmaps and
+decides by their whole shingle sets.
 """
 
 from __future__ import annotations
 
-import functools
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.words import in_chunks, mix, powers, read_words, text_chunks, windows
-from missive.llm.work import store
-from missive.operators.graph import connected_components
+from missive.llm.set_links import connect_sets, distinct_sets, sign_texts
+from missive.llm.words import mix
 
 SHINGLE = 5
 # A link needs 100 * intersection >= 75 * union.
 PERCENT = 75
 BANDS, ROWS = 36, 3
-BITS = 1024
-BLOCK = 2048
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _BAND = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
-_SIGNATURES = ("doc_id long, n_shingles long, set_key binary, bitmap binary, tiles array<long>")
-
-
-def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text.
-
-    A text of fewer than five words has one shingle, all its words; a text
-    without words has none.  A-Z count as a-z.
-    """
-    for part in in_chunks(texts):
-        words = read_words(texts[part], fold_case=True)
-        hashes, begins = windows(words, SHINGLE)
-        bounds = np.searchsorted(begins, words.first)
-        for i, n in enumerate(words.counts):
-            if n >= SHINGLE:
-                yield np.unique(hashes[bounds[i]:bounds[i + 1]])
-            elif n:
-                own = words.hash[words.first[i]:words.first[i + 1]]
-                yield mix((own * powers(n + 1)[1:]).sum(keepdims=True) + np.uint64(n))
-            else:
-                yield np.zeros(0, np.uint64)
-
 
 def _tiles(shingles: np.ndarray) -> np.ndarray:
     high = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -74,159 +35,6 @@ def _tiles(shingles: np.ndarray) -> np.ndarray:
     return mix(mix(mix(rows[:, 0] ^ _BAND) ^ rows[:, 1]) ^ rows[:, 2]).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_chunks(batches):
-        sizes, keys, bitmaps, tiles = [], [], [], []
-        for shingles in shingle_sets(texts):
-            sizes.append(len(shingles))
-            if not len(shingles):
-                keys.append(None)
-                bitmaps.append(None)
-                tiles.append(None)
-                continue
-            bits = np.zeros(BITS, bool)
-            bits[shingles % np.uint64(BITS)] = True
-            keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            bitmaps.append(np.packbits(bits).tobytes())
-            tiles.append(_tiles(shingles))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-             pa.array(bitmaps, pa.binary()), pa.array(tiles, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_key", "bitmap", "tiles"])
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_chunks(batches):
-        sets = [s.tobytes() for s in shingle_sets(texts)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())],
-                                         names=["doc_id", "shingles"])
-
-
-def _enough(overlap, size, other):
-    """Whether an overlap of two sets of these sizes makes a link."""
-    return (100 + PERCENT) * overlap >= PERCENT * (size + other)
-
-
-def _bitmaps(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
-
-
-def _overlap_bound(size, bits, other_size, other_bits):
-    """At most so many shingles are in both sets.
-
-    Every bit that only one bitmap has set stands for at least one shingle
-    that only this set has.
-    """
-    own = np.bitwise_count(bits & ~other_bits).sum(axis=-1, dtype=np.int64)
-    other = np.bitwise_count(other_bits & ~bits).sum(axis=-1, dtype=np.int64)
-    return np.minimum(size - own, other_size - other)
-
-
-def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            size, other = (batch[c].to_numpy() for c in ("n_a", "n_b"))
-            bound = _overlap_bound(size, _bitmaps(batch["bits_a"]), other, _bitmaps(batch["bits_b"]))
-            yield batch.select(["a", "b"]).filter(pa.array(_enough(bound, size, other)))
-
-
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for one, two in zip(batch["set_a"], batch["set_b"]):
-            x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, two))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(bool(_enough(both, len(x), len(y))))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _tile_pairs(doc, size, group, linked, bits) -> Iterator[np.ndarray]:
-    """Pairs of a tile, ordered by size, that are in different groups and may be similar.
-
-    A row for each pair: doc_ids, groups, and the bound as a share of both sizes.
-    """
-    least = np.searchsorted(size, -(-size * PERCENT // 100))
-    most = np.searchsorted(size, size * 100 // PERCENT, side="right")
-    for i in np.flatnonzero(~linked):
-        band = slice(least[i], most[i])
-        others = np.flatnonzero((group[band] != group[i]) & (linked[band] | (doc[band] > doc[i]))) + band.start
-        bound = _overlap_bound(size[i], bits[i], size[others], bits[others])
-        near = _enough(bound, size[i], size[others])
-        others, share = others[near], bound[near] * 1_000_000 // (size[i] + size[others[near]])
-        yield np.stack([np.full(len(others), doc[i]), doc[others], np.full(len(others), group[i]), group[others], share])
-
-
-def _likeliest(pairs: np.ndarray) -> np.ndarray:
-    """Of the pairs between any two groups, the one with the greatest bound."""
-    pairs = pairs[:, np.argsort(-pairs[4], kind="stable")]
-    return pairs[:, np.unique(np.sort(pairs[2:4], axis=0), axis=1, return_index=True)[1]]
-
-
-def _compare_tiles(batches: Iterator[pa.RecordBatch], all_pairs: bool) -> Iterator[pa.RecordBatch]:
-    """Compare the texts of each tile; the rows come sorted by tile and size."""
-    def compared(rows: pa.Table) -> pa.RecordBatch:
-        tile = np.stack([rows[c].to_numpy() for c in ("tile", "g", "r")])
-        columns = [rows[c].to_numpy() for c in ("doc_id", "n_shingles", "group", "linked")]
-        columns.append(_bitmaps(rows["bitmap"]))
-        cuts = np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1
-        found = [np.zeros((5, 0), np.int64)]
-        for begin, end in zip([0, *cuts], [*cuts, rows.num_rows]):
-            own = np.concatenate([found[0], *_tile_pairs(*(column[begin:end] for column in columns))], axis=1)
-            if own.size:
-                found.append(own if all_pairs else _likeliest(own))
-        pairs = np.unique(np.sort(np.concatenate(found, axis=1)[:2], axis=0), axis=1)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), names=["a", "b"])
-
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        held = pa.concat_tables([held, rows]) if held else rows
-        tile = np.stack([held[c].to_numpy() for c in ("tile", "g", "r")])
-        whole = np.flatnonzero((tile != tile[:, -1:]).any(axis=0))
-        if len(whole):  # the last tile may go on in the next batch
-            yield compared(held.slice(0, whole[-1] + 1))
-            held = held.slice(whole[-1] + 1)
-    if held:
-        yield compared(held)
-
-
-def _blocks(n: str):
-    return F.ceil(F.col(n) / BLOCK).cast("int")
-
-
-def _unlinked_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Rows of the tiles in which some text isn't connected to the first one.
-
-    A tile's connected texts are dealt into blocks g, the others into blocks r.
-    Every r meets every g and every other r.
-    """
-    own, first = components.toDF("doc_id", "group"), components.toDF("hub", "hub_group")
-    members = (members.join(own, "doc_id", "left").join(first, "hub", "left")
-               .select("tile", "doc_id", F.coalesce("group", "doc_id").alias("group"),
-                       F.coalesce("hub_group", "hub").alias("hub_group"))
-               .withColumn("linked", F.col("group") == F.col("hub_group")))
-    members = store(members.drop("hub_group"), "tile-members")
-    sizes = members.groupBy("tile").agg(F.count_if("linked").alias("n_linked"),
-                                        F.count_if(~F.col("linked")).alias("n_rest"))
-    sizes = store(sizes.where("n_rest > 0").select("tile", _blocks("n_linked").alias("gs"),
-                                                   _blocks("n_rest").alias("rs")), "tile-sizes")
-    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("linked"), F.col("gs")).otherwise(F.col("rs"))).cast("int")
-    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    cell = lambda g, r: F.struct(g.cast("int").alias("g"), r.cast("int").alias("r"))
-    cells = F.when(F.col("linked"), F.transform(upto("rs"), lambda r: cell(F.col("own"), r))).otherwise(
-        F.concat(F.transform(upto("gs"), lambda g: cell(g, F.col("own"))),
-                 F.transform(F.filter(upto("rs"), lambda r: r != F.col("own")),
-                             lambda r: cell(-1 - F.least(r, F.col("own")), F.greatest(r, F.col("own"))))))
-    return (members.join(sizes, "tile").withColumn("own", own)
-            .select("tile", "doc_id", "group", "linked", F.inline(cells)))
-
-
-def _decided(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
-    return store(pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-                 .mapInArrow(_linked, "a long, b long"), "links")
-
-
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Group the texts of ``docs`` (doc_id, text) by links of similarity 0.75.
 
@@ -237,37 +45,6 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     gets its equals' component and never names one.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    signed = store(docs.mapInArrow(_signatures, _SIGNATURES), "signatures")
-    first = F.min(F.struct("doc_id", "n_shingles", "bitmap", "tiles"))
-    distinct = store(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
-                     .agg(first.alias("first"), F.count("*").alias("copies"))
-                     .select("set_key", "copies", "first.*"), "distinct-sets")
-
-    tiles = distinct.select("doc_id", F.explode("tiles").alias("tile"))
-    hubs = store(tiles.groupBy("tile").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
-                 .where("n > 1").select("tile", "hub"), "tiles")
-    members = store(tiles.join(hubs, "tile"), "members")
-
-    traits = distinct.select("doc_id", "n_shingles", "bitmap")
-    stars = members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = store(stars.join(traits.toDF("b", "n_b", "bits_b"), "b").join(traits.toDF("a", "n_a", "bits_a"), "a")
-                  .mapInArrow(_possible, "a long, b long"), "star-pairs")
-    sets = store(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                 .dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles binary"), "sets")
-    links = _decided(stars, sets)
-
-    components = store(connected_components(links.toDF("u", "v")), "connected")
-    for all_pairs in (False, True):
-        compare = functools.partial(_compare_tiles, all_pairs=all_pairs)
-        pairs = (_unlinked_tiles(members, components).join(traits, "doc_id").repartition("tile", "g", "r")
-                 .sortWithinPartitions("tile", "g", "r", "n_shingles").mapInArrow(compare, "a long, b long"))
-        links = _decided(store(pairs.distinct(), "tile-pairs"), sets)
-        known = components.where("node != component").select("component", "node")
-        components = store(connected_components(known.union(links).toDF("u", "v")), "connected")
-
-    named = (distinct.select("set_key", "copies", "doc_id")
-             .join(components.toDF("doc_id", "component_id"), "doc_id", "left")
-             .where("copies > 1 OR component_id IS NOT NULL")
-             .select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")))
-    return (signed.select("doc_id", "n_shingles", "set_key").join(store(named, "components"), "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    signed = sign_texts(docs, SHINGLE, _tiles, "tiles")
+    distinct = distinct_sets(signed)
+    return connect_sets(docs, SHINGLE, PERCENT, signed, distinct, distinct.select("node", F.explode("tiles").alias("tile")))
