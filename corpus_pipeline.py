@@ -9,6 +9,7 @@ written between stages, so that a lost executor repeats part of one stage only.
 
 from __future__ import annotations
 
+import functools
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,29 @@ from missive.sources.tables import read_table
 LEAST_SCORE = 0.3
 
 
+# What the operators read of a document.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def keeps_columns(stage):
+    """A stage whose result has all columns of its input, whatever they are called.
+
+    The operators add columns of their own on the way.  So the columns that they
+    don't read travel as one, and none of them can meet another of its name.
+    """
+    @functools.wraps(stage)
+    def kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        rest = [name for name in docs.columns if name not in READ]
+        if not rest:
+            return stage(spark, docs, tables_dir)
+        quoted = {name: f"`{name.replace('`', '``')}`" for name in rest}
+        packed = docs.select(*(name for name in READ if name in docs.columns), F.struct(*quoted.values()).alias("other_columns"))
+        return stage(spark, packed, tables_dir).select(
+            *(F.col(f"other_columns.{quoted[name]}").alias(name) if name in quoted else name for name in docs.columns))
+    return kept
+
+
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or with no likely language.
 
@@ -40,6 +64,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return labelled.where(F.col("lang_pred") != languages.UNDETERMINED).where(F.col("score") >= LEAST_SCORE).select(*docs.columns)
 
 
+@keeps_columns
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts, keep one row, with the largest doc_id."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("number")
@@ -50,6 +75,7 @@ def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
             .join(kept, ["digest", "number"], "left_semi").select(*docs.columns))
 
 
+@keeps_columns
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies, keep one row, with the smallest doc_id.
 
@@ -62,6 +88,7 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return numbered.join(kept, "number", "left_semi").dropDuplicates(["number", "text"]).select(*docs.columns)
 
 
+@keeps_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources come near their target weights."""
     return mixed_documents(docs)
