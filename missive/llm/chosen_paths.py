@@ -62,14 +62,15 @@ def _branch(levels: int):
             for _ in range(levels):
                 nodes = _children(nodes, tokens)
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(list(nodes.view(np.int64)), pa.list_(pa.int64()))], names=["node", "tiles"])
+                [batch["node"], batch["doc_id"], pa.array(list(nodes.view(np.int64)), pa.list_(pa.int64()))],
+                names=["node", "doc_id", "tiles"])
     return branch
 
 
 def _go_on(rows: DataFrame, levels: int) -> DataFrame:
-    """The nodes that texts come to after some more levels, as rows (node, tile)."""
-    return (rows.select("node", "tokens", "tiles").mapInArrow(_branch(levels), "node long, tiles array<long>")
-            .select("node", F.explode("tiles").alias("tile")).distinct())
+    """The nodes that texts come to after some more levels, as rows (node, doc_id, tile)."""
+    return (rows.select("node", "doc_id", "tokens", "tiles").mapInArrow(_branch(levels), "node long, doc_id long, tiles array<long>")
+            .select("node", "doc_id", F.explode(F.array_distinct("tiles")).alias("tile")))
 
 
 def _split_large(distinct: DataFrame):
@@ -86,11 +87,11 @@ def _split_large(distinct: DataFrame):
                 break
             small.append(members.join(sizes.where(pairs <= BLOCK * BLOCK), "tile", "left_semi"))
             at = members.join(large, "tile", "left_semi")
-            children = (_go_on(at.select("node", F.array("tile").alias("tiles")).join(distinct.select("node", "tokens"), "node"), 1)
-                        .join(at.select("node", "group").distinct(), "node"))
-            hubs = (children.groupBy("tile").agg(F.min(F.struct("node", "group")).alias("first"), F.count("*").alias("n"))
+            children = (_go_on(at.select("node", F.array("tile").alias("tiles")).join(distinct.select("node", "doc_id", "tokens"), "node"), 1)
+                        .distinct().join(at.select("node", "group").distinct(), "node"))
+            hubs = (children.groupBy("tile").agg(F.min(F.struct("doc_id", "node", "group")).alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("tile", F.col("first.node").alias("hub"), F.col("first.group").alias("hub_group")))
-            members = store(children.join(hubs, "tile"), "child-nodes")
+            members = store(children.drop("doc_id").join(hubs, "tile"), "child-nodes")
         return functools.reduce(DataFrame.unionByName, small)
     return narrow
 
@@ -109,6 +110,6 @@ def near_copies(docs: DataFrame) -> DataFrame:
     signed = sign_texts(docs, SHINGLE, _minwise_tokens, "tokens")
     distinct = distinct_sets(signed)
     roots = F.array(*[F.lit(tree) for tree in range(1, TREES + 1)]).cast("array<long>")
-    tiles = _go_on(distinct.select("node", "tokens", roots.alias("tiles")), LEVELS)
+    tiles = _go_on(distinct.select("node", "doc_id", "tokens", roots.alias("tiles")), LEVELS)
     return (connect_sets(docs, SHINGLE, PERCENT, signed, distinct, tiles, _split_large(distinct))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))

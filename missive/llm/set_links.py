@@ -10,8 +10,8 @@ ever listing all pairs of a group:
    with all others of the group, ordered by size: only pairs that aren't
    connected and whose sizes allow a link are looked at, and the bit counts of
    their bitmaps bound the overlap from above.  Large groups are dealt out as
-   blocks.  This is done twice.  At first only the likeliest pair of any two
-   components goes on, which connects most of them; then every pair that is left.
+   blocks.  This is done twice.  At first only the likeliest partner of each text
+   goes on, which connects most of them; then every pair that is left.
 3. What passes the bound is decided by intersecting the sorted shingle arrays.
 
 Later rounds see only components that are still apart, not the links known before.
@@ -156,9 +156,10 @@ def _tile_pairs(node, size, group, linked, bits, percent) -> np.ndarray:
 
 
 def _likeliest(pairs: np.ndarray) -> np.ndarray:
-    """Of the pairs between any two components, the one with the greatest bound."""
+    """Of the pairs of each text, the one with the greatest bound."""
     pairs = pairs[:, np.argsort(-pairs[4], kind="stable")]
-    return pairs[:, np.unique(np.sort(pairs[2:4], axis=0), axis=1, return_index=True)[1]]
+    _, first = np.unique(pairs[:2].T.ravel(), return_index=True)
+    return pairs[:, np.unique(first // 2)]
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], all_pairs: bool, percent: int) -> Iterator[pa.RecordBatch]:
@@ -226,10 +227,13 @@ def moved(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
 
 
 def with_first(tiles: DataFrame) -> DataFrame:
-    """The members of all tiles that have several, with the tile's first text as ``hub``."""
-    hubs = store(tiles.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
+    """The members of all tiles that have several, with the text of the smallest doc_id as ``hub``.
+
+    Copies tend to come after what they copy, so that text is like most of the others.
+    """
+    hubs = store(tiles.groupBy("tile").agg(F.min_by("node", "doc_id").alias("hub"), F.count("*").alias("n"))
                  .where("n > 1").select("tile", "hub"), "tiles")
-    return tiles.join(hubs, "tile")
+    return tiles.drop("doc_id").join(hubs, "tile")
 
 
 def open_tiles(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -243,7 +247,7 @@ def connect_sets(docs: DataFrame, shingle: int, percent: int, signed: DataFrame,
                  narrow: Callable[[DataFrame], DataFrame] = lambda members: members) -> DataFrame:
     """Find the components of texts by links between those that share a tile.
 
-    ``tiles`` (tile, node) says which distinct sets meet.  ``narrow`` may split
+    ``tiles`` (tile, node, doc_id) says which distinct sets meet.  ``narrow`` may split
     tiles further once near copies are connected.  Returns one row per row of
     ``signed``: doc_id, n_shingles and component_id, the smallest doc_id that
     links lead to.

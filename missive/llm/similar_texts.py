@@ -47,4 +47,4 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     signed = sign_texts(docs, SHINGLE, _tiles, "tiles")
     distinct = distinct_sets(signed)
-    return connect_sets(docs, SHINGLE, PERCENT, signed, distinct, distinct.select("node", F.explode("tiles").alias("tile")))
+    return connect_sets(docs, SHINGLE, PERCENT, signed, distinct, distinct.select("node", "doc_id", F.explode("tiles").alias("tile")))
