@@ -27,6 +27,8 @@ JOBS: dict[str, Job] = {
     "new_senders_per_month": activity.new_senders_per_month,
     "sender_retention": activity.sender_retention,
     "approx_distinct_senders": activity.approx_distinct_senders,
+    "mail_send_times": activity.mail_send_times,
+    "activity_report": activity.activity_report,
     "sender_identities": people.sender_identities,
     "public_archive": people.public_archive,
     # Reply graph
@@ -43,6 +45,8 @@ JOBS: dict[str, Job] = {
     "reply_components": replies.reply_components,
     "address_pagerank": replies.address_pagerank,
     "reply_triangles": replies.reply_triangles,
+    "reply_communities": replies.reply_communities,
+    "reply_cores": replies.reply_cores,
     # Threads, versions and duplicates
     "upsert_mail_store": threads.upsert_mail_store,
     "thread_roots": threads.thread_roots,
@@ -55,6 +59,10 @@ JOBS: dict[str, Job] = {
     "duplicate_message_ids": threads.duplicate_message_ids,
     "list_response_times": threads.list_response_times,
     "rejoin_threads": threads.rejoin_threads,
+    "thread_reading_order": threads.thread_reading_order,
+    "quote_sources": threads.quote_sources,
+    "peak_open_threads": threads.peak_open_threads,
+    "vote_turnout": threads.vote_turnout,
     "exact_duplicate_bodies": threads.exact_duplicate_bodies,
     # Terms
     "tf_idf": terms.tf_idf,
@@ -99,6 +107,8 @@ JOBS: dict[str, Job] = {
     "stream_mail_count": streams.stream_mail_count,
     "stream_reply_graph": streams.stream_reply_graph,
     "stream_archive_parse": streams.stream_archive_parse,
+    "stream_unanswered_alerts": streams.stream_unanswered_alerts,
+    "stream_topic_labels": streams.stream_topic_labels,
 }
 
 # Jobs whose result is written as text lines.

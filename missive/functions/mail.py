@@ -117,3 +117,37 @@ def month_folder(month: str = "month") -> Column:
     parts = F.split(F.col(month), "-")
     padded = F.concat_ws("-", F.get(parts, 0), F.lpad(F.get(parts, 1), 2, "0"))
     return F.when(F.col(month).rlike("^[0-9]{4}-(0?[1-9]|1[0-2])$"), padded).otherwise("other")
+
+
+_MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+# Year, month, day, hour, minute, second of the forms that mail programs write.
+_FORMS = (
+    r"^(\d{4})-(\d\d?)-(\d\d?)-(\d\d?):(\d\d):(\d\d)\z",
+    r"^(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d):(\d\d)Z\z",
+    r"^(\d{4})-(\d\d)-(\d\d)()()()\z",
+)
+_NAMED_FORM = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d\d) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{4}) "
+               r"(\d\d):(\d\d):(\d\d) ([+-])(\d\d)(\d\d)\z")
+
+
+def sent_time(sent_at: Column | str) -> tuple[Column, Column]:
+    """A written send time in UTC, and whether it names its zone.
+
+    Read are ``2016-01-05-09:12:44`` (month, day and hour may have one digit),
+    ``2016-01-05T09:12:44Z``, ``2016-01-05`` and ``Tue, 05 Jan 2016 09:12:44
+    -0800``.  A time without zone is taken as UTC.  Other texts, and dates and
+    times that don't exist, give null and false.
+    """
+    c = _col(sent_at)
+
+    def moment(parts: list[Column]) -> Column:
+        parts = [F.when(part == "", 0).otherwise(part.try_cast("int")) for part in parts]
+        return F.when(parts[5] < 60, F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")))
+
+    named = [F.regexp_extract(c, _NAMED_FORM, i) for i in range(1, 10)]
+    month = ((F.instr(F.lit(_MONTHS), named[1]) + 2) / 3).cast("int").cast("string")
+    offset = (named[7].try_cast("int") * 60 + named[8].try_cast("int")) * F.when(named[6] == "-", -1).otherwise(1)
+    zoned = F.timestamp_add("MINUTE", -offset, moment([named[2], month, named[0], *named[3:6]]))
+    plain = [F.when(c.rlike(form), moment([F.regexp_extract(c, form, i) for i in range(1, 7)])) for form in _FORMS]
+    time = F.coalesce(*plain, F.when(c.rlike(_NAMED_FORM), zoned))
+    return time, F.coalesce(time.isNotNull() & (c.endswith("Z") | c.rlike(_NAMED_FORM)), F.lit(False))

@@ -21,11 +21,11 @@ round only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from missive.operators.hot_keys import with_group_value
-from missive.session import work_root
+from missive.session import work_root, written
 
 
 def undirected_edges(edges: DataFrame, src: str = "replier", dst: str = "author") -> DataFrame:
@@ -167,3 +167,28 @@ def triangles(edges: DataFrame) -> DataFrame:
     return (degree.join(corners, "node", "left")
             .select(F.col("node").alias("address"), "degree",
                     F.coalesce("triangles", F.lit(0).cast("bigint")).alias("triangles")))
+
+
+def cores(edges: DataFrame, src: str = "replier", dst: str = "author") -> DataFrame:
+    """Per node with a neighbour: its neighbours (n_partners) and its core number.
+
+    The core number is the largest k for which a node belongs to a set whose
+    members each have k neighbours within it.  Every node begins with its degree
+    and takes the h-index of its neighbours' numbers again and again, which ends at
+    the core numbers (Lü et al., "The H-index of a network node", 2016).  Neighbours
+    are counted by their number first, and there are few different numbers, so a hub
+    is never gathered.
+    """
+    pairs = undirected_edges(edges, src, dst)
+    pairs = written(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))), "core-edges")
+    state = written(pairs.groupBy(F.col("u").alias("node")).agg(F.count("*").alias("core")), "cores")
+    partners = state.withColumnRenamed("core", "n_partners")
+    at_least = Window.partitionBy("u").orderBy(F.desc("core"))
+    while True:
+        index = (pairs.join(state.withColumnRenamed("node", "v"), "v").groupBy("u", "core").agg(F.count("*").alias("n"))
+                 .withColumn("n", F.sum("n").over(at_least)).groupBy(F.col("u").alias("node")).agg(F.max(F.least("n", "core")).alias("lower")))
+        after = written(state.join(index, "node").select("node", F.least("core", "lower").alias("core"), (F.col("lower") < F.col("core")).alias("moved")), "cores")
+        state = after.select("node", "core")
+        if after.where("moved").isEmpty():
+            break
+    return partners.join(state, "node").select(F.col("node").alias("address"), "n_partners", "core")

@@ -101,6 +101,31 @@ def topic_classifier(mails: DataFrame, labels: DataFrame, folds: int = 5,
     return result
 
 
+def record_tokens(records: DataFrame) -> DataFrame:
+    """``records`` with tokens of a mail's own subject, text and list, for jobs that see one mail at a time."""
+    tokens = F.concat(_kept_terms(F.coalesce("subject", F.lit("")), "s_"), _kept_terms(own_text("body")),
+                      F.array(F.concat(F.lit("list_"), F.coalesce(F.col("list_id").cast("string"), F.lit("")))))
+    return records.withColumn("tokens", tokens)
+
+
+def fit_record_labeller(mails: DataFrame, labels: DataFrame, model_path: str) -> None:
+    """Learn topics from the labelled mails, by what each mail holds itself, and save the model."""
+    wanted = resolve_labels(labels).select("message_id", (F.array_position(F.array(*map(F.lit, TOPICS)), F.col("category")) - 1)
+                                           .cast("double").alias("label")).where("label >= 0")
+    rows = record_tokens(latest_versions(mails, columns=("subject", "body", "list_id"))).join(wanted, "message_id").select("tokens", "label").checkpoint()
+    if rows.isEmpty():
+        raise ValueError("no labelled mail to learn topics from")
+    stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES),
+              NaiveBayes(modelType="multinomial", smoothing=0.5)]
+    Pipeline(stages=stages).fit(rows).write().overwrite().save(model_path)
+
+
+def label_records(records: DataFrame, model: PipelineModel) -> DataFrame:
+    """``records`` with the ``category`` that a model of :func:`fit_record_labeller` gives each."""
+    category = F.element_at(F.array(*map(F.lit, TOPICS)), F.col("prediction").cast("int") + 1)
+    return model.transform(record_tokens(records)).select(*records.columns, category.alias("category"))
+
+
 def load_topic_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from missive.functions.mail import CONTROL_AND_SPACE, address_of, fold_case, is_reply, month_of, send_seconds
 from missive.operators.replies import median_latency
 from missive.operators.store import latest_versions
-from missive.session import work_root
+from missive.session import work_root, written
 
 
 def thread_roots(mails: DataFrame, max_rounds: int = 64,
@@ -31,17 +31,19 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64,
     reply_to) when the caller needs them for other columns too, so that the
     archive is reduced to one row per id only once.
     """
-    spark = mails.sparkSession
-    work_root(spark)
+    work_root(mails.sparkSession)
     if latest is None:
         latest = latest_versions(mails, columns=("reply_to",))
     latest = latest.select("message_id", "reply_to")
     ids = latest.select(F.col("message_id").alias("target"), F.lit(True).alias("exists"))
-    links = (latest.join(ids, latest.reply_to == ids.target, "left")
-             .select("message_id", "reply_to", F.coalesce("exists", F.lit(False)).alias("exists")))
+    # Thread starts all name the same parent, none, so they stay out of the join.
     start = ~is_reply("reply_to")
+    replies = latest.where(is_reply("reply_to"))
+    links = (replies.join(ids, F.col("reply_to") == F.col("target"), "left")
+             .select("message_id", "reply_to", F.coalesce("exists", F.lit(False)).alias("exists"))
+             .unionByName(latest.where(start).withColumn("exists", F.lit(False))))
     # done rows carry their answer; pending rows carry a pointer and the hops to it.
-    state = links.select(
+    state = written(links.select(
         "message_id",
         F.when(start | ~F.col("exists"), F.lit(True)).otherwise(F.lit(False)).alias("done"),
         F.when(start | ~F.col("exists"), F.col("message_id")).alias("root_id"),
@@ -49,7 +51,7 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64,
         (~start & ~F.col("exists")).alias("orphan"),
         F.when(~start & F.col("exists"), F.col("reply_to")).alias("ptr"),
         F.when(~start & F.col("exists"), F.lit(1)).alias("hops"),
-    ).checkpoint()
+    ), "thread-links")
     # Resolved mails are written once and kept as read-only pieces; each round
     # writes only the mails that were still pending when it started.
     resolved = [state.where(F.col("done"))]
@@ -63,7 +65,7 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64,
                                F.col("root_id").alias("t_root"), F.col("depth").alias("t_depth"),
                                F.col("orphan").alias("t_orphan"), F.col("ptr").alias("t_ptr"),
                                F.col("hops").alias("t_hops"))
-        moved = pending.join(target, F.col("ptr") == F.col("t_id"), "inner").select(
+        moved = written(pending.join(target, F.col("ptr") == F.col("t_id"), "inner").select(
             "message_id",
             F.col("t_done").alias("done"),
             F.when(F.col("t_done"), F.col("t_root")).alias("root_id"),
@@ -71,7 +73,7 @@ def thread_roots(mails: DataFrame, max_rounds: int = 64,
             F.when(F.col("t_done"), F.col("t_orphan")).otherwise(F.lit(False)).alias("orphan"),
             F.when(~F.col("t_done"), F.col("t_ptr")).alias("ptr"),
             F.when(~F.col("t_done"), F.col("hops") + F.col("t_hops")).alias("hops"),
-        ).checkpoint()
+        ), "thread-links")
         resolved.append(moved.where(F.col("done")))
         pending = moved.where(~F.col("done"))
         still = pending.count()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.functions.mail import address_of, calendar_month
+from missive.functions.mail import address_of, calendar_month, sent_time
 from missive.operators import mails as ops
+from missive.operators import reports
 from missive.operators.sketches import approx_distinct
 from missive.sources.sinks import tuple_text
 from missive.sources.tables import MAIL_ARCHIVE, MAILING_LISTS, read_table
@@ -79,3 +80,14 @@ def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _mails(spark, tables_dir).select(
         calendar_month("archived_at").alias("month"), address_of("sender").alias("address"))
     return approx_distinct(rows, "address", by=["month"], out="n_senders_est")
+
+
+def mail_send_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The send time of every archived record in UTC, from whatever form it was written in."""
+    time, has_zone = sent_time("sent_at")
+    return _mails(spark, tables_dir).select("message_id", "archived_at", "sent_at", time.alias("sent_time"), has_zone.alias("has_zone"))
+
+
+def activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mails, senders and new threads by list, year and month, with all subtotals."""
+    return reports.activity_report(_mails(spark, tables_dir))

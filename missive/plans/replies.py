@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.operators import graph
+from missive.operators import communities, graph
 from missive.operators import replies as ops
 from missive.sources.tables import MAIL_ARCHIVE, read_table
 
@@ -69,3 +69,13 @@ def address_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reply_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.triangles(reply_graph_all(spark, tables_dir))
+
+
+def reply_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of addresses that mostly reply to each other."""
+    return communities.communities(reply_graph_all(spark, tables_dir))
+
+
+def reply_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far into the core of the community each address belongs."""
+    return graph.cores(reply_graph_all(spark, tables_dir))

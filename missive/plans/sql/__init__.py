@@ -8,6 +8,7 @@ files are used to test the Spark plans against an independent engine.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from missive.functions.stop_words import STOP_WORDS
@@ -27,7 +28,9 @@ def load(name: str) -> str:
     for folder in _FOLDERS:
         path = folder / f"{name}.sql"
         if path.exists():
-            return path.read_text().replace(":stop_words", _stop_word_list())
+            sql = path.read_text().replace(":stop_words", _stop_word_list())
+            # :sql(name) stands for the SQL of another job.
+            return re.sub(r":sql\((\w+)\)", lambda found: load(found[1]), sql)
     raise KeyError(name)
 
 

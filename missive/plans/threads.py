@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.operators import duplicates, store, threads
+from missive.operators import duplicates, quotes, reading_order, reports, store, threads
 from missive.sources.tables import MAIL_ARCHIVE, read_table
 
 
@@ -66,3 +66,23 @@ def list_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejoin_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threads by reply links, and by subject where a link was lost."""
     return threads.rejoin_threads(_mails(spark, tables_dir))
+
+
+def thread_reading_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mail's place and depth in its thread, as an archive page shows it."""
+    return reading_order.reading_order(_mails(spark, tables_dir))
+
+
+def quote_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mail that each mail quotes, found by its text."""
+    return quotes.quote_sources(_mails(spark, tables_dir))
+
+
+def peak_open_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most threads that each list had open at once, and when."""
+    return reports.peak_open_threads(_mails(spark, tables_dir))
+
+
+def vote_turnout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vote, the people who took part and those active on its list meanwhile."""
+    return reports.vote_turnout(_mails(spark, tables_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a batch job on this library benefits from: adaptive execution
 # re-plans joins from runtime sizes, splits skewed join partitions (hot
@@ -68,3 +68,16 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the work root for one run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder of the work root and read it back.
+
+    Jobs that go round a loop use this instead of a checkpoint.  A checkpointed
+    table keeps the planner's guess of its size, and each join multiplies such
+    guesses, until planning takes longer than the work.  A written table has its
+    real size.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -31,6 +31,8 @@ STREAM_JOBS = {
     "mail_count": jobs.mail_count_job,
     "reply_graph": jobs.reply_graph_job,
     "archive_parse": jobs.archive_parse_job,
+    "unanswered_alerts": jobs.unanswered_alerts_job,
+    "topic_labels": jobs.topic_labels_job,
 }
 
 
@@ -44,11 +46,14 @@ def main(argv: list[str] | None = None) -> None:
     group.add_argument("--every", default="1 minute", help="micro-batch interval")
     group.add_argument("--available-now", action="store_true",
                        help="process what is there and stop")
+    parser.add_argument("--model", help="folder of the saved topic model, for topic_labels")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"missive-stream-{args.job}", master=args.master)
     trigger = ({"available_now": True} if args.available_now
                else {"available_now": False, "processing_time": args.every})
+    if args.model:
+        trigger["model_path"] = args.model
     query = STREAM_JOBS[args.job](spark, args.tables_dir, args.out_dir, args.checkpoint_dir,
                                   **trigger)
     query.awaitTermination()

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from missive.operators.models import fit_record_labeller
 from missive.session import fresh_dir
-from missive.sources.tables import (ARCHIVE_FILES, LINE_STREAM, MAIL_ARCHIVE,
-                                    read_table_stream)
+from missive.sources.tables import (ARCHIVE_FILES, LINE_STREAM, MAIL_ARCHIVE, MAIL_LABELS,
+                                    read_table, read_table_stream)
+from missive.streaming import alerts
 from missive.streaming import lines as line_ops
 from missive.streaming import mails as mail_ops
 from missive.streaming import words as word_ops
@@ -196,6 +198,20 @@ def archive_parse_job(spark: SparkSession, tables_dir: str, out_dir: str, checkp
                  **trigger)
 
 
+def unanswered_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
+                          **trigger) -> StreamingQuery:
+    mails = read_table_stream(spark, tables_dir, MAIL_ARCHIVE)
+    return write_updates(alerts.unanswered_alerts(mails), out_dir, checkpoint_dir,
+                         output_mode="append", **trigger)
+
+
+def topic_labels_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
+                     model_path: str, **trigger) -> StreamingQuery:
+    """Label the mails of landing archive files with the topic model saved at ``model_path``."""
+    files = read_table_stream(spark, tables_dir, ARCHIVE_FILES)
+    return start(files, checkpoint_dir, sink=mail_ops.topic_sink(model_path, out_dir), **trigger)
+
+
 def stream_mail_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _replay(spark, "stream-mail-ingest", lambda o, c: ingest_job(spark, tables_dir, o, c))
     return spark.read.parquet(out)
@@ -221,3 +237,20 @@ def stream_archive_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = ("archive_name string, record_no long, message_id string, sent_at string, "
               "sender string, subject string, body string, reply_to string")
     return read_batches(spark, f"{out}/records", schema).drop("batch_id")
+
+
+def stream_unanswered_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thread starts that got no reply within seven days, one alert each."""
+    out = _replay(spark, "stream-unanswered-alerts",
+                  lambda o, c: unanswered_alerts_job(spark, tables_dir, o, c))
+    schema = "message_id string, list_id long, opened_at timestamp_ntz, due_at timestamp_ntz"
+    return read_batches(spark, out, schema).drop("batch_id")
+
+
+def stream_topic_labels(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """A topic for every mail of the archive files, by a model learned from the labelled mails."""
+    model_path = model_path or fresh_dir(spark, "record-topic-model")
+    fit_record_labeller(read_table(spark, tables_dir, MAIL_ARCHIVE), read_table(spark, tables_dir, MAIL_LABELS), model_path)
+    out = _replay(spark, "stream-topic-labels",
+                  lambda o, c: topic_labels_job(spark, tables_dir, o, c, model_path))
+    return read_batches(spark, out, "archive_name string, record_no long, message_id string, category string").drop("batch_id")

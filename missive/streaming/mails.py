@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from missive.functions.mail import address_of, is_reply, month_of
 from missive.operators.duplicates import row_fingerprint
+from missive.operators.models import label_records, load_topic_model
 from missive.sources import archive
 from missive.sources.tables import MAIL_COLUMNS
 
@@ -72,3 +73,16 @@ def archive_sink(records_dir: str, rejects_dir: str):
                                      f"{rejects_root}/batch_id={batch_id:09d}")
 
     return write
+
+
+def topic_sink(model_path: str, out_dir: str):
+    """foreachBatch function labelling the mails of landed archive files with a saved model."""
+    root, model = out_dir.rstrip("/"), load_topic_model(model_path)
+
+    def write(files: DataFrame, batch_id: int) -> None:
+        keep = ("archive_name", "list_id")
+        records = archive.accepted_records(archive.archive_pieces(files, keep=keep), keep=keep)
+        (label_records(records, model).select("archive_name", "record_no", "message_id", "category")
+         .write.mode("overwrite").parquet(f"{root}/batch_id={batch_id:09d}"))
+
+    return write
