@@ -1,13 +1,17 @@
 """The main text of web pages, by the style tree of their site.
 
 The pages of a host are merged into one tree, whose nodes are the elements
-with equal tags and classes from the root down and equal content.  Menus and
-notices repeat from page to page: a branch that a large share of the host's
-pages has is removed from them, however many pages there are.  So are those
-that their own markup calls navigation, advertising or the like.  If the page
-marks an article, only that counts, and the tree removes no more than branches
-within it.  Pages with equal texts count as one, as copies of an article would
-otherwise look like a notice.
+with equal tags and classes from the root down.  A node's importance is the
+information that it carries, in bits.  For content, that is how surprising it
+is on a page of the host: a notice on all pages has none, one of four equally
+frequent headings has two.  For presentation, an element with a class or id of
+its own, it is the entropy of all that stands in such elements, so that rare
+wordings of a notice go with the usual one.  Branches below LEAST_BITS are
+removed, on hosts of any size.  So are those that their own markup calls
+navigation, advertising or the like.  If the page marks an article, only that
+counts, and the tree removes no more than branches within it.  Pages with equal
+texts count as one, as copies of an article would otherwise look like a notice.
+A host with a single page has nothing to compare and relies on markup alone.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -23,8 +28,8 @@ from pyspark.sql import functions as F
 
 from missive.llm.work import store
 
-# A branch goes if so many pages of its host have it with the same content, and this share of them all.
-LEAST_SEEN, COMMON_SHARE = 10, 0.5
+# Branches with less information go.  One bit is what an element on every second page carries.
+LEAST_BITS = 1.0
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -46,19 +51,30 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)
 
 
 class _Node:
-    __slots__ = ("tag", "path", "hard", "aside", "doubt", "article", "main", "first", "whole", "content")
+    __slots__ = ("tag", "path", "hard", "aside", "doubt", "article", "main", "first", "whole", "content", "own")
 
-    def __init__(self, tag: str, path: int, hard: bool, aside: bool, doubt: bool, article: bool, main: bool, first: int = 0):
+    def __init__(self, tag: str, path: int, hard: bool, aside: bool, doubt: bool, article: bool, main: bool,
+                 first: int = 0, own: bool = False):
         self.tag, self.path, self.aside, self.main, self.first = tag, path, aside, main, first
         # hard: set aside with any article in it; doubt: in an article that stands in an element set aside by its name.
         self.hard, self.doubt, self.article = hard, doubt, article
         self.whole, self.content = False, []  # whole: is or contains a marked article
+        self.own = own  # has a class or id
+
+
+@dataclass(slots=True)
+class _Block:
+    text: str
+    main: bool
+    article: bool
+    doubt: bool
+    common: bool = False
 
 
 class Page:
     """Walks over a page once; gives its blocks of text and the nodes of its tree.
 
-    ``common`` holds the nodes to remove.
+    ``common`` holds the nodes to remove, by their path or their content.
     """
 
     def __init__(self, source: str, common: frozenset[int] = frozenset()):
@@ -93,7 +109,7 @@ class Page:
             text = " ".join(html.unescape("".join(self.text)).split())
             if text:
                 node = self.stack[-1]
-                self.blocks.append((text, node.main, node.article, node.doubt))
+                self.blocks.append(_Block(text, node.main, node.article, node.doubt))
             self.text = []
 
     def _begin(self, tag: str, attributes: str) -> None:
@@ -126,7 +142,7 @@ class Page:
         hard = parent.hard or not page and (aside or named and parent.article)
         doubt = parent.doubt or marked and parent.aside
         aside = hard or not marked and (parent.aside or named and not page)
-        self.stack.append(_Node(tag, path, hard, aside, doubt, article, main, len(self.blocks)))
+        self.stack.append(_Node(tag, path, hard, aside, doubt, article, main, len(self.blocks), not names.isspace()))
         if marked:
             for node in self.stack:
                 node.whole = True
@@ -144,37 +160,59 @@ class Page:
             content = xxhash.xxh3_64_intdigest("\0".join([str(node.path), *node.content])) - 2**63
             self.stack[-1].content.append(str(content))
             if node.tag not in INLINE and not node.whole and not (node.main and node.tag in LABELS):
-                self.nodes.add(content)
-                if content in self.common:
-                    del self.blocks[node.first:]
+                self.nodes.add((content, node.path if node.own else None))
+                if content in self.common or node.own and node.path in self.common:
+                    for block in self.blocks[node.first:]:
+                        block.common = True
         return node.tag
 
     def main_text(self) -> str:
         """The blocks of the article if the page marks one, else all that aren't set aside.
 
         An article within an element named like a sidebar counts if there is no other.
+        Common branches stay if they are most of a marked article, or all of another
+        page: then it is a new version of one that the host has elsewhere.
         """
-        sure = any(article and not doubt for _, _, article, doubt in self.blocks)
-        main = [text for text, inside, _, doubt in self.blocks if inside and not (doubt and sure)]
-        return "\n".join(main or [text for text, *_ in self.blocks])
+        sure = any(block.article and not block.doubt for block in self.blocks)
+        main = [block for block in self.blocks if block.main and not (block.doubt and sure)]
+        blocks = main or self.blocks
+        rest = [block for block in blocks if not block.common]
+        size = sum(len(block.text) for block in rest)
+        if not size or main and 2 * size < sum(len(block.text) for block in main):
+            rest = blocks
+        return "\n".join(block.text for block in rest)
+
+
+NODES = pa.list_(pa.struct([("content", pa.int64()), ("path", pa.int64())]))
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = [Page(source) for source in batch["html"].to_pylist()]
         texts = [xxhash.xxh3_128_digest(page.main_text()) for page in pages]
-        nodes = [sorted(page.nodes) for page in pages]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(texts, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))],
-                                         names=["host", "text", "nodes"])
+        nodes = [[{"content": content, "path": path} for content, path in sorted(page.nodes, key=lambda node: node[0])] for page in pages]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(texts, pa.binary()), pa.array(nodes, NODES)], names=["host", "text", "nodes"])
 
 
 def common_branches(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, html), the nodes of its style tree that a large share of its distinct pages has."""
-    trees = pages.where("host != '' AND html IS NOT NULL").mapInArrow(_nodes, "host string, text binary, nodes array<long>")
+    """For each host of ``pages`` (host, html), the nodes of its style tree with less than LEAST_BITS of information.
+
+    Both kinds of nodes stand on more than half of the host's distinct pages, so
+    a host has at most a few times as many as one of its pages.
+    """
+    trees = pages.where("host != '' AND html IS NOT NULL").mapInArrow(
+        _nodes, "host string, text binary, nodes array<struct<content: long, path: long>>")
     trees = store(trees.groupBy("host", "text").agg(F.min("nodes").alias("nodes")), "style-trees")
-    sizes = trees.groupBy("host").agg(F.count("*").alias("pages"))
-    nodes = trees.select("host", F.explode("nodes").alias("node")).groupBy("host", "node").agg(F.count("*").alias("seen"))
-    return (nodes.where(F.col("seen") >= LEAST_SEEN).join(sizes, "host").where(F.col("seen") >= COMMON_SHARE * F.col("pages"))
+    sizes = store(trees.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1"), "host-sizes")
+    contents = store(trees.select("host", F.explode("nodes").alias("node")).groupBy("host", "node.path", "node.content")
+                     .agg(F.count("*").alias("seen")), "contents")
+    n, total = F.col("seen"), F.sum("seen")
+    paths = (contents.where("path IS NOT NULL").groupBy("host", "path")
+             .agg(F.max(n).alias("seen"), (F.log2(total) - F.sum(n * F.log2(n)) / total).alias("bits"))
+             .where(F.col("bits") < LEAST_BITS))
+    nodes = contents.select("host", F.col("content").alias("node"), "seen").unionByName(paths.select("host", F.col("path").alias("node"), "seen"))
+    # What stands on one page only is never common, so most nodes of a large host don't enter the join.
+    return (nodes.where("seen > 1").join(sizes, "host").where(F.log2(F.col("pages") / n) < LEAST_BITS)
             .groupBy("host").agg(F.collect_list("node").alias("common")))
 
 
@@ -190,7 +228,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order with a line feed between them, and white space
     within a block is one space.  A null or empty page has an empty text.
-    Pages without a host in their url are judged by their own markup alone.
+    Pages without a host in their url, or alone on their host, are judged by
+    their own markup.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html",
                          F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit(""))).alias("host"))
