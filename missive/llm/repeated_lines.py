@@ -1,26 +1,25 @@
 """Removal of runs of lines that stand in an earlier document as well.
 
-Lines are hashed.  Every run of RUN lines is listed under the line with its
-smallest hash, its fingerprint, so that equal runs share one.  Runs whose
-fingerprint occurs once are left out, the others are grouped by the hash of the
-whole run.  Each run's first occurrence stays and its lines go everywhere else;
-longer matches are unions of such runs.
+Lines are hashed and winnowed: of every window of two lines, the one with the
+smaller hash is selected, so that equal runs select equal lines.  Only selected
+lines are listed, with the hashes of the lines beside them.  Where a selected
+line occurs again, the match is extended to the lines before and after it.  The
+first occurrence of each run of two lines stays and its later repeats go; the
+windows of a longer match overlap, so that it goes as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.words import filled, mix
+from missive.llm.words import filled
 from missive.llm.work import store
 
-RUN = 2  # lines
 LONG = 50  # words that make a line a run of its own
 
 
@@ -29,34 +28,43 @@ def lines_with_words(text: bytes) -> list[tuple[int, bytes]]:
     return [(place, line) for place, line in enumerate(text.split(b"\n")) if line.strip()]
 
 
-def fingerprints(lines: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
-    """Each fingerprint of a text with the runs that hold it: (first line, lines, hash)."""
-    if not lines:
-        return
-    hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64)
-    runs: dict[int, list] = {}
-    if len(lines) >= RUN:
-        rows = np.lib.stride_tricks.sliding_window_view(hashes, RUN)
-        total = np.full(len(rows), RUN, np.uint64)
-        for column in rows.T:
-            total = mix(total ^ column)
-        for start, (least, run) in enumerate(zip(rows.argmin(axis=1).tolist(), total.view(np.int64).tolist())):
-            runs.setdefault(start + least, []).append((start, RUN, run))
-    values = hashes.view(np.int64).tolist()
-    for place, line in enumerate(lines):
-        if len(line) >= 2 * LONG - 1 and len(line.split()) >= LONG:
-            runs.setdefault(place, []).append((place, 1, values[place]))
-    for place, held in runs.items():
-        yield values[place], held
+def fingerprints(lines: list[bytes]) -> Iterator[tuple[int, int, int | None, int | None, bool]]:
+    """The selected lines of a text: (hash, place, hash of the line before, of the line after, whether it is long).
+
+    A neighbour is named only if the line was selected in the window of both.
+    """
+    values = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines]
+    for place, (value, line) in enumerate(zip(values, lines)):
+        before = values[place - 1] if place and value < values[place - 1] else None
+        after = values[place + 1] if place + 1 < len(values) and value <= values[place + 1] else None
+        long = len(line) >= 2 * LONG - 1 and len(line.split()) >= LONG
+        if long or before is not None or after is not None:
+            yield value, place, before, after, long
+
+
+FOUND = pa.schema([("doc", pa.int64()), ("key", pa.int64()), ("fingerprint", pa.int64()), ("place", pa.int64()),
+                   ("before", pa.int64()), ("after", pa.int64()), ("long", pa.bool_())])
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["fingerprint", "doc", "key", "start", "lines", "run"]
     for batch in batches:
-        rows = [(value, doc, key, *run)
+        rows = [(doc, key, *found)
                 for doc, key, text in zip(batch["doc"].to_pylist(), batch["key"].to_pylist(), filled(batch["text"]))
-                for value, held in fingerprints([line for _, line in lines_with_words(text)]) for run in held]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 6)], names=names)
+                for found in fingerprints([line for _, line in lines_with_words(text)])]
+        columns = zip(*rows) if rows else [()] * len(FOUND)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FOUND)], schema=FOUND)
+
+
+def _extended(found: DataFrame) -> DataFrame:
+    """The runs around selected lines: fingerprint, side and neighbour tell runs apart; start and lines say where they are."""
+    def run(side, neighbour, start, lines):
+        return F.struct(F.lit(side).alias("side"), neighbour.alias("neighbour"), start.alias("start"), F.lit(lines).cast("long").alias("lines"))
+
+    place = F.col("place")
+    runs = F.array(F.when(F.col("before").isNotNull(), run(-1, F.col("before"), place - 1, 2)),
+                   F.when(F.col("after").isNotNull(), run(1, F.col("after"), place, 2)),
+                   F.when(F.col("long"), run(0, F.lit(0).cast("long"), place, 1)))
+    return found.select("fingerprint", "doc", "key", F.explode(F.filter(runs, lambda r: r.isNotNull())).alias("r")).select("fingerprint", "doc", "key", "r.*")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,22 +84,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Delete later repeats of runs of lines from the texts of ``docs`` (doc_id, text).
 
-    A line goes if it lies in a run of RUN lines, or has LONG words, and that
+    A line goes if it lies in a run of two lines, or has LONG words, and that
     run or line occurs earlier: in a document with a smaller doc_id or further
-    up in its own.  Lines without words are passed over and stay.  Returns one
-    row per input row: doc_id, text and n_removed (lines).  A null text stays
-    null, and a row without doc_id comes after all others.  Rows that repeat
-    doc_id and text are treated as one document.
+    up in its own, without sharing a line with its first occurrence.  So the
+    first occurrence of every line stays, and of ``a a a`` nothing goes.  Lines
+    without words are passed over and stay.  Returns one row per input row:
+    doc_id, text and n_removed (lines).  A null text stays null, and a row
+    without doc_id comes after all others.  Rows that repeat doc_id and text are
+    treated as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("doc"),
                        F.xxhash64("text").alias("key")).withColumn("text", F.col("text").cast("binary"))
-    found = store(docs.mapInArrow(_fingerprints, "fingerprint long, doc long, key long, start long, lines long, run long"),
+    found = store(docs.mapInArrow(_fingerprints, "doc long, key long, fingerprint long, place long, before long, after long, long boolean"),
                   "fingerprints")
     shared = store(found.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint"), "shared-fingerprints")
-    runs = store(found.join(shared, "fingerprint").drop("fingerprint"), "runs")
+    runs = store(_extended(found.join(shared, "fingerprint")), "runs")
+    run = ["fingerprint", "side", "neighbour"]
     place = F.struct("doc", "key", "start")
-    first = store(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
-    later = (runs.join(first, "run").where(place != F.col("first")).groupBy("doc", "key")
+    first = store(runs.groupBy(run).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
+    apart = (F.struct("doc", "key") != F.struct("first.doc", "first.key")) | (F.col("start") >= F.col("first.start") + F.col("lines"))
+    later = (runs.join(first, run).where(apart).groupBy("doc", "key")
              .agg(F.collect_set(F.struct("start", "lines")).alias("runs")))
     return (docs.join(later, ["doc", "key"], "left").select("doc_id", "text", "runs")
             .mapInArrow(_remove, "doc_id long, text binary, n_removed long")

@@ -81,6 +81,29 @@ def test_repeated_lines(spark, nothing):
     assert remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    long = sentence(6, 50)
+    rows = [(i // 2 if i % 9 else i, "\n".join(rng.choice(["a", "b", "c", "d", "", " ", long], rng.integers(0, 9), p=[.3, .2, .2, .12, .1, .05, .03])))
+            for i in range(120)] + [(500, "z\nz\nz"), (501, "y\n" * 5), (502, None)]
+    rows = list(dict.fromkeys(rows))
+    key = {row: k for row, k in zip(rows, [r.k for r in spark.createDataFrame(rows, "i long, t string").selectExpr("xxhash64(t) AS k").collect()])}
+    seen, expected = {}, Counter()
+    for doc, text in sorted(rows, key=lambda row: (row[0], key[row])):
+        lines = (text or "").split("\n")
+        places = [p for p, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for i, p in enumerate(places):
+            for run in [places[i:i + 2]] * (i + 1 < len(places)) + [[p]] * (len(lines[p].split()) >= 50):
+                first = seen.setdefault(tuple(lines[q] for q in run), (doc, text, run))
+                if first[:2] != (doc, text) or not set(run) & set(first[2]):
+                    gone.update(run)
+        expected[doc, None if text is None else "\n".join(line for p, line in enumerate(lines) if p not in gone), len(gone)] += 1
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == expected
+    assert expected[500, "z\nz\nz", 0] and expected[501, "y\ny\n", 3]
+
+
 def test_chats(spark):
     # Made-up turns for the test.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
@@ -166,6 +189,28 @@ def texts_of(spark, sources):
     return [found[i] for i in range(len(rows))]
 
 
+@pytest.mark.parametrize("pages", [2, 9, 10, 300])
+def test_main_text_drops_notices_on_hosts_of_any_size(spark, pages):
+    # Invented pages without telling markup: a notice on all, and a story each.
+    page = "<body><div>Read our offer</div><div><h2>Part {1}</h2><p>Story {0}</p></div></body>"
+    assert texts_of(spark, [page.format(i, i % 4) for i in range(pages)]) == [f"Part {i % 4}\nStory {i}" for i in range(pages)]
+
+
+def test_main_text_judges_presentation(spark):
+    # Invented pages: the box is worded otherwise on one page in twenty.
+    page = "<body><div class=box>{1}</div><p>Story {0}</p></body>"
+    assert texts_of(spark, [page.format(i, "Sold out" if i == 7 else "Read our offer") for i in range(20)]) == [f"Story {i}" for i in range(20)]
+
+
+def test_main_text_of_odd_pages(spark):
+    # Invented pages: one alone on its host, two versions of a story, and a very long text.
+    assert texts_of(spark, ["<div>Read our offer</div><p>Story</p>"]) == ["Read our offer\nStory"]
+    story = f"<article><p>{sentence(1, 30)}</p><p>{{}}</p></article>"
+    assert texts_of(spark, [story.format(i) for i in (1, 2)]) == [f"{sentence(1, 30)}\n{i}" for i in (1, 2)]
+    assert texts_of(spark, [f"<p>{'word ' * 200_000}</p>", ""]) == [("word " * 200_000).strip(), ""]
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_main_text_keeps_recurring_parts_on_large_hosts(spark):
     # Invented pages: each has one of four section titles, and all have one notice.
     page = "<article><p>Story {0}</p><h2>Part {1}</h2><div><p>About {1}</p></div><table><tr><td>Size<td>{0}</table><div>Read our offer</div></article>"
