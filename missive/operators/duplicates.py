@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from missive.functions.mail import address_of, own_text
 from missive.operators.hot_keys import with_group_value
+from missive.session import written
 from missive.sources.tables import MAIL_COLUMNS
 
 
@@ -59,19 +60,19 @@ def exact_duplicate_bodies(mails: DataFrame) -> DataFrame:
             .select("own_text", "n_messages", "n_senders"))
 
 
-def near_duplicate_groups(mails: DataFrame, bands: int = 10, rows: int = 8,
-                          shingle: int = 3) -> DataFrame:
+def near_duplicate_groups(mails: DataFrame, bands: int = 20, rows: int = 5,
+                          shingle: int = 3, similarity: float = 0.75) -> DataFrame:
     """Groups of mails whose own texts are nearly identical.
 
     Each distinct message id (latest version) gets a MinHash signature of its
     word ``shingle``-grams: ``bands * rows`` seeded 64-bit hashes, each the
     minimum over the shingles, computed inside the row with array functions.
-    Every band of ``rows`` values is hashed to a bucket key (locality
-    sensitive hashing: texts with Jaccard similarity s share a bucket with
-    probability 1 - (1 - s^rows)^bands, about 0.75 at the knee for the
-    defaults).  Mails and bucket keys form a bipartite graph whose connected
-    components are the groups; no pair of mails is ever materialised, so a
-    bucket holding a third of the archive costs one edge per mail.
+    Every band of ``rows`` values is hashed to a bucket key; texts with Jaccard
+    similarity s share a bucket with probability 1 - (1 - s^rows)^bands, which
+    is above 0.99 from 0.75 on.  Each mail of a bucket is compared with the one
+    of the smallest id, by all their shingles, and linked with it if they are
+    similar enough; the groups are the connected components of these links.  So
+    a bucket holding a third of the archive costs one comparison per mail.
 
     Returns message_id, group_id (the smallest id of the group) and
     group_size, for groups of two or more mails.
@@ -84,22 +85,24 @@ def near_duplicate_groups(mails: DataFrame, bands: int = 10, rows: int = 8,
     tokens = latest.select("message_id", words(own_text("body")).alias("w")).where(F.size("w") > 0)
     n = F.size("w")
     starts = F.sequence(F.lit(1), F.greatest(n - shingle + 1, F.lit(1)))
-    grams = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i, shingle), " ")))
-    hashed = tokens.select("message_id", grams.alias("g"))
-    signature = F.array(*[F.array_min(F.transform("g", lambda h, s=seed: F.xxhash64(F.lit(s), h)))
-                          for seed in range(bands * rows)])
-    signed = hashed.select("message_id", signature.alias("sig"))
-    buckets = signed.select(
-        "message_id",
-        F.explode(F.array(*[
-            F.concat(F.lit(f"\u0000band{b}:"),
-                     F.xxhash64(F.slice("sig", b * rows + 1, rows)).cast("string"))
-            for b in range(bands)])).alias("bucket"))
-    edges = buckets.select(F.least("message_id", "bucket").alias("u"),
-                           F.greatest("message_id", "bucket").alias("v")).distinct()
+    grams = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i, shingle), " "))))
+    sets = written(tokens.select("message_id", grams.alias("g")), "shingle-sets")
+
+    def seeded(seed: int):
+        # A second parameter of the lambda would be the place in the array.
+        return F.transform("g", lambda h: F.xxhash64(F.lit(seed), h))
+
+    signature = F.array(*[F.array_min(seeded(seed)) for seed in range(bands * rows)])
+    signed = sets.select("message_id", signature.alias("sig"))
+    buckets = signed.select("message_id", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("bucket"))
+    led = with_group_value(buckets, "bucket", "message_id", F.min("message_id"), F.min, "leader")
+    pairs = led.where("leader < message_id").select("leader", "message_id").distinct()
+    compared = (pairs.join(sets, "message_id")
+                .join(sets.select(F.col("message_id").alias("leader"), F.col("g").alias("h")), "leader"))
+    common = F.size(F.array_intersect("g", "h"))
+    edges = (compared.where(common >= similarity * (F.size("g") + F.size("h") - common))
+             .select(F.col("leader").alias("u"), F.col("message_id").alias("v")))
     labels = connected_components(edges)
-    mails_only = labels.where(~F.col("node").startswith("\u0000band"))
-    sized = with_group_value(mails_only, "component", "node", F.count("*"), F.sum, "group_size")
-    groups = with_group_value(sized.where(F.col("group_size") >= 2), "component", "node",
-                              F.min("node"), F.min, "group_id")
-    return groups.select(F.col("node").alias("message_id"), "group_id", "group_size")
+    sized = with_group_value(labels, "component", "node", F.count("*"), F.sum, "group_size")
+    return sized.select(F.col("node").alias("message_id"), F.col("component").alias("group_id"), "group_size")
