@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_senders": activity.approx_distinct_senders,
     "mail_send_times": activity.mail_send_times,
     "activity_report": activity.activity_report,
+    "build_outages": activity.build_outages,
     "sender_identities": people.sender_identities,
     "public_archive": people.public_archive,
     # Reply graph
@@ -63,6 +64,7 @@ JOBS: dict[str, Job] = {
     "quote_sources": threads.quote_sources,
     "peak_open_threads": threads.peak_open_threads,
     "vote_turnout": threads.vote_turnout,
+    "issue_discussions": threads.issue_discussions,
     "exact_duplicate_bodies": threads.exact_duplicate_bodies,
     # Terms
     "tf_idf": terms.tf_idf,
@@ -70,6 +72,7 @@ JOBS: dict[str, Job] = {
     "document_frequency": terms.document_frequency,
     "term_index": terms.term_index,
     "term_postings": terms.term_postings,
+    "search_mails": terms.search_mails,
     "top_terms_per_mail": terms.top_terms_per_mail,
     "top_terms_per_month": terms.top_terms_per_month,
     "vocabulary_growth": terms.vocabulary_growth,

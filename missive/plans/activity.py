@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from missive.functions.mail import address_of, calendar_month, sent_time
+from missive.operators import builds
 from missive.operators import mails as ops
 from missive.operators import reports
 from missive.operators.sketches import approx_distinct
@@ -91,3 +92,8 @@ def mail_send_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mails, senders and new threads by list, year and month, with all subtotals."""
     return reports.activity_report(_mails(spark, tables_dir))
+
+
+def build_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each branch's build was broken, and for how long."""
+    return builds.build_outages(_mails(spark, tables_dir))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from missive.operators import search
 from missive.operators import terms as ops
 from missive.sources.tables import MAIL_ARCHIVE, read_table
 
 
+# What moderators look for most.
+PHRASES = ("Errors on master", "maybe run the tests")
+
+
 def _mails(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MAIL_ARCHIVE)
 
@@ -51,3 +56,8 @@ def top_terms_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.vocabulary_growth(_texts(spark, tables_dir, "message_id", "body", "archived_at"))
+
+
+def search_mails(spark: SparkSession, tables_dir: str, phrases: tuple[str, ...] = PHRASES, k: int = 10) -> DataFrame:
+    """The mails that match each search phrase best."""
+    return search.search_mails(_mails(spark, tables_dir), phrases, k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.operators import duplicates, quotes, reading_order, reports, store, threads
+from missive.operators import duplicates, quotes, reading_order, reports, search, store, threads
 from missive.sources.tables import MAIL_ARCHIVE, read_table
 
 
@@ -86,3 +86,8 @@ def peak_open_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vote_turnout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each vote, the people who took part and those active on its list meanwhile."""
     return reports.vote_turnout(_mails(spark, tables_dir))
+
+
+def issue_discussions(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """The threads that discuss each tracker issue, for links from issue pages."""
+    return search.issue_discussions(_mails(spark, tables_dir), keys)
