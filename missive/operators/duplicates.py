@@ -52,7 +52,8 @@ def exact_duplicate_bodies(mails: DataFrame) -> DataFrame:
     shared = (rows.groupBy("key")
               .agg(F.count_distinct("message_id").alias("n"))
               .where(F.col("n") >= 2).select("key"))
-    candidates = rows.join(shared, "key", "left_semi")
+    # Written, as a join splits the rows of a very common text only if both sides come straight from a shuffle.
+    candidates = rows.join(written(shared, "shared-texts"), "key", "left_semi")
     return (candidates.groupBy("key", "own_text")
             .agg(F.count_distinct("message_id").alias("n_messages"),
                  F.count_distinct("address").alias("n_senders"))

@@ -5,7 +5,7 @@
   (2014).  Each step is one aggregation and one join over the edge list;
   it converges in O(log^2 n) rounds and never materialises pairs of
   neighbours, so a hub node with millions of partners stays a set of
-  edges.
+  edges, which are dealt out over tasks.
 * PageRank: power iteration with weighted out-edges and the mass of nodes
   without out-edges spread uniformly, as joins and aggregations.
 * Triangles: edges are oriented from the lower-degree end to the higher
@@ -41,25 +41,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # of its closed neighbourhood.
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
                                                            F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m"))
-    low = low.select("u", F.least("u", "m").alias("m"))
     # No deduplication here: small-star takes minima and deduplicates its output.
-    return (both.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .where(F.col("u") != F.col("v"))
-            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")))
+    return (with_group_value(both, "u", "v", F.min("v"), F.min, "m").where(F.col("v") > F.col("u"))
+            .select(F.least("u", "m").alias("u"), "v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Each node links itself and its smaller neighbours to the smallest of them.
-    down = edges.select(F.col("v").alias("node"), F.col("u").alias("nb"))
-    low = down.groupBy("node").agg(F.min("nb").alias("m"))
-    joined = down.join(low, "node")
-    linked = joined.select(F.col("nb").alias("a"), F.col("m").alias("b")).unionByName(
-        low.select(F.col("node").alias("a"), F.col("m").alias("b")))
-    return (linked.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
-            .distinct())
+    return (with_group_value(edges, "v", "u", F.min("u"), F.min, "m")
+            .select(F.col("m").alias("u"), F.explode(F.array("u", "v")).alias("v"))
+            .where(F.col("u") != F.col("v")).distinct())
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -104,7 +95,7 @@ def components_with_size(edges: DataFrame) -> DataFrame:
 
 def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
              weight: str = "n_replies", damping: float = 0.85, rel_tol: float = 1e-6,
-             max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
+             max_rounds: int = 1000, check_every: int = 10, block_size: int = 100_000) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling-mass spreading.
 
     PR(v) = (1-d)/n + d * (sum_u PR(u) w(u,v) / W(u) + sum_{dangling u} PR(u) / n).
@@ -113,6 +104,8 @@ def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
     are proportional to the solution of y(v) = 1 + d * sum_u y(u) w(u,v) / W(u),
     and dividing y by its sum gives them.  A round is one join of the vector
     with the edge list and one aggregation, which starts before the shuffle.
+    The out-edges of a node lie in blocks of about ``block_size``, and its rank
+    goes to each of them, so no task meets all edges of a hub.
     The vector is checkpointed every ``check_every`` rounds, and iteration
     stops when the largest relative change over those rounds falls below
     ``rel_tol`` (the remaining error is then of the same order).
@@ -120,13 +113,16 @@ def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
     work_root(edges.sparkSession)
     e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
          .select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("weight")))
-    links = (with_group_value(e, "src", "dst", F.sum("weight"), F.sum, "out_weight")
-             .select("src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("p")).checkpoint())
+    e = with_group_value(e, "src", "dst", F.sum("weight"), F.sum, "out_weight")
+    e = with_group_value(e, "src", "dst", F.count("*"), F.sum, "n_out")
+    block = F.pmod(F.xxhash64("dst"), F.ceil(F.col("n_out") / block_size))
+    links = e.select("src", block.alias("block"), "dst", (damping * F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
+    blocks = links.select("src", "block").distinct().checkpoint()
     ones = (links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
             .distinct().select("node", F.lit(1.0).alias("y")).checkpoint())
     ranks = previous = ones
     for i in range(1, max_rounds + 1):
-        passed = (links.join(ranks.withColumnRenamed("node", "src"), "src")
+        passed = (links.join(blocks.join(ranks.withColumnRenamed("node", "src"), "src"), ["src", "block"])
                   .select(F.col("dst").alias("node"), (F.col("y") * F.col("p")).alias("y")))
         ranks = passed.unionByName(ones).groupBy("node").agg(F.sum("y").alias("y"))
         if i % check_every == 0:
@@ -147,7 +143,8 @@ def triangles(edges: DataFrame) -> DataFrame:
     und = undirected_edges(edges)
     both = und.select(F.col("u").alias("node"), F.col("v").alias("nb")).unionByName(
         und.select(F.col("v").alias("node"), F.col("u").alias("nb")))
-    degree = both.groupBy("node").agg(F.count("*").alias("degree"))
+    # Written, as joins split a hub's rows only if both sides come straight from a shuffle.
+    degree = written(both.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
     # Orient each edge from the lower (degree, name) end to the higher end.
     d1 = degree.select(F.col("node").alias("u"), F.col("degree").alias("du"))
     d2 = degree.select(F.col("node").alias("v"), F.col("degree").alias("dv"))

@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from missive.catalog import JOBS
+from missive.operators.duplicates import exact_duplicate_bodies
+from missive.operators.graph import _large_star, _small_star, pagerank
 from missive.operators.hot_keys import with_group_value
 from missive.operators.replies import latency_by_month
 from missive.operators.terms import term_index, term_postings
@@ -50,3 +53,43 @@ def test_posting_blocks_hold_the_index(spark, small):
     joined = blocks.groupBy("term").agg(F.sort_array(F.flatten(F.collect_list("message_ids"))).alias("message_ids"), F.sum("n").alias("n"))
     whole = term_index(mails)
     assert joined.count() == whole.count() and joined.exceptAll(whole).isEmpty()
+
+
+@pytest.fixture
+def tiny_partitions(spark):
+    """Adaptive execution that takes every partition for a large one."""
+    tiny = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}
+    for name, value in tiny.items():
+        spark.conf.set(name, value)
+    yield
+    for name in tiny:
+        spark.conf.unset(name)
+
+
+def executed_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_mails_of_a_common_text_are_split(spark, tiny_partitions):
+    rows = [(f"m{i}", "a@x.example", "the same text" if i % 3 else f"text {i}") for i in range(6000)]
+    mails = spark.createDataFrame(rows, "message_id string, sender string, body string").repartition(16)
+    shared = exact_duplicate_bodies(mails)
+    assert "skew=true" in executed_plan(shared)
+    assert [tuple(r) for r in shared.collect()] == [("the same text", 4000, 1)]
+
+
+def test_edges_of_a_hub_are_dealt_out(spark, tiny_partitions):
+    edges = spark.createDataFrame([("hub", f"n{i}") for i in range(2000)] + [("a", "hub")], "u string, v string")
+    for star in (_large_star, _small_star):
+        joins = [line for line in executed_plan(star(edges)).splitlines() if "Join" in line]
+        assert joins and all("_part" in line for line in joins)
+
+
+def test_ranks_do_not_depend_on_blocks(spark):
+    edges = spark.createDataFrame([("hub", f"n{i}", 1 + i % 3) for i in range(40)] + [(f"n{i}", "hub", 1) for i in range(0, 40, 2)],
+                                  "replier string, author string, n_replies long")
+    whole, dealt = (dict(pagerank(edges, block_size=size).collect()) for size in (100_000, 3))
+    assert dealt == pytest.approx(whole, rel=1e-9) and len(dealt) == 41
