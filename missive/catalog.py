@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
     "archive_rejects": archive.archive_rejects,
     "archive_file_report": archive.archive_file_report,
     "export_archive": archive.export_archive,
+    "complete_archive": archive.complete_archive,
     # Labels
     "resolve_mail_labels": labels.resolve_mail_labels,
     "annotator_agreement": labels.annotator_agreement,

@@ -11,6 +11,8 @@ to OUT_DIR as parquet, with these exceptions:
   pieces to OUT_DIR/rejects.
 * export_archive writes archive files to OUT_DIR/files, by list and month, and
   mails that the format can't hold to OUT_DIR/quarantine.
+* complete_archive writes OUT_DIR/mails, and records that it can't use to
+  OUT_DIR/quarantine.
 * mail_topic_classifier writes OUT_DIR/mails and its model to OUT_DIR/model.
 * upsert_mail_store merges into the store at OUT_DIR, which
   ``missive.operators.store.read_store`` reads.
@@ -26,6 +28,7 @@ import argparse
 
 from missive.catalog import JOBS, TEXT_OUTPUT
 from missive.functions.mail import month_folder
+from missive.operators.complete_archive import write_complete_archive
 from missive.operators.store import merge_into_store
 from missive.plans.models import mail_topic_classifier
 from missive.session import build_session
@@ -50,6 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "export_archive":
         write_archive_files(read_table(spark, args.tables_dir, MAIL_ARCHIVE), f"{args.out_dir}/files", f"{args.out_dir}/quarantine")
         return
+    if args.job == "complete_archive":
+        files, mails = (read_table(spark, args.tables_dir, name) for name in (ARCHIVE_FILES, MAIL_ARCHIVE))
+        write_complete_archive(files, mails, f"{args.out_dir}/mails", f"{args.out_dir}/quarantine")
+        return
     if args.job == "upsert_mail_store":
         merge_into_store(spark, args.out_dir, read_table(spark, args.tables_dir, MAIL_ARCHIVE))
         return

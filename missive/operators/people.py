@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,26 @@ def _keyed_hash(text: Column, inner: Column, outer: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(text, "UTF-8")), 256))), 256)
 
 
+def replace_addresses(text: Column | str, new: Callable[[Column], Column]) -> Column:
+    """A text with every email address in it replaced by what ``new`` makes of it."""
+    text = F.col(text) if isinstance(text, str) else text
+
+    def replaced(word: Column) -> Column:
+        part = lambda group: F.regexp_extract(word, _ADDRESS, group)
+        return F.when(word.contains("@") & word.rlike(_ADDRESS), F.concat(part(1), new(part(2)), part(3))).otherwise(word)
+
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0))
+    return F.when(text.contains("@"), F.array_join(F.transform(pieces, replaced), "")).otherwise(text)
+
+
+def addresses_in(text: Column | str) -> Column:
+    """The distinct email addresses in a text, lower-cased; none for null."""
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0))
+    found = F.transform(F.filter(pieces, lambda word: word.contains("@") & word.rlike(_ADDRESS)),
+                        lambda word: fold_case(F.regexp_extract(word, _ADDRESS, 2)))
+    return F.coalesce(F.array_distinct(found), F.array().cast("array<string>"))
+
+
 def with_pseudonyms(rows: DataFrame, columns: list[str], secret: str) -> DataFrame:
     """Replace every email address in text columns by its pseudonym.
 
@@ -65,17 +86,11 @@ def with_pseudonyms(rows: DataFrame, columns: list[str], secret: str) -> DataFra
     keys = rows.sparkSession.createDataFrame([(bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key))],
                                              "inner_key binary, outer_key binary")
 
-    def replaced(word: Column) -> Column:
-        part = lambda group: F.regexp_extract(word, _ADDRESS, group)
-        pseudonym = F.concat(F.lit("p"), F.substring(_keyed_hash(fold_case(part(2)), F.col("inner_key"), F.col("outer_key")), 1, 32))
-        return F.when(word.contains("@") & word.rlike(_ADDRESS), F.concat(part(1), pseudonym, part(3))).otherwise(word)
-
-    def text(column: str) -> Column:
-        pieces = F.regexp_extract_all(column, F.lit(_PIECES), F.lit(0))
-        return F.when(F.col(column).contains("@"), F.array_join(F.transform(pieces, replaced), "")).otherwise(F.col(column))
+    def pseudonym(address: Column) -> Column:
+        return F.concat(F.lit("p"), F.substring(_keyed_hash(fold_case(address), F.col("inner_key"), F.col("outer_key")), 1, 32))
 
     keyed = rows.select("*", keys.select("inner_key").scalar().alias("inner_key"), keys.select("outer_key").scalar().alias("outer_key"))
-    return keyed.withColumns({column: text(column) for column in columns}).select(*rows.columns)
+    return keyed.withColumns({column: replace_addresses(column, pseudonym) for column in columns}).select(*rows.columns)
 
 
 def public_archive(mails: DataFrame, lists: DataFrame, secret: str) -> DataFrame:

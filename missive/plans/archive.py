@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from missive.operators import complete_archive as complete
 from missive.sources import archive
 from missive.sources.tables import ARCHIVE_FILES, MAIL_ARCHIVE, read_table
 
@@ -29,3 +30,8 @@ def archive_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mail as a record of the archive format, but for those that it can't hold."""
     return archive.exported_records(read_table(spark, tables_dir, MAIL_ARCHIVE))
+
+
+def complete_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive files and mail table as one archive without repeats."""
+    return complete.complete_archive(_files(spark, tables_dir), read_table(spark, tables_dir, MAIL_ARCHIVE))

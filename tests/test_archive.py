@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from missive.operators.complete_archive import write_complete_archive
 from missive.sources.archive import (archive_file_report, archive_rejects, parse_archive_files,
                                      read_records)
 
@@ -85,3 +86,19 @@ def test_write_parsed_archive_splits_outputs(spark, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert sorted(r.record_no for r in records.collect()) == [1, 3]
     assert [(r.record_no, r.n_fields) for r in rejects.collect()] == [(2, 2)]
+
+
+def test_complete_archive(spark, tmp_path):
+    new = lambda name, body, reply="null": "#|#".join([name, "2015-01-01", "a@x", "s", body, reply])
+    files = [("b", 2, "##//##".join([new("m1", "late"), new("m2", "file"), new(" \n", "no id"), "short#|#record", "\n"])),
+             ("a", 1, "##//##\n".join([new("m1", "early", "\nm2 "), new("m1", "again")])), ("c", 3, None)]
+    stored = [("m2", "old", 1), ("m2", "new", 2), ("m3", "table", 1)]
+    files = spark.createDataFrame(files, "archive_name string, list_id long, payload string")
+    mails = spark.createDataFrame(stored, "message_id string, body string, day int").selectExpr(
+        "message_id", "'' AS sent_at", "'b@x' AS sender", "string(null) AS subject", "body", "' m1' AS reply_to", "9L AS list_id",
+        "CAST(make_date(2015, 1, day) AS timestamp_ntz) AS archived_at")
+    write_complete_archive(files, mails, str(tmp_path / "all"), str(tmp_path / "quarantine"))
+    rows = spark.read.parquet(str(tmp_path / "all")).collect()
+    assert sorted((r.message_id, r.body, r.reply_to, r.list_id, r.archived_at is None, r.source) for r in rows) == [
+        ("m1", "early", "m2", 1, True, "file"), ("m2", "new", " m1", 9, False, "table"), ("m3", "table", " m1", 9, False, "table")]
+    assert sorted((r.archive_name, r.record_no) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()) == [("b", 3), ("b", 4)]

@@ -50,3 +50,10 @@ def test_cli_exports_archive_files(spark, small, tmp_path):
     held_back = spark.read.parquet(str(tmp_path / "export" / "quarantine"))
     assert records.count() > 0
     assert records.count() + held_back.count() == spark.read.parquet(f"{small}/mail_archive.parquet").count()
+
+
+def test_cli_completes_the_archive(spark, small, tmp_path):
+    main(["complete_archive", small, str(tmp_path / "all")])
+    mails = spark.read.parquet(str(tmp_path / "all" / "mails"))
+    assert mails.columns[-1] == "source" and {r.source for r in mails.select("source").distinct().collect()} == {"file", "table"}
+    assert spark.read.parquet(str(tmp_path / "all" / "quarantine")).columns == ["archive_name", "record_no", "n_fields", "raw"]
