@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "peak_open_threads": threads.peak_open_threads,
     "vote_turnout": threads.vote_turnout,
     "issue_discussions": threads.issue_discussions,
+    "answerer_suggestions": threads.answerer_suggestions,
     "exact_duplicate_bodies": threads.exact_duplicate_bodies,
     # Terms
     "tf_idf": terms.tf_idf,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.operators import duplicates, quotes, reading_order, reports, search, store, threads
+from missive.operators import answerers, duplicates, quotes, reading_order, reports, search, store, threads
 from missive.sources.tables import MAIL_ARCHIVE, read_table
 
 
@@ -91,3 +91,8 @@ def vote_turnout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def issue_discussions(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] | None = None) -> DataFrame:
     """The threads that discuss each tracker issue, for links from issue pages."""
     return search.issue_discussions(_mails(spark, tables_dir), keys)
+
+
+def answerer_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three people who could answer each question without a reply, and the terms that they know."""
+    return answerers.answerer_suggestions(_mails(spark, tables_dir))
