@@ -23,7 +23,7 @@ from missive.streaming import alerts
 from missive.streaming import lines as line_ops
 from missive.streaming import mails as mail_ops
 from missive.streaming import words as word_ops
-from missive.streaming.common import read_batches, run, start, write_updates
+from missive.streaming.common import read_batches, run, start, state_on_disk, write_updates
 
 
 def _latest(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -186,8 +186,9 @@ def mail_count_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoin
 def reply_graph_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
                     **trigger) -> StreamingQuery:
     mails = read_table_stream(spark, tables_dir, MAIL_ARCHIVE)
-    return start(mail_ops.reply_pairs(mails), checkpoint_dir,
-                 sink=mail_ops.edge_increments_sink(out_dir), **trigger)
+    with state_on_disk(spark):
+        return start(mail_ops.reply_pairs(mails), checkpoint_dir,
+                     sink=mail_ops.edge_increments_sink(out_dir), **trigger)
 
 
 def archive_parse_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,

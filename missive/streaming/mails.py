@@ -12,10 +12,6 @@ from missive.sources import archive
 from missive.sources.tables import MAIL_COLUMNS
 
 
-# Parts that the replies to one mail are dealt into.
-REPLY_PARTS = 16
-
-
 def ingest(mails: DataFrame) -> DataFrame:
     """Archive records minus exact duplicates of records already ingested.
 
@@ -36,19 +32,14 @@ def monthly_counts(mails: DataFrame) -> DataFrame:
 def reply_pairs(mails: DataFrame) -> DataFrame:
     """Newly matched (replier, author) pairs, whichever side arrives first.
 
-    A stream-stream inner join keeps unmatched replies and parents in state
+    A stream-stream inner join keeps replies and parents in state, once each,
     until their partner arrives, however much later.  Self pairs are dropped.
-
-    Streams have no skew handling, so the replies to a mail are dealt into
-    REPLY_PARTS parts, each of which meets a copy of the parent's address.
+    A reply meets only the rows of its parent, so the work for a mail with very
+    many replies grows with their number, and its state is read row by row.
     """
-    children = (mails.where(is_reply("reply_to"))
-                .select("reply_to", address_of("sender").alias("replier"),
-                        F.pmod(F.xxhash64("message_id"), F.lit(REPLY_PARTS)).cast("int").alias("part")))
-    parents = mails.select(F.col("message_id").alias("parent_id"),
-                           address_of("sender").alias("author"),
-                           F.explode(F.sequence(F.lit(0), F.lit(REPLY_PARTS - 1))).alias("parent_part"))
-    return (children.join(parents, (F.col("reply_to") == F.col("parent_id")) & (F.col("part") == F.col("parent_part")), "inner")
+    children = mails.where(is_reply("reply_to")).select("reply_to", address_of("sender").alias("replier"))
+    parents = mails.select(F.col("message_id").alias("parent_id"), address_of("sender").alias("author"))
+    return (children.join(parents, F.col("reply_to") == F.col("parent_id"), "inner")
             .where(F.col("replier") != F.col("author"))
             .select("replier", "author"))
 

@@ -1,5 +1,6 @@
 """Streams from files, across stops and restarts from the same checkpoint."""
 
+import datetime as dt
 import functools
 import os
 import time
@@ -226,3 +227,21 @@ def test_clock_running_ahead_does_not_close_windows(spark, tmp_path):
     assert sorted((r.word, r.window_start, r.n) for r in got.collect()) == [
         ("alpha", t, 1), ("bravo", t + dt.timedelta(hours=3), 1),
         ("charlie", dt.datetime(2016, 6, 6, 9, 10), 1)]
+
+
+def _land_mails(spark, tables, rows):
+    # Made-up mails: (message_id, reply_to, list_id, microseconds after the start).
+    begin = dt.datetime(2015, 1, 1)
+    rows = [(m, "2015-01-01-00:00:00", f"{m}@example.org", "s", "b", to, on, begin + dt.timedelta(microseconds=at)) for m, to, on, at in rows]
+    schema = ("message_id string, sent_at string, sender string, subject string, body string, reply_to string, "
+              "list_id long, archived_at timestamp_ntz")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tables}/mail_archive.parquet")
+
+
+def test_reply_graph_state_holds_each_mail_once(spark, tmp_path):
+    _land_mails(spark, tmp_path, [("p", "null", 1, 0)] + [(f"r{i}", "p", 1, i) for i in range(1, 100)])
+    query = jobs.reply_graph_job(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 100 + 99
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
