@@ -93,6 +93,17 @@ def components_with_size(edges: DataFrame) -> DataFrame:
                     "component_size"))
 
 
+def _pass_ranks(links: DataFrame, ranks: DataFrame, ones: DataFrame) -> DataFrame:
+    # A node's rank goes to each block of its links.  A broadcast join would pass all
+    # ranks through the driver in every round.
+    none = F.lit(0).cast("long")
+    sent = (ranks.where("blocks > 0")
+            .select(F.col("node").alias("src"), F.explode(F.sequence(none, F.col("blocks") - 1)).alias("block"), "y"))
+    passed = (links.join(sent.hint("shuffle_hash"), ["src", "block"])
+              .select(F.col("dst").alias("node"), none.alias("blocks"), (F.col("y") * F.col("p")).alias("y")))
+    return passed.unionByName(ones).groupBy("node").agg(F.max("blocks").alias("blocks"), F.sum("y").alias("y"))
+
+
 def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
              weight: str = "n_replies", damping: float = 0.85, rel_tol: float = 1e-6,
              max_rounds: int = 1000, check_every: int = 10, block_size: int = 100_000) -> DataFrame:
@@ -117,17 +128,15 @@ def pagerank(edges: DataFrame, src: str = "replier", dst: str = "author",
     e = with_group_value(e, "src", "dst", F.count("*"), F.sum, "n_out")
     block = F.pmod(F.xxhash64("dst"), F.ceil(F.col("n_out") / block_size))
     links = e.select("src", block.alias("block"), "dst", (damping * F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
-    blocks = links.select("src", "block").distinct().checkpoint()
-    ones = (links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
-            .distinct().select("node", F.lit(1.0).alias("y")).checkpoint())
+    ends = links.select(F.col("src").alias("node"), (F.col("block") + 1).alias("blocks")).unionByName(
+        links.select(F.col("dst").alias("node"), F.lit(0).cast("long").alias("blocks")))
+    ones = ends.groupBy("node").agg(F.max("blocks").alias("blocks")).withColumn("y", F.lit(1.0)).checkpoint()
     ranks = previous = ones
     for i in range(1, max_rounds + 1):
-        passed = (links.join(blocks.join(ranks.withColumnRenamed("node", "src"), "src"), ["src", "block"])
-                  .select(F.col("dst").alias("node"), (F.col("y") * F.col("p")).alias("y")))
-        ranks = passed.unionByName(ones).groupBy("node").agg(F.sum("y").alias("y"))
+        ranks = _pass_ranks(links, ranks, ones)
         if i % check_every == 0:
             ranks = ranks.checkpoint()
-            change = (ranks.join(previous.withColumnRenamed("y", "old"), "node")
+            change = (ranks.join(previous.select("node", F.col("y").alias("old")).hint("shuffle_hash"), "node")
                       .select(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y"))).first()[0])
             previous = ranks
             if change is None or change < rel_tol:

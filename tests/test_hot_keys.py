@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from missive.catalog import JOBS
 from missive.operators.duplicates import exact_duplicate_bodies
-from missive.operators.graph import _large_star, _small_star, pagerank
+from missive.operators.graph import _large_star, _pass_ranks, _small_star, pagerank
 from missive.operators.hot_keys import with_group_value
 from missive.operators.replies import latency_by_month
 from missive.operators.terms import term_index, term_postings
@@ -93,3 +93,11 @@ def test_ranks_do_not_depend_on_blocks(spark):
                                   "replier string, author string, n_replies long")
     whole, dealt = (dict(pagerank(edges, block_size=size).collect()) for size in (100_000, 3))
     assert dealt == pytest.approx(whole, rel=1e-9) and len(dealt) == 41
+
+
+def test_ranks_are_not_broadcast(spark):
+    links = spark.createDataFrame([("a", 0, "b", 0.85), ("a", 1, "c", 0.4), ("b", 0, "a", 0.85)], "src string, block long, dst string, p double")
+    ones = spark.createDataFrame([("a", 2, 1.0), ("b", 1, 1.0), ("c", 0, 1.0)], "node string, blocks long, y double")
+    ranks = _pass_ranks(links, ones, ones)
+    assert "Broadcast" not in executed_plan(ranks)
+    assert {r.node: (r.blocks, r.y) for r in ranks.collect()} == {"a": (2, 1.85), "b": (1, 1.85), "c": (0, 1.4)}
