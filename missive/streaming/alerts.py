@@ -1,83 +1,73 @@
-"""Alerts for thread starts that nobody answers in time, with event-time timers.
+"""Alerts for thread starts that nobody answers in time.
 
-The state of a message id is when it was opened, on which list, when its first
-reply came and whether an alert went out.  Opening a thread sets a timer for its
-due time.  The timer goes off once the stream has passed that time.
+A running aggregate keeps for each message id when it was opened, on which list, and
+when its first reply came.  State stays for good, as a reply may be archived before
+its start and a start may be archived again after its alert.
 
-State stays for good, as a reply may be archived before its start and a start may
-be archived again after its alert.  It takes a few numbers for each message id, for
-which the RocksDB state store is made.
+Every micro-batch gives the ids that changed.  Starts that are not due yet wait in a
+small table beside the checkpoint, one folder a batch, together with the newest archive
+time so far.  A start gets its alert in the batch in which the stream passes its due time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from missive.functions.mail import is_reply
 from missive.streaming.common import to_instant, to_wall_clock
 
-# Rows may arrive this much behind the newest one.  Timers are set earlier by as
-# much, so that alerts don't wait for it.
-LATENESS = timedelta(hours=1)
-_MS = timedelta(milliseconds=1)
 _US = timedelta(microseconds=1)
 
 
-def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the rows of a message id, so that a start with very many replies sends few."""
-    for batch in batches:
-        rows = (pa.Table.from_batches([batch]).group_by(["message_id", "list_id", "is_start"])
-                .aggregate([("at", "min"), ("clock", "max")]).rename_columns(["message_id", "list_id", "is_start", "at", "clock"]))
-        yield from rows.combine_chunks().to_batches()
+def thread_openings(mails: DataFrame) -> DataFrame:
+    """Per message id: ``opened`` (at, list_id), ``replied``, the first reply, and ``newest`` (update mode).
 
+    Times are microseconds since the epoch.  Replies count for the mail they answer.
+    """
+    at, reply = F.unix_micros(to_instant("archived_at")), is_reply("reply_to")
+    rows = mails.select(F.when(reply, F.col("reply_to")).otherwise(F.col("message_id")).alias("message_id"),
+                        F.when(~reply, F.struct(at.alias("at"), F.col("list_id"))).alias("start"),
+                        F.when(reply, at).alias("reply"), at.alias("at"))
+    return (rows.groupBy("message_id")
+            .agg(F.min("start").alias("opened"), F.min("reply").alias("replied"), F.max("at").alias("newest")))
 
-def _decide(after_us: int):
-    late_ms = LATENESS // _MS
 
-    def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        opened, list_id, replied, alerted = state.get if state.exists else (None, None, None, False)
-        for rows in frames:
-            for is_start, at, on in zip(*(rows[name].tolist() for name in ("is_start", "at", "list_id"))):
-                if not is_start:
-                    replied = at if replied is None else min(replied, at)
-                    continue
-                if not alerted and (opened is None or (at, on) < (opened, list_id)):
-                    opened, list_id = at, on
-        if opened is not None and not alerted:
-            due = opened + after_us
-            passed = state.getCurrentWatermarkMs() + late_ms
-            if replied is None or replied > due:
-                if due // 1000 < passed:
-                    alerted = True
-                    yield pd.DataFrame({"message_id": [key[0]], "list_id": [list_id], "opened": [opened], "due": [due]})
-                else:
-                    state.setTimeoutTimestamp(max(due // 1000 - late_ms, state.getCurrentWatermarkMs() + 1))
-        state.update((opened, list_id, replied, alerted))
-    return decide
+def alerts_sink(out_dir: str, waiting_dir: str, after: timedelta = timedelta(days=7)):
+    """foreachBatch function writing alerts for starts without a reply within ``after``.
 
+    Takes the changed rows of :func:`thread_openings` and writes message_id, list_id,
+    opened_at and due_at.  Each start gives one alert at most, when the stream has
+    passed its due time; a later reply doesn't take it back.  The stream has to come
+    in the order of archived_at: a start that arrives after its due time gets no alert.
+    A batch reads what the one before it left in ``waiting_dir``, so it can be repeated.
+    """
+    out, waiting = out_dir.rstrip("/"), waiting_dir.rstrip("/")
+    due = F.col("opened.at") + after // _US
+    wall = lambda micros: to_wall_clock(F.timestamp_micros(micros))
 
-def unanswered_alerts(mails: DataFrame, after: timedelta = timedelta(days=7)) -> DataFrame:
-    """Thread starts of a mail stream without a reply within ``after``: message_id, list_id, opened_at, due_at.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, changed = batch.sparkSession, batch.persist()
+        try:
+            starts, passed, now = changed.drop("newest"), None, changed.select(F.max("newest")).first()[0]
+            if batch_id > 0:
+                before = f"batch_id={batch_id - 1:09d}"
+                passed = spark.read.schema("passed long").parquet(f"{waiting}/clock/{before}").first()[0]
+                kept = spark.read.schema(starts.schema).parquet(f"{waiting}/starts/{before}")
+                starts = starts.unionByName(kept.join(changed, "message_id", "left_anti"))
+            now = max((t for t in (passed, now) if t is not None), default=None)
+            unanswered = starts.where(F.col("opened").isNotNull() & (F.col("replied").isNull() | (F.col("replied") > due)))
+            clock = F.lit(now).cast("long")
+            # Starts that were due before the last batch ended have had their alert.
+            alerts = unanswered.where((due < clock) & (due >= passed if passed is not None else F.lit(True)))
+            folder = f"batch_id={batch_id:09d}"
+            (alerts.select("message_id", "opened.list_id", wall(F.col("opened.at")).alias("opened_at"), wall(due).alias("due_at"))
+             .write.mode("overwrite").parquet(f"{out}/{folder}"))
+            unanswered.where(due >= clock).write.mode("overwrite").parquet(f"{waiting}/starts/{folder}")
+            spark.range(1).select(clock.alias("passed")).write.mode("overwrite").parquet(f"{waiting}/clock/{folder}")
+        finally:
+            changed.unpersist()
 
-    A start is opened by its earliest row that isn't a reply.  Replies count by
-    their archive time, also if archived before the start.  Each start gives one
-    alert at most, when the stream has passed its due time; a later reply doesn't
-    take it back.  The stream has to come in the order of archived_at, up to LATENESS.
-    """
-    at = to_instant("archived_at")
-    rows = mails.select(F.when(is_reply("reply_to"), F.col("reply_to")).otherwise(F.col("message_id")).alias("message_id"),
-                        F.when(~is_reply("reply_to"), F.col("list_id")).otherwise(0).alias("list_id"),
-                        (~is_reply("reply_to")).alias("is_start"), F.unix_micros(at).alias("at"), at.alias("clock"))
-    alerts = (rows.mapInArrow(_earliest, rows.schema).withWatermark("clock", f"{LATENESS // timedelta(seconds=1)} seconds")
-              .groupBy("message_id").applyInPandasWithState(
-                  _decide(after // _US), "message_id string, list_id long, opened long, due long",
-                  "opened long, list_id long, replied long, alerted boolean", "append", GroupStateTimeout.EventTimeTimeout))
-    wall = lambda name: to_wall_clock(F.timestamp_micros(name))
-    return alerts.select("message_id", "list_id", wall("opened").alias("opened_at"), wall("due").alias("due_at"))
+    return write

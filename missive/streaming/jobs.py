@@ -202,8 +202,9 @@ def archive_parse_job(spark: SparkSession, tables_dir: str, out_dir: str, checkp
 def unanswered_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,
                           **trigger) -> StreamingQuery:
     mails = read_table_stream(spark, tables_dir, MAIL_ARCHIVE)
-    return write_updates(alerts.unanswered_alerts(mails), out_dir, checkpoint_dir,
-                         output_mode="append", **trigger)
+    with state_on_disk(spark):
+        return start(alerts.thread_openings(mails), checkpoint_dir, output_mode="update",
+                     sink=alerts.alerts_sink(out_dir, f"{checkpoint_dir.rstrip('/')}/waiting"), **trigger)
 
 
 def topic_labels_job(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str,

@@ -245,3 +245,20 @@ def test_reply_graph_state_holds_each_mail_once(spark, tmp_path):
     state = query.lastProgress["stateOperators"][0]
     assert state["numRowsTotal"] == 100 + 99
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
+def test_alerts_over_several_runs(spark, tmp_path):
+    day = 86_400_000_000
+    runs = [[("early", "null", 1, 0), ("answered", "null", 1, 5), ("again", "null", 2, 7), ("again", "null", 1, 7), ("r0", "answered", 1, day), ("r1", "ahead", 1, day)],
+            [("ahead", "null", 1, 2 * day), ("r2", "early", 1, 7 * day), ("tick", "null", 3, 7 * day + 8)],
+            [("again", "null", 1, 8 * day), ("r3", "again", 1, 8 * day), ("late", "null", 1, 8 * day)],
+            [("r4", "late", 1, 15 * day + 1), ("r5", "again", 1, 16 * day)]]
+    found = []
+    for rows in runs:
+        _land_mails(spark, tmp_path, rows)
+        jobs.unanswered_alerts_job(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+        alerts = spark.read.parquet(str(tmp_path / "out")).collect()
+        found.append(sorted((r.message_id, r.list_id, (r.due_at - r.opened_at).days) for r in alerts))
+    again, late, tick = ("again", 1, 7), ("late", 1, 7), ("tick", 3, 7)
+    # The second run ends a microsecond after "again" is due.
+    assert found == [[], [again], [again], [again, late, tick]]
