@@ -24,6 +24,7 @@ from missive.functions.text import terms
 from missive.operators.labels import resolve_labels
 from missive.operators.store import latest_versions
 from missive.operators.threads import thread_roots
+from missive.session import written
 
 TOPICS = ("bug", "release", "question", "vote", "design", "build")
 HASH_FEATURES = 1 << 18
@@ -138,13 +139,17 @@ def kmeans_clusters(mails: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     latest = latest_versions(mails, columns=("body",))
     docs = (latest.select("message_id", _kept_terms(own_text("body")).alias("tokens"))
             .where(F.size("tokens") > 0))
-    stages = [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-              IDF(inputCol="tf", outputCol="tfidf"),
+    # Written, as every fit and the final scoring read them again.
+    counts = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES).transform(docs)
+    counts = written(counts.select("message_id", "tf"), "term-counts")
+    # Each round sums up dense centres for every partition, so there are only a few for each core.
+    counts = counts.coalesce(4 * counts.sparkSession.sparkContext.defaultParallelism)
+    stages = [IDF(inputCol="tf", outputCol="tfidf"),
               Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
               KMeans(k=k, seed=seed, maxIter=30, distanceMeasure="cosine",
                      predictionCol="cluster")]
-    model = Pipeline(stages=stages).fit(docs)
-    return model.transform(docs).select("message_id", F.col("cluster").cast("int").alias("cluster"))
+    model = Pipeline(stages=stages).fit(counts)
+    return model.transform(counts).select("message_id", F.col("cluster").cast("int").alias("cluster"))
 
 
 def topic_mixtures(mails: DataFrame, k: int = 6, features: int = HASH_FEATURES, seed: int = 7,

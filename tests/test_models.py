@@ -96,6 +96,11 @@ def test_planted_topics_are_told_apart(planted, fit, column):
     assert sum(max(map(own.count, range(3))) for own in groups.values()) >= 0.9 * 240
 
 
+def test_clusters_read_the_texts_once(planted):
+    plan = kmeans_clusters(planted, k=3)._jdf.queryExecution().executedPlan().toString()
+    assert "term-counts" in plan and "body" not in plan
+
+
 def test_reply_prediction_beats_the_base_rate(planted):
     starts = [r for r in predict_replies(planted).collect() if r.message_id.startswith("m")]
     assert len(starts) == 240 and sum(r.answered for r in starts) == 80
