@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +65,56 @@ def exact_duplicate_bodies(mails: DataFrame) -> DataFrame:
             .select("own_text", "n_messages", "n_senders"))
 
 
+def _xxhash64(salts: list[int]):
+    """A function giving, for 64-bit values, the hash ``F.xxhash64(seed, value)`` of each seed, whose own hashes are ``salts``."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    starts = np.array(salts, np.int64).view(np.uint64) + p5 + np.uint64(8)
+    turn = lambda x, n: (x << np.uint64(n)) | (x >> np.uint64(64 - n))
+
+    def hashes(values: np.ndarray) -> Iterator[np.ndarray]:
+        mixed = turn(values.view(np.uint64) * p2, 31) * p1
+        for start in starts:
+            x = turn(mixed ^ start, 27)
+            x *= p1
+            x += p4
+            x ^= x >> np.uint64(33)
+            x *= p2
+            x ^= x >> np.uint64(29)
+            x *= p3
+            x ^= x >> np.uint64(32)
+            yield x.view(np.int64)
+    return hashes
+
+
+def min_hashes(sets: DataFrame, n: int) -> DataFrame:
+    """MinHash signatures of (message_id, g), g being a non-empty array of 64-bit values: message_id and sig.
+
+    Value i of ``sig`` is the smallest ``F.xxhash64(i, value)`` of the set.
+    """
+    salts = [r[0] for r in sets.sparkSession.range(n).select("id", F.xxhash64(F.col("id").cast("int")).alias("salt")).orderBy("id").select("salt").collect()]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _xxhash64(salts)
+        for batch in batches:
+            # Few rows at a time, so that their values stay in the processor's cache.
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                lists = part.column("g")
+                begins = lists.offsets.to_numpy()
+                values = lists.flatten().to_numpy(zero_copy_only=False)
+                least = np.stack([np.minimum.reduceat(x, begins[:-1] - begins[0]) for x in hashes(values)], axis=1)
+                sig = pa.ListArray.from_arrays(pa.array(np.arange(0, least.size + 1, n, dtype=np.int32)), pa.array(least.ravel()))
+                yield pa.RecordBatch.from_arrays([part.column("message_id"), sig], ["message_id", "sig"])
+
+    return sets.mapInArrow(sign, "message_id string, sig array<long>")
+
+
 def near_duplicate_groups(mails: DataFrame, bands: int = 20, rows: int = 5,
                           shingle: int = 3, similarity: float = 0.75) -> DataFrame:
     """Groups of mails whose own texts are nearly identical.
 
     Each distinct message id (latest version) gets a MinHash signature of its
     word ``shingle``-grams: ``bands * rows`` seeded 64-bit hashes, each the
-    minimum over the shingles, computed inside the row with array functions.
+    minimum over the shingles (:func:`min_hashes`).
     Every band of ``rows`` values is hashed to a bucket key; texts with Jaccard
     similarity s share a bucket with probability 1 - (1 - s^rows)^bands, which
     is above 0.99 from 0.75 on.  Each mail of a bucket is compared with the one
@@ -89,14 +136,10 @@ def near_duplicate_groups(mails: DataFrame, bands: int = 20, rows: int = 5,
     grams = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i, shingle), " "))))
     sets = written(tokens.select("message_id", grams.alias("g")), "shingle-sets")
 
-    def seeded(seed: int):
-        # A second parameter of the lambda would be the place in the array.
-        return F.transform("g", lambda h: F.xxhash64(F.lit(seed), h))
-
-    signature = F.array(*[F.array_min(seeded(seed)) for seed in range(bands * rows)])
-    signed = sets.select("message_id", signature.alias("sig"))
-    buckets = signed.select("message_id", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("bucket"))
+    keys = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+    # Written, as the rows of a bucket and its leader are both made of them.
+    keyed = written(min_hashes(sets, bands * rows).select("message_id", keys.alias("keys")), "bucket-keys")
+    buckets = keyed.select("message_id", F.explode("keys").alias("bucket"))
     led = with_group_value(buckets, "bucket", "message_id", F.min("message_id"), F.min, "leader")
     pairs = led.where("leader < message_id").select("leader", "message_id").distinct()
     compared = (pairs.join(sets, "message_id")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from missive.operators.duplicates import near_duplicate_groups
+from missive.operators.duplicates import min_hashes, near_duplicate_groups
 from missive.operators.labels import resolve_labels
 from missive.operators.models import kmeans_clusters, topic_mixtures
 from missive.operators.models import reply_prediction as predict_replies
@@ -54,6 +54,14 @@ def test_near_duplicates_found_and_distinct_texts_apart(spark):
     assert got == {f"dup{i}": ("dup0", 3) for i in range(3)}
 
 
+def test_signatures_are_the_smallest_seeded_hashes(spark):
+    rnd = random.Random(4)
+    sets = spark.createDataFrame([(f"m{i}", [rnd.randrange(-2**63, 2**63) for _ in range(1 + i % 9)]) for i in range(600)],
+                                 "message_id string, g array<long>")
+    seeded = sets.select("message_id", F.array(*[F.array_min(F.transform("g", lambda h: F.xxhash64(F.lit(seed), h))) for seed in range(7)]).alias("sig"))
+    assert min_hashes(sets, 7).exceptAll(seeded).isEmpty() and min_hashes(sets, 7).count() == 600
+
+
 @pytest.mark.parametrize("job", [mail_kmeans, mail_topic_model])
 def test_one_row_per_mail_with_terms(spark, small, job):
     out = job(spark, small)
