@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from missive.functions.text import terms
 from missive.operators.labels import resolve_labels
 from missive.operators.store import latest_versions
 from missive.operators.threads import thread_roots
+from missive.operators.topics import fit_topics, mixtures
 from missive.session import written
 
 TOPICS = ("bug", "release", "question", "vote", "design", "build")
@@ -161,20 +162,15 @@ def topic_mixtures(mails: DataFrame, k: int = 6, features: int = HASH_FEATURES,
     for any topic and gets an even mixture.
     """
     latest = latest_versions(mails, columns=("body",))
-    docs = (latest.select("message_id", _kept_terms(own_text("body")).alias("tokens"))
-            .select("message_id", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
-            .checkpoint())
-    stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
-              # Online learning starts with weight on every column, so with few of them
-              # in use it ends in one topic; this optimizer sees only terms there are.
-              LDA(k=k, seed=seed, maxIter=max_iter, optimizer="em", topicDistributionCol="mixture")]
-    even = F.array(*[F.lit(1.0 / k)] * k)
-    if docs.where(F.size("tokens") > 0).isEmpty():
-        scored = docs.select("message_id", even.alias("topic_mixture"))
-    else:
-        raw = vector_to_array("mixture")
-        mixture = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0.5, raw).otherwise(even)
-        scored = Pipeline(stages=stages).fit(docs).transform(docs).select("message_id", mixture.alias("topic_mixture"))
+    columns = F.transform(_kept_terms(own_text("body")), lambda t: F.pmod(F.hash(t), F.lit(features)))
+    # Written, as every round and the final scoring read them again.
+    docs = written(latest.select("message_id", F.coalesce(columns, F.array().cast("array<int>")).alias("terms")), "mail-terms")
+    scored = docs.where(F.size("terms") == 0).select("message_id", F.array(*[F.lit(1.0 / k)] * k).alias("topic_mixture"))
+    texts = docs.where(F.size("terms") > 0)
+    if not texts.isEmpty():
+        # Each round sums up all terms of a partition, so there are only a few for each core.
+        texts = texts.coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
+        scored = scored.unionByName(mixtures(texts, fit_topics(texts, k, features, seed, max_iter)))
     return scored.select("message_id", "topic_mixture",
                          F.array_position("topic_mixture", F.array_max("topic_mixture"))
                          .cast("int").alias("top_topic"))

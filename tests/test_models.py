@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from missive.operators import topics
 from missive.operators.duplicates import min_hashes, near_duplicate_groups
 from missive.operators.labels import resolve_labels
 from missive.operators.models import kmeans_clusters, topic_mixtures
@@ -109,6 +111,19 @@ def test_clusters_read_the_texts_once(planted):
     assert "term-counts" in plan and "body" not in plan
 
 
+def test_topics_read_the_texts_once(planted):
+    plan = topic_mixtures(planted, k=3, max_iter=1)._jdf.queryExecution().executedPlan().toString()
+    assert "mail-terms" in plan and "body" not in plan
+
+
+def test_long_texts_are_worked_on_in_pieces(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"terms": [[1] * 5, [2], [3] * 90, [4, 5]]})
+    monkeypatch.setattr(topics, "PIECE_TERMS", 10)
+    pieces = [(terms.tolist(), sizes.tolist()) for _, terms, sizes in topics._pieces(batch)]
+    assert sum((terms for terms, _ in pieces), []) == [1] * 5 + [2] + [3] * 90 + [4, 5]
+    assert len(pieces) > 1 and sum((sizes for _, sizes in pieces), []) == [5, 1, 90, 2]
+
+
 def test_reply_prediction_beats_the_base_rate(planted):
     starts = [r for r in predict_replies(planted).collect() if r.message_id.startswith("m")]
     assert len(starts) == 240 and sum(r.answered for r in starts) == 80
