@@ -21,6 +21,11 @@ execution broadcasts df when its measured size is small.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,17 +101,54 @@ def document_frequency_table(mails: DataFrame, stop_words=STOP_WORDS) -> DataFra
     return document_frequency(tf).select("term", "df", corpus_size(mails).alias("n_docs"))
 
 
+def _posting_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per term with its distinct ids, from rows sorted by term and id."""
+    def rows(terms, ids):
+        return pa.RecordBatch.from_arrays([terms, ids, ids.value_lengths().cast(pa.int64())], ["term", "message_ids", "n"])
+
+    def changes(column, before):
+        changed = pc.fill_null(pc.not_equal(column[1:], column[:-1]), True).to_numpy(zero_copy_only=False)
+        return np.concatenate([[column[0] != before], changed])
+
+    # The last term so far, whose ids may go on in the next batch.
+    term, last_id, parts = None, None, []
+
+    def finished():
+        ids = pa.concat_arrays(parts)
+        return rows(pa.array([term.as_py()], term.type), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids))
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        terms, ids = batch.column("term"), batch.column("message_id")
+        new_term = changes(terms, term)
+        kept = (new_term | changes(ids, last_id)) & ids.is_valid().to_numpy(zero_copy_only=False)
+        last_id, ids = ids[-1], ids.filter(pa.array(kept))
+        starts = np.flatnonzero(new_term)
+        if not len(starts):
+            parts.append(ids)
+            continue
+        offsets = np.concatenate([[0], np.cumsum(kept)])[starts].astype(np.int32)
+        if term is not None:
+            parts.append(ids[:offsets[0]])
+            yield finished()
+        if len(starts) > 1:
+            yield rows(terms.take(pa.array(starts[:-1])), pa.ListArray.from_arrays(pa.array(offsets), ids))
+        term, parts = terms[int(starts[-1])], [ids[offsets[-1]:]]
+    if term is not None:
+        yield finished()
+
+
 def term_index(mails: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """Inverted index: each term with the sorted distinct ids holding it.
 
-    Distinct (term, id) pairs come from the partial aggregation of tf; the
-    posting list of a term is assembled in one row, as the index format
-    requires, so its size is that of the term's posting list.
+    The posting list of a term is assembled in one row, as the index format
+    requires.  Terms and ids are sorted first, which can use the disk, so that
+    a task holds the list of one term at a time and not of all its terms.
     """
-    tf = term_frequency(mail_terms(mails, stop_words))
-    return (tf.groupBy("term")
-            .agg(F.sort_array(F.collect_list("message_id")).alias("message_ids"))
-            .select("term", "message_ids", F.size("message_ids").cast("bigint").alias("n")))
+    pairs = mail_terms(mails, stop_words).select("term", "message_id")
+    return (pairs.repartition("term").sortWithinPartitions("term", "message_id")
+            .mapInArrow(_posting_lists, "term string, message_ids array<string>, n bigint"))
 
 
 def term_postings(mails: DataFrame, stop_words=STOP_WORDS, block_size: int = 10_000) -> DataFrame:

@@ -55,6 +55,26 @@ def test_posting_blocks_hold_the_index(spark, small):
     assert joined.count() == whole.count() and joined.exceptAll(whole).isEmpty()
 
 
+def test_posting_lists_go_on_over_batches(spark):
+    rows = [(f"m{i % 700:03}", "hot hot" + " rare" * (i % 100 == 0) + f" own{i % 700}") for i in range(1000)] + [(None, "hot lost")]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        index = term_index(spark.createDataFrame(rows, "message_id string, body string").repartition(5))
+        got = {r.term: (r.message_ids, r.n) for r in index.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {"lost": set()}
+    for mail, body in rows[:-1]:
+        for term in body.split():
+            want.setdefault(term, set()).add(mail)
+    assert got == {term: (sorted(ids), len(ids)) for term, ids in want.items()}
+
+
+def test_no_task_holds_the_lists_of_all_its_terms(spark, small):
+    plan = executed_plan(term_index(spark.read.parquet(f"{small}/mail_archive.parquet")))
+    assert "Sort [term" in plan and "collect_list" not in plan
+
+
 @pytest.fixture
 def tiny_partitions(spark):
     """Adaptive execution that takes every partition for a large one."""
